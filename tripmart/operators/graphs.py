@@ -1,0 +1,93 @@
+"""Iterative algorithms on edge tables. Each pass is written to the shared scratch space."""
+
+from pyspark.sql import DataFrame
+
+from tripmart.functions.expressions import named, with_columns
+from tripmart.operators.joins import broadcast_if_small, null_safe_join
+from tripmart.sources.scratch import materialize
+
+_STEPS_PER_WRITE = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each end of the undirected edges ``a``-``b``: one row of ``node`` and ``component``.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
+    merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a
+    constant factor each time, so even a long chain needs few passes and no node gathers all edges.
+    """
+    edges = materialize(edges.selectExpr("a", "b"), "edges")
+    merges: list[DataFrame] = []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        edges = materialize(contracted.where("a <> b").distinct(), "edges")
+
+    # The last, smallest merges are resolved first, so the full node list is joined only once.
+    labels = merges.pop()
+    while merges:
+        labels = _relabel(merges.pop(), "component", labels)
+    return labels
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    def lot(node: str) -> str:
+        return f"struct(xxhash64({node}, {seed}) AS hash, {node} AS node)"
+
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({lot('a')}, {lot('b')}) AS lot")
+    return ends.groupBy("node").agg(*named(component="min(lot).node"))
+
+
+def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    renames = labels.selectExpr(f"node AS {column}", "component AS _label")
+    joined = df.join(broadcast_if_small(renames), column, "left")
+    return with_columns(joined, **{column: f"coalesce(_label, {column})"}).select(*df.columns)
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The long-run share of a random walk at each node: one row of ``node`` and ``score``.
+
+    ``edges`` has non-null ``source`` and ``target`` and a positive ``weight``. With probability
+    ``damping`` the walk follows an edge; otherwise, and always from a dead end, it jumps to any
+    node. Jumps pass through one extra node, named null, which needs two edges per node instead of
+    one per pair of nodes. The walk stops when a step moves less than ``tolerance`` in all.
+    """
+    moves = materialize(_moves(edges, damping), "moves")
+    shares = moves.where("node IS NULL").selectExpr("target AS node", "chance AS share")
+    change = 1.0
+    while change > tolerance:
+        for _ in range(_STEPS_PER_WRITE):
+            shares = _walk_one_step(shares, moves)
+        shares = materialize(shares, "shares")
+        change = shares.selectExpr("coalesce(sum(abs(share - previous)), 0)").first()[0]
+    nodes = shares.where("node IS NOT NULL")
+    total = nodes.selectExpr("coalesce(sum(share), 1)").first()[0]
+    return nodes.selectExpr("node", f"share / {total}D AS score")
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
+    nodes = ends.groupBy("node").agg(*named(outflow="sum(weight)"))
+    along_edges = (
+        edges.withColumnRenamed("source", "node")
+        .join(nodes, "node")
+        .selectExpr("node", "target", f"{damping}D * weight / outflow AS chance")
+    )
+    # The extra node keeps part of its share, so that the walk cannot swing back and forth forever.
+    count = max(nodes.count(), 1)
+    jumps = nodes.selectExpr(
+        f"""stack(3,
+                  node, NULL, if(outflow = 0, 1, {1 - damping}D),
+                  NULL, node, {damping / count}D,
+                  NULL, NULL, {(1 - damping) / count}D) AS (node, target, chance)"""
+    )
+    stays = nodes.selectExpr("node", "node AS target", "0D AS chance")
+    all_moves = along_edges.union(jumps).union(stays)
+    return all_moves.groupBy("node", "target").agg(*named(chance="sum(chance)"))
+
+
+def _walk_one_step(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    # Every node has a move to itself, if only with chance 0, which hands on its previous share.
+    arrivals = named(share="sum(share * chance)", previous="max(if(node <=> target, share, NULL))")
+    flows = null_safe_join(moves, shares.select("node", "share"), ["node"])
+    return flows.groupBy("target").agg(*arrivals).withColumnRenamed("target", "node")
