@@ -9,9 +9,9 @@ from tripmart.functions.expressions import all_present, literal, named, over, wi
 from tripmart.functions.numbers import MONEY, money_sum
 from tripmart.functions.times import SECONDS_PER_MINUTE, time_slot
 from tripmart.operators.fact import lookup_dropoff_zone, lookup_pickup_zone
-from tripmart.operators.graphs import page_rank
 from tripmart.operators.joins import null_safe_join
 from tripmart.operators.marts import PICKUP_MONTH
+from tripmart.operators.page_rank import page_rank
 from tripmart.operators.percentiles import exact_percentiles
 from tripmart.schemas import ROUTE
 from tripmart.sources.scratch import materialize

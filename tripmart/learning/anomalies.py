@@ -47,13 +47,13 @@ def trip_anomaly_scores(cleaned: DataFrame) -> DataFrame:
     moments = (
         trips.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (peers, x)")
         .groupBy("peers")
-        .agg(*named(moments="struct(count(x) AS n, sum(x) AS sum, sum(x * x) AS squares)"))
+        .agg(*named(others="nullif(count(x) - 1, 0)", mean="avg(x)", scatter="var_pop(x) * count(x)"))
     )
-    moments = broadcast_if_small(materialize(moments, "moments"))
+    norms = broadcast_if_small(materialize(_norms(moments), "norms"))
     for name in ASPECTS:
-        trips = trips.join(moments.toDF(f"{name}_peers", f"{name}_moments"), f"{name}_peers")
+        trips = trips.join(norms.toDF(*(f"{name}_{column}" for column in norms.columns)), f"{name}_peers")
 
-    deviations = {f"{name}_deviation": _deviation(name, f"{name}_moments") for name in ASPECTS}
+    deviations = {f"{name}_deviation": _deviation(name) for name in ASPECTS}
     reasons = ", ".join(f"struct(abs({name}_deviation) AS size, '{name}' AS name)" for name in ASPECTS)
     return with_columns(trips, **deviations).selectExpr(
         "trip_id",
@@ -83,11 +83,24 @@ def _measure(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _deviation(x: str, moments: str) -> str:
+def _norms(moments: DataFrame) -> DataFrame:
+    """What it takes to leave a trip out of its group.
+
+    If it lies ``gap`` from the group's ``mean``, it lies ``gap * leverage`` from the others' mean,
+    and their variance is ``variance - gap^2 * own_share``.
+    """
+    leverage = "(1 + 1 / others)"
+    return moments.selectExpr(
+        "peers",
+        "mean",
+        f"{leverage} AS leverage",
+        f"(scatter + {PRIOR_TRIPS * PRIOR_SPREAD**2}D) / (others + {PRIOR_TRIPS}) AS variance",
+        f"{leverage} / (others + {PRIOR_TRIPS}) AS own_share",
+    )
+
+
+def _deviation(name: str) -> str:
     """The deviation to three decimals; 0 without a measure or without peers."""
-    peers = f"nullif({moments}.n - 1, 0)"
-    total = f"({moments}.sum - {x})"
-    scatter = f"{moments}.squares - {x} * {x} - {total} * {total} / {peers}"
-    variance = f"({scatter} + {PRIOR_TRIPS * PRIOR_SPREAD**2}D) / ({peers} + {PRIOR_TRIPS})"
-    spread = f"sqrt(greatest({variance}, {MIN_SPREAD**2}D) * (1 + 1 / {peers}))"
-    return f"coalesce(rint(({x} - {total} / {peers}) / {spread} * 1000) / 1000, 0)"
+    gap = f"({name} - {name}_mean)"
+    variance = f"greatest({name}_variance - pow({gap}, 2) * {name}_own_share, {MIN_SPREAD**2}D)"
+    return f"coalesce(rint({gap} * sqrt({name}_leverage / {variance}) * 1000) / 1000, 0)"

@@ -4,12 +4,10 @@ The Huber loss is quadratic for residuals up to 1 and linear beyond. All rate co
 once, and each pass over the trips is one aggregation that scores a few candidate tariffs per code.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, stack_tables
 from tripmart.operators.ranking import deduplicate
 from tripmart.sources.scratch import materialize
 
@@ -19,8 +17,8 @@ _TARIFF = ("base_fare", "per_mile", "per_minute")
 # least squares, which never makes the loss worse; small ones approach Newton's faster method.
 _DAMPINGS = (1.0, 0.3, 0.03)
 
-# A code is done when a pass lowers its loss by less than this share.
-_MIN_GAIN = 1e-7
+# A code is settled, and leaves the later passes, once a pass hardly lowers its loss.
+_IMPROVED = "loss_before - mean_loss > 1e-7 * mean_loss + 1e-9"
 
 # Keeps the equations solvable when distance or time does not vary.
 _RIDGE = 1e-10
@@ -48,15 +46,15 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30, max_seconds: int = 10_800
     codes = points.groupBy("rate_code_id").agg(*named(total_trips="sum(n)"))
     start = dict.fromkeys(_TARIFF, "0D") | {"loss_before": "double('inf')"}
     candidates = with_columns(codes.where(f"total_trips >= {min_trips}"), **start)
-    finished = []
-    while not finished or not candidates.isEmpty():
-        best = materialize(_best_candidates(points, candidates), "tariffs")
-        improving = f"loss_before - mean_loss > {_MIN_GAIN}D * (mean_loss + 0.01)"
-        finished.append(best.where(f"NOT ({improving})"))
-        candidates = _next_candidates(best.where(improving))
-    return reduce(DataFrame.union, finished).select(
-        "rate_code_id", "total_trips", *_TARIFF, "mean_loss"
-    )
+    passes = []
+    while True:
+        passes.append(materialize(_best_candidates(points, candidates), "tariffs"))
+        unsettled = passes[-1].where(_IMPROVED)
+        if unsettled.isEmpty():
+            break
+        candidates = _next_candidates(unsettled)
+    settled = stack_tables(passes).where(f"NOT ({_IMPROVED})")
+    return settled.select("rate_code_id", "total_trips", *_TARIFF, "mean_loss")
 
 
 def _best_candidates(points: DataFrame, candidates: DataFrame) -> DataFrame:

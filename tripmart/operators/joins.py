@@ -1,12 +1,12 @@
-"""Joins that choose their strategy by size, and joins in which null equals null."""
+"""Ways to combine tables: joins that go by size, joins in which null equals null, and unions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.expressions import literal, named, with_columns
+from tripmart.functions.expressions import literal, named
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -48,12 +48,17 @@ def lookup(
         f"{key} AS _lookup_key", *(f"{source} AS {name}" for name, source in labels.items())
     )
     joined = df.join(broadcast_if_small(entries), F.expr(f"{column} = _lookup_key"), "left")
-    filled = {name: f"coalesce({name}, {literal(default)})" for name in labels}
-    return with_columns(joined, **filled).drop("_lookup_key")
+    filled = (f"coalesce({name}, {literal(default)}) AS {name}" for name in labels)
+    return joined.selectExpr(f"* EXCEPT (_lookup_key, {', '.join(labels)})", *filled)
+
+
+def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, columns matched by name and null where a table lacks one."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
 def side_by_side(key: str, *summaries: DataFrame) -> DataFrame:
     """Line up tables that have one row per key, as a full outer join in which null equals null."""
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), summaries)
+    stacked = stack_tables(summaries)
     values = {name: f"max({name})" for name in stacked.columns if name != key}
     return stacked.groupBy(key).agg(*named(**values))

@@ -8,6 +8,7 @@ from tripmart.operators.flags import FLAG_INPUTS, flag_trips
 from tripmart.operators.zones import enrich_zones
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import read_lookups, read_raw_trips, read_table
+from tripmart.warehouse.refresh import full_refresh
 from tripmart.warehouse.tables import Warehouse
 
 
@@ -43,6 +44,20 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.at(spark, scratch_folder(spark, "warehouse"))
 
 
+def built_models(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with both stored models built from the history, but no copy of it."""
+    warehouse = empty_warehouse(spark)
+    full_refresh(read_raw_trips(spark, data_dir), read_lookups(spark, data_dir), warehouse)
+    return warehouse
+
+
+def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the history as its raw table, and both models built from it."""
+    warehouse = built_models(spark, data_dir)
+    warehouse.raw.append(read_raw_trips(spark, data_dir))
+    return warehouse
+
+
 def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact of the whole history, and read it back."""
     flagged = flag_trips(clean_trips(read_raw_trips(spark, data_dir)))

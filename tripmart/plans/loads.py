@@ -15,11 +15,11 @@ from tripmart.operators.incremental import high_water_mark
 from tripmart.operators.marts import daily_totals_by_zone
 from tripmart.operators.zones import enrich_zones
 from tripmart.plans import models
-from tripmart.plans.inputs import empty_warehouse, enriched_zones, stored_fact
-from tripmart.quality.codes import list_codes
-from tripmart.schemas import CODE_TABLES, Lookups
+from tripmart.plans.inputs import built_models, built_warehouse, empty_warehouse, enriched_zones, stored_fact
+from tripmart.quality import codes
+from tripmart.schemas import CODE_TABLES, LOOKUP_TABLES, Lookups
 from tripmart.sources.deliveries import read_delivery, split_deliveries
-from tripmart.sources.lookup_files import load_lookups, unambiguous_records
+from tripmart.sources.lookup_files import load_lookups, parse_lookup, unambiguous_records
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.stored import StoredTable, Version
 from tripmart.sources.tables import read_lookups, read_raw_trips, read_table, table_path
@@ -27,19 +27,6 @@ from tripmart.warehouse import archive, audit, backlog, build, refresh, views
 from tripmart.warehouse.tables import Warehouse
 
 
-def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that holds the raw history and both models built from it."""
-    warehouse = _built_models(spark, data_dir)
-    warehouse.raw.append(read_raw_trips(spark, data_dir))
-    return warehouse
-
-
-def _built_models(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = empty_warehouse(spark)
-    refresh.full_refresh(read_raw_trips(spark, data_dir), read_lookups(spark, data_dir), warehouse)
-    return warehouse
-
-
 def _cleaned_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = empty_warehouse(spark)
     warehouse.cleaned.replace(models.clean_trips(spark, data_dir))
@@ -55,7 +42,7 @@ def _history_and_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed_models(spark: SparkSession, data_dir: str, lookups: Lookups) -> Warehouse:
-    warehouse = _built_models(spark, data_dir)
+    warehouse = built_models(spark, data_dir)
     refresh.refresh_cleaned(_history_and_inbox(spark, data_dir), warehouse.cleaned)
     refresh.refresh_fact(warehouse.cleaned, lookups, warehouse.fact)
     return warehouse
@@ -117,6 +104,15 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fact_changes(before, warehouse.fact.read())
 
 
+def rebuild_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox by rebuilding the months it touches, missing no late row; the months afterwards."""
+    warehouse = built_warehouse(spark, data_dir)
+    months = warehouse.raw.append(_inbox(spark, data_dir))
+    refresh.rebuild_cleaned_months(warehouse, months)
+    refresh.rebuild_fact_months(warehouse, read_lookups(spark, data_dir), months)
+    return audit.stored_months(warehouse)
+
+
 class _StopsBeforeCommit(StoredTable):
     """A table whose updates stop at the worst moment, with all their files already written."""
 
@@ -176,7 +172,7 @@ def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _cleaned_history(spark, data_dir)
     warehouse.raw.append(read_raw_trips(spark, data_dir))
     older = read_table(spark, data_dir, "archive_trips")
-    return archive.backfill_archive(older, warehouse, scratch_folder(spark, "quarantine"))
+    return archive.backfill_archive(older, warehouse, scratch_folder(spark, "quarantine")).summary
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +195,14 @@ def load_zone_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the next edition of the code tables, setting bad lines aside; their good records."""
-    return list_codes(_load_next_edition(spark, data_dir, *CODE_TABLES))
+    return codes.list_codes(_load_next_edition(spark, data_dir, *CODE_TABLES))
+
+
+def lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next edition of the lookups changes, and how many raw rows use each changed key."""
+    lines = read_table(spark, data_dir, "lookup_lines")
+    edition = {name: parse_lookup(lines, name).records for name in LOOKUP_TABLES}
+    return codes.lookup_changes(read_lookups(spark, data_dir), edition, read_raw_trips(spark, data_dir))
 
 
 def _load_next_edition(spark: SparkSession, data_dir: str, *table_names: str) -> Lookups:

@@ -1,14 +1,14 @@
 """The values behind failed code checks, for whoever maintains the lookups."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
 from tripmart.functions.expressions import literal, named
+from tripmart.operators.joins import stack_tables
 from tripmart.quality.checks import RowCheck, join_parents, violates_any
-from tripmart.quality.suites import accepted_value_checks, relationship_checks, usage_checks
-from tripmart.schemas import RAW_PICKUP, Lookups
+from tripmart.quality.suites import LOOKUP_OF, accepted_value_checks, relationship_checks, usage_checks
+from tripmart.schemas import RAW_PICKUP, Lookups, lookup_key
 
 
 def unaccepted_values(raw: DataFrame) -> DataFrame:
@@ -45,12 +45,41 @@ def unused_codes(raw: DataFrame, lookups: Lookups) -> DataFrame:
     return list_codes({table: check.violations(lookups[table]) for table, check in checks.items()})
 
 
+def lookup_changes(current: Lookups, edition: Lookups, raw: DataFrame) -> DataFrame:
+    """The keys that a new edition has 'added', 'dropped', 'relabelled' or 'repeated'.
+
+    ``uses`` counts the cells of the raw trips that hold the key, which shows what is at stake
+    before the edition is taken into use. Of a repeated key, the first labels in order are shown.
+    """
+
+    def entries(lookups: Lookups, side: str) -> Iterator[DataFrame]:
+        for name, table in lookups.items():
+            key, *labels = table.columns
+            yield table.selectExpr(
+                f"{literal(name)} AS table_name",
+                f"string({key}) AS key_value",
+                f"to_json(struct({', '.join(labels)})) AS {side}",
+            )
+
+    cells = ", ".join(f"{literal(table)}, string({column})" for column, table in LOOKUP_OF.items())
+    used = raw.selectExpr(f"stack({len(LOOKUP_OF)}, {cells}) AS (table_name, key_value)")
+    change = """CASE WHEN count(new) > 1 THEN 'repeated'
+                     WHEN count(new) > count(old) THEN 'added'
+                     WHEN count(new) < count(old) THEN 'dropped'
+                     WHEN min(new) <> min(old) THEN 'relabelled' END"""
+    key = ["table_name", "key_value"]
+    changes = (
+        stack_tables([*entries(current, "old"), *entries(edition, "new")])
+        .groupBy(*key)
+        .agg(*named(change=change, old_labels="min(old)", new_labels="min(new)"))
+        .where("change IS NOT NULL")
+    )
+    return changes.join(used.groupBy(*key).agg(*named(uses="count(*)")), key, "left").fillna({"uses": 0})
+
+
 def list_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several code tables as one list of ``code_table``, ``code`` (as text) and ``description``."""
-    parts = [
-        table.selectExpr(
-            f"{literal(name)} AS code_table", f"string({table.columns[0]}) AS code", "description"
-        )
+    return stack_tables(
+        table.select(*named(code_table=literal(name), code=f"string({lookup_key(name)})"), "description")
         for name, table in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    )

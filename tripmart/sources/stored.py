@@ -52,7 +52,12 @@ class Version:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, split by the month of ``time_column``. An absent table reads as empty."""
+    """A table at ``path``, split by the month of ``time_column``. An absent table reads as empty.
+
+    Rows are shuffled by month before they are written, which gathers a small month into one file
+    and spreads a large one over many tasks. Pass ``rebalance=False`` to save that shuffle where
+    each task holds few months anyway, as it does for rows read from another stored table.
+    """
 
     spark: SparkSession
     path: str
@@ -93,14 +98,14 @@ class StoredTable:
         """The months into which the rows would go."""
         return {row.month for row in rows.selectExpr(self._month).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Make the rows the table's whole contents."""
-        self.commit(self.version().followed_by(self._write(rows)))
+        self.commit(self.version().followed_by(self._write(rows, rebalance)))
 
-    def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
+    def replace_months(self, rows: DataFrame, months: Collection[int], *, rebalance: bool = True) -> None:
         """Make the rows the whole contents of some months. A month without rows is emptied."""
         version = self.version()
-        written = self._write(rows)
+        written = self._write(rows, rebalance)
         if strays := set(written) - set(months):
             raise ValueError(f"rows of {sorted(strays)} lie outside the months being replaced")
         self.commit(version.followed_by({**version.without(months), **written}))
@@ -110,22 +115,23 @@ class StoredTable:
         version = self.version()
         if load_id in version.load_ids:
             return set()
-        written = self._write(rows)
+        written = self._write(rows, rebalance=True)
         load_ids = [] if load_id is None else [load_id]
         self.commit(version.followed_by(_combine(version.folders, written), *load_ids))
         return set(written)
 
-    def upsert(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, batch: DataFrame, key: Sequence[str], *, rebalance: bool = True) -> DataFrame:
         """Delete the rows whose key is in the batch and insert the batch; return it as stored.
 
         A key must always fall into the same month, so that only the batch's months need to be
         rewritten. The batch is computed once: its keys are read back from its own files.
         """
         version = self.version()
-        written = self._write(batch)
+        written = self._write(batch, rebalance)
         stored_batch = self._scan(written)
-        touched = version.only(written)
-        kept = self._write(untouched_rows(self._scan(touched), stored_batch, key)) if touched else {}
+        kept: Folders = {}
+        if touched := version.only(written):
+            kept = self._write(untouched_rows(self._scan(touched), stored_batch, key), rebalance=False)
         self.commit(version.followed_by(_combine(version.without(written), kept, written)))
         return stored_batch
 
@@ -154,11 +160,14 @@ class StoredTable:
         day = f"date({self.time_column})"
         return f"coalesce(year({day}) * 100 + month({day}), {UNDATED}) AS month"
 
-    def _write(self, rows: DataFrame) -> Folders:
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
+    def _write(self, rows: DataFrame, rebalance: bool) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
-        by_month = rows.selectExpr(*self.layout, self._month).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(f"{self.path}/{write}")
+        dated = rows.selectExpr(*self.layout, self._month)
+        if misfits := set(self.layout.items()) - set(dated.dtypes):
+            raise TypeError(f"{self.path} needs these column types: {sorted(misfits)}")
+        if rebalance:
+            dated = dated.hint("rebalance", "month")
+        dated.write.partitionBy("month").parquet(f"{self.path}/{write}")
         return self._month_folders(write)
 
     def _month_folders(self, write: str) -> Folders:

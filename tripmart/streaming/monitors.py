@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import named, with_columns
+from tripmart.functions.times import month_start
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.staging import stage_trips
 from tripmart.quality.checks import join_parents, violates_any
@@ -16,7 +17,17 @@ from tripmart.schemas import RAW_PICKUP, Lookups
 from tripmart.streaming.job import StreamingJob
 
 
-class QualityMonitor(StreamingJob):
+class _RunningCounts(StreamingJob):
+    key: tuple[str, ...]
+    output_mode = "update"
+
+    def store(self, batch: DataFrame) -> None:
+        # Stateful batches run without adaptive execution, so they cannot be rebalanced.
+        by_month = batch.repartition(F.expr(month_start(self.time_column)))
+        self.result.upsert(by_month, self.key, rebalance=False)
+
+
+class QualityMonitor(_RunningCounts):
     """Violations of the source checks per pickup date and vendor."""
 
     layout = {
@@ -29,7 +40,7 @@ class QualityMonitor(StreamingJob):
         "violation_share": "double",
     }
     time_column = "date"
-    output_mode = "update"
+    key = ("date", "vendor_id")
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
         super().__init__(spark, folder)
@@ -49,11 +60,8 @@ class QualityMonitor(StreamingJob):
         totals = join_parents(raw_stream, self._checks).groupBy(*groups).agg(*counts)
         return with_columns(totals, violation_share="violating_rows / row_count")
 
-    def store(self, batch: DataFrame) -> None:
-        self.result.upsert(batch, ["date", "vendor_id"])
-
 
-class BoroughDemand(StreamingJob):
+class BoroughDemand(_RunningCounts):
     """Reported pickups per borough, in windows of an hour that start every quarter of an hour."""
 
     layout = {
@@ -63,7 +71,7 @@ class BoroughDemand(StreamingJob):
         "pickups": "bigint",
     }
     time_column = "window_start"
-    output_mode = "update"
+    key = ("window_start", "pickup_borough")
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -77,6 +85,3 @@ class BoroughDemand(StreamingJob):
             .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
             .drop("window")
         )
-
-    def store(self, batch: DataFrame) -> None:
-        self.result.upsert(batch, ["window_start", "pickup_borough"])

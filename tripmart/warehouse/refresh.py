@@ -4,6 +4,7 @@ Each table measures its lookback from its own high-water mark and changes in one
 stopped anywhere is therefore finished by simply running it again.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -64,7 +65,7 @@ def refresh_fact(
     """
     mark = lookback.mark(fact)
     batch = trip_fact(flag_trips(_inside(cleaned, "meter_on", mark, lookback.days)), lookups)
-    return Refresh(mark, fact.upsert(batch, ["trip_id"]))
+    return Refresh(mark, fact.upsert(batch, ["trip_id"], rebalance=False))
 
 
 def _inside(
@@ -86,7 +87,22 @@ def incremental_refresh(
 def full_refresh(raw: DataFrame, lookups: Lookups, warehouse: Warehouse) -> None:
     """Replace both stored models with what all the raw rows give, with no lookback."""
     warehouse.cleaned.replace(clean_trips(raw))
-    warehouse.fact.replace(trip_fact(flag_trips(warehouse.cleaned.read()), lookups))
+    warehouse.fact.replace(trip_fact(flag_trips(warehouse.cleaned.read()), lookups), rebalance=False)
+
+
+def rebuild_cleaned_months(warehouse: Warehouse, months: Collection[int]) -> None:
+    """Clean some pickup months again from the raw table, with no lookback.
+
+    All copies of a trip and all trips of a ride share a month. So rebuilding the months that a
+    delivery touched gives what a full refresh would, however late its rows are.
+    """
+    warehouse.cleaned.replace_months(clean_trips(warehouse.raw.read_months(months)), months)
+
+
+def rebuild_fact_months(warehouse: Warehouse, lookups: Lookups, months: Collection[int]) -> None:
+    """Flag and label some pickup months again from the cleaned table."""
+    rows = trip_fact(flag_trips(warehouse.cleaned.read_months(months)), lookups)
+    warehouse.fact.replace_months(rows, months, rebalance=False)
 
 
 def refresh_daily_totals(

@@ -1,14 +1,13 @@
 """The twelve models by name, for SQL clients, and checks that they agree with each other."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import literal, named
 from tripmart.functions.numbers import MONEY_SUM, money_sum
 from tripmart.operators.flags import flag_trips
-from tripmart.operators.joins import side_by_side
+from tripmart.operators.joins import side_by_side, stack_tables
 from tripmart.operators.marts import REPORTS, per_month
 from tripmart.operators.staging import recompute_totals, stage_trips
 from tripmart.operators.zones import enrich_zones
@@ -45,7 +44,7 @@ def summarize_models(models: Models) -> DataFrame:
         amount = money_sum("total_amount") if has_amount else f"cast(NULL AS {MONEY_SUM})"
         return model.select(*named(model=literal(name), row_count="count(*)", total_amount=amount))
 
-    return reduce(DataFrame.union, (summary(name, model) for name, model in models.items()))
+    return stack_tables(summary(name, model) for name, model in models.items())
 
 
 def reconcile_views(spark: SparkSession) -> DataFrame:
