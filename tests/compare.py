@@ -1,5 +1,6 @@
-"""Compare a Spark result with a DuckDB statement over the same data folder."""
+"""Compare results: with each other, with a DuckDB statement, or as groupings."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -39,3 +40,20 @@ def assert_same_table(actual, expected):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs:\n{got}\n{wanted}")
+
+
+def groups_of(labelled_members):
+    """The sets of members that share a label, from (label, member) pairs."""
+    groups = defaultdict(set)
+    for label, member in labelled_members:
+        groups[label].add(member)
+    return set(map(frozenset, groups.values()))
+
+
+def linked_groups(links):
+    """The sets of members that are joined by chains of (member, member) links."""
+    group_of = {}
+    for a, b in links:
+        merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from tests.awkward import write_awkward_copy
 from tripmart.session import session_builder
+from tripmart.warehouse.tables import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,27 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(small_dir, tmp_path_factory):
+    return write_awkward_copy(small_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def set_option(key, value):
+        original.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key, value in original.items():
+        spark.conf.set(key, value)
