@@ -40,6 +40,12 @@ def test_upsert_replaces_by_key_and_leaves_other_months_untouched(stored, notes)
     assert stored.high_water_mark() == MARCH
 
 
+def test_upsert_from_a_date_keeps_older_rows_and_newer_ones_that_the_batch_lacks(stored, notes):
+    stored.append(notes((5, datetime(2025, 2, 1), "old")))
+    stored.upsert(notes((2, FEBRUARY, "new")), ["id"], since=FEBRUARY.date())
+    assert rows(stored.read_months([202502]), "id", "note") == [(2, "new"), (3, "old"), (5, "old")]
+
+
 def test_replace_leaves_nothing_of_the_table_but_earlier_readers_keep_their_version(stored, notes):
     earlier = stored.read()
     stored.replace(notes((9, MARCH, "new")))

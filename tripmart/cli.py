@@ -81,6 +81,13 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
     report_freshness(Warehouse.at(spark, args.warehouse), args.as_of)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table uses any more. Run it while no load is writing."""
+    for table in vars(Warehouse.at(spark, args.warehouse)).values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _load_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the five lookup CSV files into the typed tables of a data folder."""
     for name in LOOKUP_TABLES:
@@ -140,6 +147,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "backfill": (_backfill, ["--data", "--warehouse", "--quarantine"]),
     "check": (_check, ["--data", "--warehouse"]),
     "freshness": (_freshness, ["--warehouse", "--as-of"]),
+    "unused": (_unused, ["--warehouse"]),
     "load-lookups": (_load_lookups, ["--csv", "--data"]),
     "sql": (_sql, ["--data", "--warehouse", "--output", "statement"]),
     "query": (_query, ["--data", "--output", "query"]),

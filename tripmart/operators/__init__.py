@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame steps: the trip models and the building blocks behind them."""
+"""DataFrame-to-DataFrame steps: the trip models and the building blocks behind them."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import ALL_EARLIER_ROWS, named, over, with_columns
 from tripmart.functions.times import SECONDS_PER_MINUTE, time_slot
-from tripmart.operators.joins import null_safe_join
+from tripmart.operators.joins import broadcast_if_small, null_safe_join
+from tripmart.sources.scratch import materialize
 
 
 def asof_join(
@@ -19,10 +20,11 @@ def asof_join(
 
     No pairs are formed. Both sides are reduced to one row per instant and walked in time order,
     one minute per window, and a second window carries each minute's last row forward. So even a
-    key that holds most of the rows is spread over many tasks.
+    key that holds most of the rows is spread over many tasks. ``left`` is read three times.
     """
-    offers = right.join(left.select(*keys).distinct(), list(keys), "left_semi")
-    instants = (
+    wanted = materialize(left.select(*keys).distinct(), "keys")
+    offers = right.join(broadcast_if_small(wanted), list(keys), "left_semi")
+    timeline = (
         offers.selectExpr(*keys, time, f"struct({time}, {pick}) AS _offer")
         .unionByName(left.selectExpr(*keys, time, "true AS _asked"), allowMissingColumns=True)
         .where(f"{time} IS NOT NULL")
@@ -30,6 +32,7 @@ def asof_join(
         .agg(*named(_offer="min(_offer)", _asked="any(_asked)"))
         .selectExpr("*", f"{time_slot(time, SECONDS_PER_MINUTE)} AS _minute")
     )
+    instants = materialize(timeline, "instants")
     minute = [*keys, "_minute"]
     same_minute = with_columns(instants, _offer=f"max(_offer) {over(minute, [time])}")
     earlier_minutes = (

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
-    return labels
+    return materialize(labels, "components")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -41,7 +41,7 @@ def lookback_slice(
 ) -> DataFrame:
     """The rows that a load into a table with this mark reprocesses."""
     start = lookback_start(mark, days)
-    return source if start is None else _from_date(source, time_column, start)
+    return source if start is None else from_date(source, time_column, start)
 
 
 def recent_slice(
@@ -49,10 +49,11 @@ def recent_slice(
 ) -> DataFrame:
     """The rows from ``days`` before the table's own latest date on, that day included."""
     mark = high_water_mark(df, time_column)
-    return df.where("false") if mark is None else _from_date(df, time_column, days_before(mark, days))
+    return df.where("false") if mark is None else from_date(df, time_column, days_before(mark, days))
 
 
-def _from_date(df: DataFrame, time_column: str, day: date) -> DataFrame:
+def from_date(df: DataFrame, time_column: str, day: date) -> DataFrame:
+    """The rows from midnight of a day on."""
     return df.where(f"{time_column} >= {literal(datetime.combine(day, time.min))}")
 
 

@@ -19,7 +19,8 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.incremental import high_water_mark, untouched_rows
+from tripmart.functions.expressions import literal
+from tripmart.operators.incremental import from_date, high_water_mark, untouched_rows
 from tripmart.schemas import Layout, ddl
 from tripmart.sources import files
 from tripmart.sources.tables import inline_table
@@ -120,18 +121,21 @@ class StoredTable:
         self.commit(version.followed_by(_combine(version.folders, written), *load_ids))
         return set(written)
 
-    def upsert(self, batch: DataFrame, key: Sequence[str], *, rebalance: bool = True) -> DataFrame:
+    def upsert(
+        self, batch: DataFrame, key: Sequence[str], *, since: date | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Delete the rows whose key is in the batch and insert the batch; return it as stored.
 
         A key must always fall into the same month, so that only the batch's months need to be
         rewritten. The batch is computed once: its keys are read back from its own files.
+        ``since`` promises that the batch has no earlier row, which keeps older rows out of the join.
         """
         version = self.version()
         written = self._write(batch, rebalance)
         stored_batch = self._scan(written)
         kept: Folders = {}
         if touched := version.only(written):
-            kept = self._write(untouched_rows(self._scan(touched), stored_batch, key), rebalance=False)
+            kept = self._write(self._survivors(touched, stored_batch, key, since), rebalance=False)
         self.commit(version.followed_by(_combine(version.without(written), kept, written)))
         return stored_batch
 
@@ -160,6 +164,15 @@ class StoredTable:
         day = f"date({self.time_column})"
         return f"coalesce(year({day}) * 100 + month({day}), {UNDATED}) AS month"
 
+    def _survivors(self, touched: Folders, batch: DataFrame, key: Sequence[str], since: date | None) -> DataFrame:
+        stored = self._scan(touched)
+        if since is None:
+            return untouched_rows(stored, batch, key)
+        older = stored.where(f"date({self.time_column}) < {literal(since)}")
+        # A lookback normally replaces all of its rows, and their keys are enough to confirm that.
+        unmatched = untouched_rows(from_date(stored, self.time_column, since), batch, key)
+        return older if unmatched.count() == 0 else older.union(unmatched)
+
     def _write(self, rows: DataFrame, rebalance: bool) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
         dated = rows.selectExpr(*self.layout, self._month)

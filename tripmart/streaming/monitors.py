@@ -6,6 +6,7 @@ emits the new value of the groups it changed, and these are upserted into the re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.expressions import named, with_columns
 from tripmart.functions.times import month_start
@@ -14,12 +15,24 @@ from tripmart.operators.staging import stage_trips
 from tripmart.quality.checks import join_parents, violates_any
 from tripmart.quality.suites import source_checks
 from tripmart.schemas import RAW_PICKUP, Lookups
-from tripmart.streaming.job import StreamingJob
+from tripmart.streaming.job import StreamingJob, start_draining
+
+# Every partition of the state writes files in every batch, and this state is small at any scale.
+STATE_PARTITIONS = 8
 
 
 class _RunningCounts(StreamingJob):
     key: tuple[str, ...]
-    output_mode = "update"
+
+    def _start(self, stream: DataFrame) -> StreamingQuery:
+        # A query copies the session's settings as it starts, so the change can be undone at once.
+        settings, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        original = settings.get(setting)
+        settings.set(setting, STATE_PARTITIONS)
+        try:
+            return start_draining(stream, self._checkpoint, self.store, mode="update")
+        finally:
+            settings.set(setting, original)
 
     def store(self, batch: DataFrame) -> None:
         # Stateful batches run without adaptive execution, so they cannot be rebalanced.

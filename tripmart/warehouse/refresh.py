@@ -52,7 +52,7 @@ def refresh_cleaned(
     """Clean the raw rows inside the lookback and upsert them. Older arrivals are skipped."""
     mark = lookback.mark(cleaned)
     batch = clean_trips(_inside(raw, RAW_PICKUP, mark, lookback.days))
-    return Refresh(mark, cleaned.upsert(batch, ["trip_id"]))
+    return Refresh(mark, cleaned.upsert(batch, ["trip_id"], since=lookback_start(mark, lookback.days)))
 
 
 def refresh_fact(
@@ -65,7 +65,8 @@ def refresh_fact(
     """
     mark = lookback.mark(fact)
     batch = trip_fact(flag_trips(_inside(cleaned, "meter_on", mark, lookback.days)), lookups)
-    return Refresh(mark, fact.upsert(batch, ["trip_id"], rebalance=False))
+    since = lookback_start(mark, lookback.days)
+    return Refresh(mark, fact.upsert(batch, ["trip_id"], since=since, rebalance=False))
 
 
 def _inside(
