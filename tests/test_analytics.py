@@ -88,9 +88,10 @@ def test_a_feed_gap_is_longer_than_two_hours(spark):
 
 def test_a_refund_reaches_back_exactly_one_day_to_an_unpaired_charge(spark):
     paired = [trip(after(hours=1)), trip(after(hours=1), fare=-10.0)]
-    refunds = [trip(after(days=1), fare=-10.0), trip(after(days=1, microseconds=1), fare=-10.0)]
+    in_time, too_late = after(days=1), after(days=1, microseconds=1)
+    refunds = [trip(in_time, fare=-10.0), trip(too_late, fare=-10.0)]
     traced = billing.unmatched_refunds(flag_trips(clean_trips(raw(spark, trip(), *paired, *refunds))))
-    assert rows(traced, "meter_on", "lag_seconds") == [(after(days=1), 86400), (after(days=1, microseconds=1), None)]
+    assert rows(traced, "meter_on", "lag_seconds") == [(in_time, 86400), (too_late, None)]
 
 
 def test_a_rise_of_exactly_a_fifth_is_no_spike(spark):

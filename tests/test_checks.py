@@ -132,14 +132,18 @@ def test_a_profile_has_one_zero_and_one_nan(spark):
 def test_drift_runs_from_an_equal_to_a_disjoint_mix(spark):
     history = raw(spark, trip(vendorid=1), trip(vendorid=None))
     vendors = {4: [None, 1], 5: [1, 1], 6: [2, 7]}
-    deliveries = raw(spark, *(trip(vendorid=v, file_month=date(2025, m, 1)) for m in vendors for v in vendors[m]))
-    drift = profiling.delivery_drift(deliveries, history, ["vendorid"])
+    records = [trip(vendorid=v, file_month=date(2025, month, 1)) for month in vendors for v in vendors[month]]
+    drift = profiling.delivery_drift(raw(spark, *records), history, ["vendorid"])
     assert rows(drift, "month(file_month)", "drift", "new_values") == [(4, 0, 0), (5, 0.5, 0), (6, 1, 2)]
 
 
 def test_distinct_trips_are_estimated_within_five_percent(spark):
     minutes = {1: range(6000), 2: range(6000), 3: [*range(4000, 9000), *[0] * 3000], 4: [0]}
-    records = [trip(after(minutes=m), file_month=date(2025, month, 1)) for month in minutes for m in minutes[month]]
+    records = [
+        trip(after(minutes=minute), file_month=date(2025, month, 1))
+        for month in minutes
+        for minute in minutes[month]
+    ]
     seen = set()
     for month, row_count, distinct, cumulative in rows(profiling.approx_distinct_trips(raw(spark, *records))):
         delivered = minutes[month.month]

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tests.builders import after, rows, trip, values, write_data_folder, write_parquet
+from tests.builders import after, raw, rows, trip, values, write_data_folder, write_parquet
 from tripmart.cli import BAD_INPUT, CHECKS_FAILED, SUCCESS, main
 from tripmart.schemas import ARCHIVE_TRIPS, LOOKUP_TABLES
 from tripmart.sources.tables import read_lookups
@@ -41,6 +41,23 @@ def test_a_build_passes_and_a_bad_delivery_fails_the_monthly_run(run, warehouse,
     assert "freshness: " in caplog.text
 
 
+def test_the_rows_behind_a_check_can_be_shown(spark, run, warehouse, tmp_path):
+    warehouse.raw.append(raw(spark, trip(), trip(pulocationid=999)))
+    output = str(tmp_path / "output")
+    assert run("violations", "--output", output, "raw_trips.pulocationid", "relationships") == SUCCESS
+    assert values(spark.read.parquet(output), "pulocationid") == [999]
+    assert run("violations", "flag_trips.*", "row_parity") == SUCCESS
+    assert run("violations", "raw_trips.extra", "unique") == BAD_INPUT
+
+
+def test_superseded_folders_are_listed(spark, warehouse, tmp_path, capsys):
+    warehouse.raw.append(raw(spark, trip(after(days=-30))))
+    warehouse.raw.replace(raw(spark, trip()))
+    assert main(["unused", "--warehouse", str(tmp_path / "warehouse")]) == SUCCESS
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.endswith("month=202502")
+
+
 def test_no_delivery_is_appended_if_one_is_unfit(run, warehouse, tmp_path):
     fit = write_parquet(tmp_path / "fit.parquet", [trip()])
     unfit = write_parquet(tmp_path / "unfit.parquet", [trip()], ARCHIVE_TRIPS)
@@ -48,6 +65,14 @@ def test_no_delivery_is_appended_if_one_is_unfit(run, warehouse, tmp_path):
     assert warehouse.raw.read().isEmpty()
 
 
+def test_nothing_is_built_with_a_repeated_lookup_key(run, warehouse, tmp_path, caplog):
+    vendors = [(1, "First Meters"), (1, "Renamed")]
+    write_parquet(tmp_path / "data" / "vendor_codes.parquet", vendors, LOOKUP_TABLES["vendor_codes"])
+    assert run("build") == BAD_INPUT
+    assert "repeated keys in vendor_codes" in caplog.text
+    assert warehouse.raw.read().isEmpty()
+
+
 def test_ingested_and_backfilled_trips_can_be_read_with_sql(spark, run, tmp_path):
     write_parquet(tmp_path / "inbox" / "march.parquet", [trip()])
     old_trip = trip(after(days=-200), file_month=date(2024, 8, 1))
@@ -73,7 +98,8 @@ def test_lookup_files_become_the_tables_of_a_data_folder(spark, tmp_path):
     folder = tmp_path / "loaded"
 
     assert main(["load-lookups", "--csv", str(tmp_path), "--data", str(folder)]) == SUCCESS
-    assert {name: rows(loaded) for name, loaded in read_lookups(spark, str(folder)).items()} == FLAWLESS_LOOKUPS
+    loaded = read_lookups(spark, str(folder))
+    assert {name: rows(lookup) for name, lookup in loaded.items()} == FLAWLESS_LOOKUPS
     assert values(spark.read.parquet(f"{folder}/rejected_lines/*"), "line_text") == ["stray"] * 5
 
 

@@ -65,7 +65,8 @@ def test_flagging_reuses_the_shuffle_of_cleaning(spark, small_dir):
 
 
 def test_a_count_of_trips_reads_only_their_identity_and_distance(spark, small_dir):
-    (columns,) = re.findall(r"ReadSchema: struct<(vendorid.*)>", plan_of(dashboard.top_pickup_zones(spark, small_dir)))
+    plan = plan_of(dashboard.top_pickup_zones(spark, small_dir))
+    (columns,) = re.findall(r"ReadSchema: struct<(vendorid.*)>", plan)
     assert len(columns.split(",")) == 7
 
 
@@ -91,6 +92,8 @@ def test_a_ride_with_a_third_of_all_trips_is_split_over_tasks(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     trips = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, -1, id div 3) AS ride", "md5(string(id)) AS trip_id", "if(id % 3 = 1, 5, -5) AS fare_amount"
+        "if(id % 3 = 0, -1, id div 3) AS ride",
+        "md5(string(id)) AS trip_id",
+        "if(id % 3 = 1, 5, -5) AS fare_amount",
     )
     assert "skew=true" in final_plan_of(flag_reversals(trips, keys=["ride"]))

@@ -19,7 +19,8 @@ def test_the_fact_has_its_declared_layout(spark):
 
 
 def test_zone_labels_cover_special_unknown_and_unlabelled_zones(spark):
-    fact = fact_of(spark, *(trip(pulocationid=zone, dolocationid=zone) for zone in (None, 1, 3, 264, 265, 999)))
+    zones = (None, 1, 3, 264, 265, 999)
+    fact = fact_of(spark, *(trip(pulocationid=zone, dolocationid=zone) for zone in zones))
     expected = [
         (None, "No zone match", "No zone match", "No zone match"),
         (1, "North", "Harbour", "Zone inside NYC"),
@@ -29,7 +30,8 @@ def test_zone_labels_cover_special_unknown_and_unlabelled_zones(spark):
         (999, "No zone match", "No zone match", "No zone match"),
     ]
     for end in ("pickup", "dropoff"):
-        assert rows(fact, "meter_on_zone_id", f"{end}_borough", f"{end}_zone", f"{end}_zone_status") == expected
+        labels = [f"{end}_borough", f"{end}_zone", f"{end}_zone_status"]
+        assert rows(fact, "meter_on_zone_id", *labels) == expected
 
 
 def test_codes_are_labelled_after_the_rate_code_is_overridden(spark):
@@ -46,8 +48,9 @@ def test_codes_are_labelled_after_the_rate_code_is_overridden(spark):
 
 
 def test_speed_is_null_without_distance_or_time(spark):
-    records = [trip(seconds=63, trip_distance=1.75), trip(seconds=-700), trip(seconds=0), trip(trip_distance=0.0)]
-    speeds = in_order(average_speed(stage_trips(raw(spark, *records))), "average_speed")
+    moving = [trip(seconds=63, trip_distance=1.75), trip(seconds=-700)]
+    standing = [trip(seconds=0), trip(trip_distance=0.0)]
+    speeds = in_order(average_speed(stage_trips(raw(spark, *moving, *standing))), "average_speed")
     assert speeds == [100.0, -10.29, None, None]
 
 

@@ -27,7 +27,8 @@ def test_suspicion_rules(spark, record, is_suspicious):
 
 
 def ride(hour, fares, **changes):
-    return [trip(after(hours=hour), fare=fare, total_amount=float(n), **changes) for n, fare in enumerate(fares)]
+    on = after(hours=hour)
+    return [trip(on, fare=fare, total_amount=float(n), **changes) for n, fare in enumerate(fares)]
 
 
 def test_a_ride_is_returned_if_exactly_two_fares_cancel(spark):

@@ -29,7 +29,7 @@ def totalled(spark, *records):
 
 def test_durations_halve_the_error_of_the_median(spark, medium_dir):
     scored = learning.trip_duration_model(spark, medium_dir).toPandas()
-    median = from_history(medium_dir, "SELECT median(seconds) FROM judged_records WHERE reason IS NULL").iat[0, 0]
+    median = from_history(medium_dir, "FROM judged_records WHERE reason IS NULL").seconds.median()
     assert sorted(scored.trip_id) == sorted(from_history(medium_dir, f"FROM {NEW_TRIPS}").trip_id)
     assert np.isfinite(scored.predicted_seconds).all() and (scored.predicted_seconds > 0).all()
     error = (scored.predicted_seconds - scored.actual_seconds).abs().median()
@@ -39,12 +39,13 @@ def test_durations_halve_the_error_of_the_median(spark, medium_dir):
 def test_tips_beat_the_median_on_card_trips(spark, medium_dir):
     scored = learning.cash_tip_estimate(spark, medium_dir).toPandas()
     tipped = "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0"
-    median = from_history(medium_dir, f"SELECT median(tip_amount::DOUBLE) FROM clean_trips WHERE {tipped}").iat[0, 0]
+    median = from_history(medium_dir, f"FROM clean_trips WHERE {tipped}").tip_amount.astype(float).median()
     paid = from_history(medium_dir, f"FROM {NEW_TRIPS} WHERE payment_type IN (1, 2) AND fare_amount > 0")
     assert sorted(scored.trip_id) == sorted(paid.trip_id)
     assert np.isfinite(scored.predicted_tip).all() and (scored.predicted_tip >= 0).all()
     cards = scored[scored.payment_type == 1].astype({"tip_amount": float})
-    assert (cards.predicted_tip - cards.tip_amount).abs().mean() <= 0.85 * (cards.tip_amount - median).abs().mean()
+    error = (cards.predicted_tip - cards.tip_amount).abs().mean()
+    assert error <= 0.85 * (cards.tip_amount - median).abs().mean()
 
 
 def test_risk_ranks_wrong_totals_above_right_ones(spark, medium_dir):
@@ -83,7 +84,8 @@ def least_huber_loss(features, fares):
 
 def test_tariffs_reach_the_least_loss_despite_typos_and_constant_inputs(spark):
     generator = np.random.default_rng(0)
-    miles, minutes, noise = generator.uniform(1, 9, 200), generator.uniform(5, 60, 200), generator.normal(size=200)
+    miles, minutes = generator.uniform(1, 9, 200), generator.uniform(5, 60, 200)
+    noise = generator.normal(size=200)
     typos = np.where(np.arange(200) % 25 == 0, 100, 1)
     by_code = {
         1: (miles, minutes, (3 + 2.5 * miles + 0.5 * minutes + noise / 10) * typos),
@@ -92,9 +94,11 @@ def test_tariffs_reach_the_least_loss_despite_typos_and_constant_inputs(spark):
         4: (miles, 4 * miles, 30 + 3 * miles + 5 * noise),
     }
     samples = [(code, d, t * 60, fare) for code in by_code for d, t, fare in zip(*by_code[code])]
-    samples += [(5, 1.0, 60.0, 9.0)] * 29 + [(None, 1.0, 60.0, 9.0)] * 40 + [(1, 1.0, 10800.0, 9.0), (1, 1.0, 60.0, 0.0)]
-    layout = {"rate_code_id": "bigint"} | dict.fromkeys(["trip_distance", "duration_seconds", "fare_amount"], "double")
-    fitted = rows(fit_tariffs(table(spark, samples, layout)))
+    too_few, no_code = [(5, 1.0, 60.0, 9.0)] * 29, [(None, 1.0, 60.0, 9.0)] * 40
+    too_long, free = (1, 1.0, 10800.0, 9.0), (1, 1.0, 60.0, 0.0)
+    readings = dict.fromkeys(["trip_distance", "duration_seconds", "fare_amount"], "double")
+    layout = {"rate_code_id": "bigint", **readings}
+    fitted = rows(fit_tariffs(table(spark, [*samples, *too_few, *no_code, too_long, free], layout)))
 
     assert [row[:2] for row in fitted] == [(code, 200) for code in by_code]
     assert fitted[0][2:5] == pytest.approx((3, 2.5, 0.5), abs=0.15)
@@ -105,7 +109,8 @@ def test_tariffs_reach_the_least_loss_despite_typos_and_constant_inputs(spark):
         assert mean_loss <= 1.001 * least_huber_loss(features, fares) + 1e-6
 
 
-def assert_settled(points, cluster_ids, squared_distances, k):
+def assert_settled(points, result, k):
+    cluster_ids, squared_distances = result.cluster_id.to_numpy(), result.squared_distance
     assert set(cluster_ids) == set(range(k))
     centres = np.array([points[cluster_ids == cluster].mean(axis=0) for cluster in range(k)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -115,12 +120,12 @@ def assert_settled(points, cluster_ids, squared_distances, k):
 
 def test_zones_sit_with_their_nearest_centre(spark, medium_dir):
     clustered = learning.zone_demand_clusters(spark, medium_dir).toPandas().sort_values("meter_on_zone_id")
-    trips = from_history(medium_dir, "SELECT meter_on_zone_id AS zone, hour(meter_on) AS hour FROM clean_trips")
+    trips = from_history(medium_dir, "SELECT meter_on_zone_id, hour(meter_on) FROM clean_trips")
     counts = trips.value_counts().unstack(fill_value=0).sort_index()
     counts = counts[counts.sum(axis=1) >= 10]
     assert dict(zip(clustered.meter_on_zone_id, clustered.total_trips)) == counts.sum(axis=1).to_dict()
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
-    assert_settled(profiles, clustered.cluster_id.to_numpy(), clustered.squared_distance, k=4)
+    assert_settled(profiles, clustered, k=4)
 
 
 @pytest.mark.parametrize(("distinct_points", "clusters"), [(0, 0), (2, 2), (60, 4)])
@@ -131,13 +136,13 @@ def test_k_means_settles_on_all_rows_however_small_its_sample(spark, monkeypatch
     result = kmeans.k_means(vectors, "point", 4).toPandas()
     assert len(result) == len(points)
     if points:
-        assert_settled(result[["x", "y"]].to_numpy(), result.cluster_id.to_numpy(), result.squared_distance, clusters)
+        assert_settled(result[["x", "y"]].to_numpy(), result, clusters)
 
 
 def test_the_forecast_beats_simple_baselines(spark, medium_dir):
     def daily_counts(trips):
-        counted = from_history(medium_dir, f"SELECT meter_on_zone_id, meter_on::DATE, count(*) FROM {trips} GROUP BY ALL")
-        return {(zone, day): n for zone, day, n in counted.itertuples(index=False)}
+        sql = f"SELECT meter_on_zone_id, meter_on::DATE, count(*) FROM {trips} GROUP BY ALL"
+        return {(zone, day): n for zone, day, n in from_history(medium_dir, sql).itertuples(index=False)}
 
     history = daily_counts("clean_trips")
     truth = daily_counts(f"(FROM clean_trips UNION ALL FROM {NEW_TRIPS})")

@@ -73,4 +73,5 @@ def test_page_rank_solves_the_walk(spark, max_in_memory_edges):
 
     layout = dict.fromkeys(["source", "target", "weight"], "bigint")
     scores = page_rank(table(spark, edges, layout), damping, max_in_memory_edges)
-    assert dict(rows(scores)) == pytest.approx(dict(enumerate(np.linalg.matrix_power(moves, 200)[0])), abs=1e-11)
+    long_run = np.linalg.matrix_power(moves, 200)[0]
+    assert dict(rows(scores)) == pytest.approx(dict(enumerate(long_run)), abs=1e-11)

@@ -1,7 +1,5 @@
 from datetime import date, datetime
 
-import pytest
-
 from tests.builders import lookups, raw, rows, trip, values
 from tests.compare import assert_same_rows
 from tripmart.operators.cleaning import clean_trips

@@ -21,7 +21,8 @@ def notes(spark):
 @pytest.fixture
 def stored(spark, tmp_path, notes):
     result = StoredTable(spark, str(tmp_path / "notes"), LAYOUT, "at")
-    result.replace(notes((1, JANUARY, "old"), (2, FEBRUARY, "old"), (3, FEBRUARY, "old"), (None, None, "old")))
+    times = {1: JANUARY, 2: FEBRUARY, 3: FEBRUARY, None: None}
+    result.replace(notes(*((key, at, "old") for key, at in times.items())))
     return result
 
 
@@ -35,7 +36,8 @@ def test_an_absent_table_reads_as_empty(spark, tmp_path):
 def test_upsert_replaces_by_key_and_leaves_other_months_untouched(stored, notes):
     january_files = stored.read_months([202501]).inputFiles()
     stored.upsert(notes((2, FEBRUARY, "new"), (4, MARCH, "new"), (None, None, "new")), ["id"])
-    assert rows(stored.read(), "id", "note") == [(None, "new"), (1, "old"), (2, "new"), (3, "old"), (4, "new")]
+    assert values(stored.read().where("note = 'new'"), "id") == [None, 2, 4]
+    assert values(stored.read().where("note = 'old'"), "id") == [1, 3]
     assert stored.read_months([202501]).inputFiles() == january_files
     assert stored.high_water_mark() == MARCH
 
@@ -73,7 +75,8 @@ def test_a_load_id_is_appended_once(stored, notes):
 
 
 def test_a_failed_write_changes_nothing(stored, notes):
-    failing = notes((2, FEBRUARY, "new")).repartition(1).selectExpr("id", "at", "string(raise_error('lost')) note")
+    batch = notes((2, FEBRUARY, "new")).repartition(1)
+    failing = batch.selectExpr("id", "at", "string(raise_error('lost')) AS note")
     with pytest.raises(SparkRuntimeException, match="lost"):
         stored.upsert(failing, ["id"])
     assert set(values(stored.read(), "note")) == {"old"}
@@ -92,7 +95,8 @@ def test_a_writer_that_was_overtaken_cannot_commit(stored, notes):
 
 
 def test_reading_from_a_date_opens_only_later_months(stored):
-    assert {Path(file).parent.name for file in stored.read_from(date(2025, 2, 28)).inputFiles()} == {"month=202502"}
+    opened = stored.read_from(date(2025, 2, 28)).inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"month=202502"}
     assert values(stored.read_latest(0), "id") == [2, 3]
     assert values(stored.read_latest(1), "id") == [1, 2, 3]
 

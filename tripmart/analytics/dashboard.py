@@ -1,12 +1,13 @@
 """The figures behind the revenue, discrepancy and quality dashboards.
 
 Most of them roll a report up further. Ratios always come from summed counts, never from averaged
-shares, so that a quiet month does not weigh as much as a busy one.
+shares, so that a quiet month does not weigh as much as a busy one. Rankings run over one row per
+zone or time slot, never over trips.
 """
 
 from pyspark.sql import Column, DataFrame
 
-from tripmart.functions.expressions import literal, named, over
+from tripmart.functions.expressions import literal, named, over, stack
 from tripmart.functions.numbers import money_sum, money_sum_or_zero
 from tripmart.functions.times import week_start
 from tripmart.operators.marts import AUDIT_DIMENSIONS, PICKUP_AREA, PICKUP_MONTH, trip_totals
@@ -27,9 +28,9 @@ def headline_kpis(totals: DataFrame) -> DataFrame:
 
 def revenue_by_borough(daily: DataFrame) -> DataFrame:
     """The daily report rolled up to boroughs: per 'day', per 'week' from Monday, and for 'all'."""
-    periods = f"stack(3, 'day', date, 'week', {week_start('date')}, 'all', NULL)"
+    periods = [("'day'", "date"), ("'week'", week_start("date")), ("'all'", "NULL")]
     return (
-        daily.selectExpr("*", f"{periods} AS (period_type, period_start)")
+        daily.selectExpr("*", stack(["period_type", "period_start"], periods))
         .groupBy("period_type", "period_start", "pickup_borough")
         .agg(*_trips_and_revenue())
     )
@@ -55,9 +56,7 @@ def top_pickup_zones(totals: DataFrame, n: int = 10) -> DataFrame:
 
 def discrepancy_breakdown(report: DataFrame) -> DataFrame:
     """The discrepancy report rolled up by vendor, by rate code and by payment type."""
-    codes = ", ".join(
-        f"{literal(name)}, {code}, {label}" for name, (code, label) in AUDIT_DIMENSIONS.items()
-    )
+    codes = [(literal(name), code, label) for name, (code, label) in AUDIT_DIMENSIONS.items()]
     measures = named(
         total_trips="sum(total_trips)",
         trips_with_discrepancy="sum(total_trips_with_discrepancy)",
@@ -66,7 +65,7 @@ def discrepancy_breakdown(report: DataFrame) -> DataFrame:
         max_payment_discrepancy="max(max_payment_discrepancy)",
     )
     return (
-        report.selectExpr("*", f"stack({len(AUDIT_DIMENSIONS)}, {codes}) AS (dimension, code, label)")
+        report.selectExpr("*", stack(["dimension", "code", "label"], codes))
         .groupBy("dimension", "code", "label")
         .agg(*measures)
     )

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import all_present, literal, named, over, with_columns
+from tripmart.functions.expressions import all_present, literal, named, over, stack, with_columns
 from tripmart.functions.numbers import MONEY, money_sum
 from tripmart.functions.times import SECONDS_PER_MINUTE, time_slot
 from tripmart.operators.fact import lookup_dropoff_zone, lookup_pickup_zone
@@ -62,8 +62,8 @@ def approx_trip_quantiles(fact: DataFrame) -> DataFrame:
 
 
 def _readings(trips: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"{literal(name)}, double({name})" for name in measures)
-    return trips.selectExpr(*keys, f"stack({len(measures)}, {cells}) AS (measure, value)")
+    cells = [(literal(name), f"double({name})") for name in measures]
+    return trips.selectExpr(*keys, stack(["measure", "value"], cells))
 
 
 def heavy_routes(raw: DataFrame, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
@@ -87,7 +87,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     where it began. Instants merge into minutes and minutes into days in that form, so the only
     running total over the whole history has one row per day.
     """
-    events = trips.selectExpr("stack(2, meter_on, 1L, meter_off, -1L) AS (peak_time, change)")
+    events = trips.selectExpr(stack(["peak_time", "change"], [("meter_on", "1L"), ("meter_off", "-1L")]))
     instants = with_columns(
         events.groupBy("peak_time").agg(*named(net="sum(change)", pickups="count_if(change > 0)")),
         peak="if(pickups > 0, net, NULL)",
@@ -126,7 +126,7 @@ def zone_flow_rank(trips: DataFrame) -> DataFrame:
     )
     flows = materialize(flows, "flows")
     ends = flows.selectExpr(
-        "stack(2, source, weight, 0L, target, 0L, weight) AS (zone_id, pickups, dropoffs)"
+        stack(["zone_id", "pickups", "dropoffs"], [("source", "weight", "0L"), ("target", "0L", "weight")])
     )
     zones = ends.groupBy("zone_id").agg(*named(pickups="sum(pickups)", dropoffs="sum(dropoffs)"))
     return zones.join(page_rank(flows).withColumnRenamed("node", "zone_id"), "zone_id")

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.incremental import LOOKBACK_DAYS
-from tripmart.schemas import LOOKUP_TABLES
+from tripmart.schemas import LOOKUP_TABLES, Lookups
 from tripmart.session import session_builder
 from tripmart.sources.deliveries import UnfitDelivery, read_delivery
 from tripmart.sources.lookup_files import load_lookups, read_lookup_lines
@@ -17,9 +17,10 @@ from tripmart.sources.tables import read_lookups, read_table, table_path
 from tripmart.streaming.ingest import ingest_new_files
 from tripmart.warehouse.archive import backfill_archive
 from tripmart.warehouse.build import Build, full_build, monthly_run, publish_and_check, report_freshness
+from tripmart.warehouse.checks import AmbiguousLookup, UnknownCheck, find_violations, require_unique_keys
 from tripmart.warehouse.refresh import Lookback, rebuild_fact_months
 from tripmart.warehouse.tables import Warehouse
-from tripmart.warehouse.views import define_models, publish_views
+from tripmart.warehouse.views import Models, define_models, publish_views
 
 log = logging.getLogger(__name__)
 
@@ -35,39 +36,39 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
         build = args.command(session_builder().getOrCreate(), args)
-    except UnfitDelivery as error:
-        log.error("delivery refused: %s", error)
+    except (UnfitDelivery, AmbiguousLookup, UnknownCheck) as error:
+        log.error("refused: %s", error)
         return BAD_INPUT
     return CHECKS_FAILED if build is not None and build.failures else SUCCESS
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Build:
     """Replace the warehouse's tables with the data folder's history, and run all checks."""
-    warehouse = Warehouse.at(spark, args.warehouse)
+    lookups, warehouse = _open_for_loading(spark, args)
     warehouse.raw.replace(read_delivery(spark, table_path(args.data, "raw_trips")))
-    return full_build(warehouse.raw.read(), read_lookups(spark, args.data), warehouse)
+    return full_build(warehouse.raw.read(), lookups, warehouse)
 
 
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> Build:
     """Append deliveries, update the stored models and run all checks."""
     deliveries = [read_delivery(spark, path, file_month=args.file_month) for path in args.deliveries]
-    lookups, warehouse = read_lookups(spark, args.data), Warehouse.at(spark, args.warehouse)
+    lookups, warehouse = _open_for_loading(spark, args)
     lookback = None if args.full_refresh else Lookback(args.lookback_days, args.cap_mark)
     return monthly_run(deliveries, lookups, warehouse, lookback=lookback)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the deliveries in an inbox folder that have not been loaded yet."""
-    lookups, warehouse = read_lookups(spark, args.data), Warehouse.at(spark, args.warehouse)
+    lookups, warehouse = _open_for_loading(spark, args)
     lookback = Lookback(args.lookback_days, args.cap_mark)
     ingest_new_files(args.inbox, lookups, warehouse, f"{args.warehouse}/inbox_checkpoint", lookback)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the data folder's archived deliveries to the warehouse, and rebuild their months."""
-    warehouse = Warehouse.at(spark, args.warehouse)
+    lookups, warehouse = _open_for_loading(spark, args)
     backfill = backfill_archive(read_table(spark, args.data, "archive_trips"), warehouse, args.quarantine)
-    rebuild_fact_months(warehouse, read_lookups(spark, args.data), backfill.months)
+    rebuild_fact_months(warehouse, lookups, backfill.months)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Build:
@@ -76,6 +77,14 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> Build:
     return publish_and_check(warehouse.raw.read(), read_lookups(spark, args.data), warehouse)
 
 
+def _violations(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the rows that break one check."""
+    lookups, warehouse = read_lookups(spark, args.data), Warehouse.at(spark, args.warehouse)
+    raw, models = warehouse.raw.read(), _stored_models(warehouse, lookups)
+    table, _, column = args.column.partition(".")
+    _emit(find_violations(raw, lookups, models, table=table, column=column, name=args.check), args.output)
+
+
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report how stale the raw table is."""
     report_freshness(Warehouse.at(spark, args.warehouse), args.as_of)
@@ -96,8 +105,7 @@ def _load_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement over the warehouse's twelve models."""
-    warehouse, lookups = Warehouse.at(spark, args.warehouse), read_lookups(spark, args.data)
-    publish_views(define_models(warehouse.raw.read(), lookups, warehouse.cleaned.read(), warehouse.fact.read()))
+    publish_views(_stored_models(Warehouse.at(spark, args.warehouse), read_lookups(spark, args.data)))
     _emit(spark.sql(args.statement), args.output)
 
 
@@ -106,6 +114,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(args.query(spark, args.data), args.output)
 
 
+def _open_for_loading(spark: SparkSession, args: argparse.Namespace) -> tuple[Lookups, Warehouse]:
+    return require_unique_keys(read_lookups(spark, args.data)), Warehouse.at(spark, args.warehouse)
+
+
+def _stored_models(warehouse: Warehouse, lookups: Lookups) -> Models:
+    return define_models(warehouse.raw.read(), lookups, warehouse.cleaned.read(), warehouse.fact.read())
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(truncate=False)
@@ -134,6 +150,8 @@ _ARGUMENTS = {
     "--file-month": {"type": date.fromisoformat, "help": "month of deliveries that have no such column"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time at which to grade; by default now"},
     "deliveries": {"nargs": "*", "help": "Parquet files or folders to append"},
+    "column": {"help": "table and column, such as raw_trips.vendorid"},
+    "check": {"help": "name of the check, such as not_null"},
     "statement": {"help": "such as: SELECT * FROM totals_by_hour"},
     "query": {"type": _find_query, "help": "module and function, such as dashboard.headline_kpis"},
 }
@@ -146,6 +164,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "ingest": (_ingest, [*_LOAD, "--inbox"]),
     "backfill": (_backfill, ["--data", "--warehouse", "--quarantine"]),
     "check": (_check, ["--data", "--warehouse"]),
+    "violations": (_violations, ["--data", "--warehouse", "--output", "column", "check"]),
     "freshness": (_freshness, ["--warehouse", "--as-of"]),
     "unused": (_unused, ["--warehouse"]),
     "load-lookups": (_load_lookups, ["--csv", "--data"]),

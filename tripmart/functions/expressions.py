@@ -42,6 +42,17 @@ def all_present(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{name} IS NOT NULL" for name in columns) + ")"
 
 
+def stack(columns: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
+    """Turn each input row into several, given as one expression per row and new column."""
+    listed = [", ".join(row) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(columns)})"
+
+
+def array(elements: Iterable[str]) -> str:
+    """An array of expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The OVER clause of a window function."""
     clauses = [

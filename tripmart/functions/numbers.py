@@ -7,9 +7,10 @@ MONEY_SUM = "decimal(38,2)"
 def hundredths(value: str) -> str:
     """A double as decimal(8,2): the value times 100, rounded half away from zero.
 
-    A plain cast rounds the printed digits instead, so 1.005, which lies just under the half,
-    would become 1.01. Scaling an interval of 100 microseconds rounds the product itself, several
-    times faster than ``round``, and fails on NaN, infinity and overflow even outside ANSI mode.
+    A plain cast goes by the printed digits instead, so 1.005, which lies just under the half,
+    would become 1.01. Multiplying an interval of 100 microseconds gives the wanted whole number
+    of microseconds, which is then read as hundredths of a second. That is several times faster
+    than ``round``, and fails on NaN, infinity and overflow even outside ANSI mode.
     """
     return f"cast(({value}) * INTERVAL '0.0001' SECOND * 10000 AS {MONEY})"
 

@@ -4,7 +4,7 @@ Meter times carry no zone. Nothing here passes through the session time zone, so
 daylight-saving gap stays where it is; ``date_trunc`` and ``timestampdiff`` would move it.
 """
 
-# Earlier than every time, so that cutting off a fraction always rounds down.
+# Earlier than every time, so that cutting off a fraction never moves a time forward.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 MICROS_PER_SECOND = 1_000_000

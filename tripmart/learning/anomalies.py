@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named, with_columns
+from tripmart.functions.expressions import literal, named, stack, with_columns
 from tripmart.functions.times import whole_seconds_between
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import ROUTE
@@ -43,9 +43,8 @@ def trip_anomaly_scores(cleaned: DataFrame) -> DataFrame:
     a quiet route cannot hide by moving the mean.
     """
     trips = materialize(_measure(cleaned), "measures")
-    cells = ", ".join(f"{name}_peers, {name}" for name in ASPECTS)
     moments = (
-        trips.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (peers, x)")
+        trips.selectExpr(stack(["peers", "x"], [(f"{name}_peers", name) for name in ASPECTS]))
         .groupBy("peers")
         .agg(*named(others="nullif(count(x) - 1, 0)", mean="avg(x)", scatter="var_pop(x) * count(x)"))
     )

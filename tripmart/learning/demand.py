@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named, with_columns
+from tripmart.functions.expressions import array, literal, named, with_columns
 from tripmart.learning.kmeans import k_means
 from tripmart.sources.scratch import materialize
 
@@ -23,13 +23,13 @@ PATTERN_PRIOR_TRIPS = 500
 
 def zone_demand_clusters(trips: DataFrame, k: int = 4, min_trips: int = 10) -> DataFrame:
     """Group pickup zones by their 24 shares of trips per hour."""
-    shares = ", ".join(f"sum(if(hour = {hour}, trips, 0)) / sum(trips)" for hour in HOURS)
+    shares = array(f"sum(if(hour = {hour}, trips, 0)) / sum(trips)" for hour in HOURS)
     profiles = (
         trips.where("meter_on_zone_id IS NOT NULL")
         .groupBy("meter_on_zone_id", *named(hour="hour(meter_on)"))
         .agg(*named(trips="count(*)"))
         .groupBy("meter_on_zone_id")
-        .agg(*named(total_trips="sum(trips)", profile=f"array({shares})"))
+        .agg(*named(total_trips="sum(trips)", profile=shares))
         .where(f"total_trips >= {min_trips}")
     )
     return k_means(materialize(profiles, "profiles"), "profile", k).drop("profile")
@@ -52,13 +52,11 @@ def zone_demand_forecast(trips: DataFrame, zones: DataFrame, start: date, days:
     history = materialize(weighted, "demand")
     levels, pattern = _city_week(history)
 
-    by_weekday = ", ".join(f"sum(if(weekday = {day}, recent, 0))" for day in WEEKDAYS)
-    profiles = history.groupBy("location_id").agg(
-        *named(recent="sum(recent)", by_weekday=f"array({by_weekday})")
-    )
+    by_weekday = array(f"sum(if(weekday = {day}, recent, 0))" for day in WEEKDAYS)
+    profiles = history.groupBy("location_id").agg(*named(recent="sum(recent)", by_weekday=by_weekday))
 
     def on_that_day(values: list[float]) -> str:
-        return f"array({', '.join(map(literal, values))})[weekday(date)]"
+        return f"{array(map(literal, values))}[weekday(date)]"
 
     share = f"try_divide(recent, {literal(sum(pattern))})"
     seen, expected = "by_weekday[weekday(date)]", f"{share} * {on_that_day(pattern)}"

@@ -8,7 +8,7 @@ all rows.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named, with_columns
+from tripmart.functions.expressions import array, literal, named, with_columns
 
 SEED_SAMPLE_ROWS = 2_000
 SEED_STARTS = 50
@@ -39,11 +39,11 @@ def k_means(rows: DataFrame, vector: str, k: int) -> DataFrame:
 
 def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
     def distance(centre: np.ndarray) -> str:
-        point = f"array({', '.join(map(literal, centre.tolist()))})"
+        point = array(map(literal, centre.tolist()))
         squares = f"zip_with({vector}, {point}, (x, c) -> (x - c) * (x - c))"
         return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
-    measured = with_columns(rows, _distances=f"array({', '.join(map(distance, centres))})")
+    measured = with_columns(rows, _distances=array(map(distance, centres)))
     return with_columns(
         measured,
         cluster_id="array_position(_distances, array_min(_distances)) - 1",
@@ -54,7 +54,7 @@ def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
 def _cluster_means(assigned: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
     """The mean of each cluster. One that has run empty moves to the worst-served row."""
     clusters, width = centres.shape
-    mean = f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))})"
+    mean = array(f"avg({vector}[{i}])" for i in range(width))
     means = dict(assigned.groupBy("cluster_id").agg(*named(mean=mean)).collect())
     if empty := set(range(clusters)) - set(means):
         means[min(empty)] = assigned.orderBy("squared_distance", ascending=False).first()[vector]

@@ -6,7 +6,7 @@ once, and each pass over the trips is one aggregation that scores a few candidat
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import named, with_columns
+from tripmart.functions.expressions import array, literal, named, with_columns
 from tripmart.operators.joins import broadcast_if_small, stack_tables
 from tripmart.operators.ranking import deduplicate
 from tripmart.sources.scratch import materialize
@@ -23,6 +23,7 @@ _IMPROVED = "loss_before - mean_loss > 1e-7 * mean_loss + 1e-9"
 # Keeps the equations solvable when distance or time does not vary.
 _RIDGE = 1e-10
 
+# The entries of the normal equations, with d for distance and t for time.
 _MOMENTS = {
     "one": "1",
     "d": "miles",
@@ -75,9 +76,8 @@ def _best_candidates(points: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _next_candidates(best: DataFrame) -> DataFrame:
     """One step per damping: the base fare is eliminated, which leaves two equations to solve."""
-    dampings = ", ".join(f"{damping}D" for damping in _DAMPINGS)
     curvature = with_columns(
-        best.selectExpr("*", f"explode(array({dampings})) AS damping"),
+        best.selectExpr("*", f"explode({array(map(literal, _DAMPINGS))}) AS damping"),
         **{name: f"near_{name} + damping * far_{name}" for name in _MOMENTS},
     )
     centred = with_columns(

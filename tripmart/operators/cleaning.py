@@ -78,7 +78,10 @@ def valid_copies(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def best_copies(trips: DataFrame, key: Sequence[str] = ("trip_id",)) -> DataFrame:
-    """One row per trip: the longest copy, ties decided by the ``COPY_COLUMNS`` that it has."""
+    """One row per trip: the longest copy, ties decided by the ``COPY_COLUMNS`` that it has.
+
+    Without any of those columns all copies are equal, and no sort is needed.
+    """
     present = set(trips.columns)
     order = [term for name, term in zip(COPY_COLUMNS, BEST_COPY_FIRST) if name in present]
     return deduplicate(trips, key, order) if order else trips.distinct()

@@ -92,7 +92,7 @@ def label_billing_codes(trips: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def trip_fact(flagged: DataFrame, lookups: Lookups) -> DataFrame:
-    """One fact row per flagged trip."""
+    """One fact row per flagged trip. The lookups must have unique keys."""
     zones = enrich_zones(lookups["zone_lookup"])
     return (
         flagged.transform(trip_duration)

@@ -46,7 +46,8 @@ def flag_reversals(
     """Add ``is_returned``: whether the trip's ride is fully known and is a reversal group.
 
     Rides are summed and joined back. A window would bring all trips of a ride into one task,
-    whereas the sum is combined before the shuffle and the join can be split.
+    whereas the sum is combined before the shuffle and the join can be split. Adaptive execution
+    only splits a join whose sides both have a shuffle of their own, which null-safe keys ensure.
     """
     pairs = _cancelling_groups(trips, keys, amount).selectExpr("*", "true AS is_returned")
     marked = null_safe_join(trips, pairs, keys, "left")

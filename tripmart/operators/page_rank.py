@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import named
+from tripmart.functions.expressions import named, stack
 from tripmart.operators.joins import null_safe_join
 from tripmart.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def _walk_with_joins(edges: DataFrame, damping: float) -> DataFrame:
 
 def _moves(edges: DataFrame, damping: float) -> DataFrame:
     """The chance of each move. Jumps pass through an extra node, named null, to avoid all pairs."""
-    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
+    ends = edges.selectExpr(stack(["node", "weight"], [("source", "double(weight)"), ("target", "0D")]))
     nodes = ends.groupBy("node").agg(*named(outflow="sum(weight)"))
     along_edges = (
         edges.withColumnRenamed("source", "node")
@@ -73,14 +73,13 @@ def _moves(edges: DataFrame, damping: float) -> DataFrame:
     )
     # The extra node keeps part of its share, so that the walk cannot swing back and forth forever.
     count = max(nodes.count(), 1)
-    jumps = nodes.selectExpr(
-        f"""stack(3,
-                  node, NULL, if(outflow = 0, 1, {1 - damping}D),
-                  NULL, node, {damping / count}D,
-                  NULL, NULL, {(1 - damping) / count}D) AS (node, target, chance)"""
-    )
-    stays = nodes.selectExpr("node", "node AS target", "0D AS chance")
-    all_moves = along_edges.union(jumps).union(stays)
+    other_moves = [
+        ("node", "NULL", f"if(outflow = 0, 1, {1 - damping}D)"),
+        ("NULL", "node", f"{damping / count}D"),
+        ("NULL", "NULL", f"{(1 - damping) / count}D"),
+        ("node", "node", "0D"),
+    ]
+    all_moves = along_edges.union(nodes.selectExpr(stack(["node", "target", "chance"], other_moves)))
     return all_moves.groupBy("node", "target").agg(*named(chance="sum(chance)"))
 
 

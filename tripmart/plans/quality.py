@@ -33,6 +33,12 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("table_name", "checked_rows")
 
 
+def delivery_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source checks that each delivery fails, which shows when a defect began and ended."""
+    checks = source_checks(read_lookups(spark, data_dir))
+    return screening.failures_by_delivery(read_raw_trips(spark, data_dir), checks)
+
+
 def lookup_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the 16 checks on the zone lookup and the code tables."""
     suites = lookup_suites(read_raw_trips(spark, data_dir))
@@ -55,9 +61,9 @@ def recent_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five assertions on the last 35 days of the built models."""
     cleaned = materialize(cleaned_trips(spark, data_dir, "trip_id", *FLAG_INPUTS), "cleaned")
     flagged = flag_trips(cleaned)
-    report = recent.recent_assertions(
-        models.recompute_totals(spark, data_dir), cleaned, flagged, average_speed(cleaned)
-    )
+    # Labels neither add nor drop trips, so the fact's speeds can be checked without the lookups.
+    fact = average_speed(flagged)
+    report = recent.recent_assertions(models.recompute_totals(spark, data_dir), cleaned, flagged, fact)
     return report.selectExpr("check_name", "checked_rows AS recent_rows", "violations", "status")
 
 

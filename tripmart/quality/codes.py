@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
-from tripmart.functions.expressions import literal, named
+from tripmart.functions.expressions import literal, named, stack
 from tripmart.operators.joins import stack_tables
 from tripmart.quality.checks import RowCheck, join_parents, violates_any
 from tripmart.quality.suites import LOOKUP_OF, accepted_value_checks, relationship_checks, usage_checks
@@ -26,14 +26,13 @@ def orphan_keys(raw: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _by_offending_value(raw: DataFrame, checks: Sequence[RowCheck], value: str) -> GroupedData:
-    cells = ", ".join(
-        f"{literal(check.column)}, if({check.violated}, string({check.column}), NULL)"
-        for check in checks
-    )
+    cells = [
+        (literal(check.column), f"if({check.violated}, string({check.column}), NULL)") for check in checks
+    ]
     return (
         join_parents(raw, checks)
         .where(violates_any(checks))
-        .selectExpr(RAW_PICKUP, f"stack({len(checks)}, {cells}) AS (column_name, {value})")
+        .selectExpr(RAW_PICKUP, stack(["column_name", value], cells))
         .where(f"{value} IS NOT NULL")
         .groupBy("column_name", value)
     )
@@ -61,20 +60,20 @@ def lookup_changes(current: Lookups, edition: Lookups, raw: DataFrame) -> DataFr
                 f"to_json(struct({', '.join(labels)})) AS {side}",
             )
 
-    cells = ", ".join(f"{literal(table)}, string({column})" for column, table in LOOKUP_OF.items())
-    used = raw.selectExpr(f"stack({len(LOOKUP_OF)}, {cells}) AS (table_name, key_value)")
+    key = ["table_name", "key_value"]
+    cells = [(literal(table), f"string({column})") for column, table in LOOKUP_OF.items()]
+    uses = raw.selectExpr(stack(key, cells)).groupBy(*key).agg(*named(uses="count(*)"))
     change = """CASE WHEN count(new) > 1 THEN 'repeated'
                      WHEN count(new) > count(old) THEN 'added'
                      WHEN count(new) < count(old) THEN 'dropped'
                      WHEN min(new) <> min(old) THEN 'relabelled' END"""
-    key = ["table_name", "key_value"]
     changes = (
         stack_tables([*entries(current, "old"), *entries(edition, "new")])
         .groupBy(*key)
         .agg(*named(change=change, old_labels="min(old)", new_labels="min(new)"))
         .where("change IS NOT NULL")
     )
-    return changes.join(used.groupBy(*key).agg(*named(uses="count(*)")), key, "left").fillna({"uses": 0})
+    return changes.join(uses, key, "left").fillna({"uses": 0})
 
 
 def list_codes(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named, over
+from tripmart.functions.expressions import array, literal, named, over, stack
 from tripmart.operators.joins import null_safe_join
 from tripmart.operators.staging import stage_trips
 from tripmart.schemas import RAW_TRIPS, RECORD_COLUMNS
@@ -30,14 +30,14 @@ _VALUE = tuple(_SLOTS.values())
 def value_counts(raw: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """How many rows, ``n``, hold each value of each column, from a single scan."""
 
-    def cell(position: int, column: str) -> str:
+    def cell(position: int, column: str) -> list[str]:
         slots = (column if RAW_TRIPS[column] == kind else f"cast(NULL AS {kind})" for kind in _SLOTS)
-        return f"{position}, {', '.join(slots)}"
+        return [str(position), *slots]
 
-    cells = ", ".join(cell(position, column) for position, column in enumerate(columns))
-    name = f"array({', '.join(map(literal, columns))})[position]"
+    cells = [cell(position, column) for position, column in enumerate(columns)]
+    name = f"{array(map(literal, columns))}[position]"
     return (
-        raw.selectExpr(*by, f"stack({len(columns)}, {cells}) AS (position, {', '.join(_VALUE)})")
+        raw.selectExpr(*by, stack(["position", *_VALUE], cells))
         .groupBy(*by, "position", *_VALUE)
         .agg(*named(n="count(*)"))
         .selectExpr(*by, f"{name} AS column_name", *_VALUE, "n")

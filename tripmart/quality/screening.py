@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named, with_columns
+from tripmart.functions.expressions import literal, named, stack, with_columns
 from tripmart.quality.checks import RowCheck, join_parents, violates_any
 from tripmart.sources.deliveries import delivery_months, delivery_rows
 from tripmart.sources.scratch import materialize
@@ -33,7 +33,7 @@ def quarantine_rows(rows: DataFrame, checks: Sequence[RowCheck], folder: str) ->
     return stored.where("verdict = 'quarantined'").drop("verdict")
 
 
-def judge_deliveries(trips: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+def delivery_verdicts(trips: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """One row per delivery: its rows, violating rows, failed checks and 'accepted' or 'blocked'."""
     measures = named(
         row_count="count(*)",
@@ -44,14 +44,28 @@ def judge_deliveries(trips: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     return with_columns(verdicts, status="if(failed_checks = 0, 'accepted', 'blocked')")
 
 
+def failures_by_delivery(trips: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """One row per delivery and check that it fails, with the violations and their share of its rows."""
+    counts = {f"_check_{i}": f"count_if({check.violated})" for i, check in enumerate(checks)}
+    results = [(literal(check.column), literal(check.name), count) for check, count in zip(checks, counts)]
+    return (
+        join_parents(trips, checks)
+        .groupBy("file_month")
+        .agg(*named(row_count="count(*)", **counts))
+        .selectExpr("file_month", stack(["column_name", "check_name", "violations"], results), "row_count")
+        .where("violations > 0")
+        .selectExpr("* EXCEPT (row_count)", "violations / row_count AS violation_share")
+    )
+
+
 def gate_deliveries(
     trips: DataFrame, checks: Sequence[RowCheck], raw: StoredTable, holding_folder: str
 ) -> DataFrame:
     """Append flawless deliveries to the raw table, and put the others, whole, in a new folder.
 
-    Returns the verdicts of ``judge_deliveries``.
+    Returns the verdicts of ``delivery_verdicts``.
     """
-    verdicts = materialize(judge_deliveries(trips, checks), "verdicts")
+    verdicts = materialize(delivery_verdicts(trips, checks), "verdicts")
     accepted = delivery_months(verdicts.where("status = 'accepted'"))
     blocked = delivery_months(verdicts.where("status = 'blocked'"))
     held = with_columns(delivery_rows(trips, *blocked), delivery="file_month")

@@ -15,12 +15,12 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import literal
-from tripmart.operators.incremental import from_date, high_water_mark, untouched_rows
+from tripmart.operators.incremental import days_before, from_date, high_water_mark, untouched_rows
 from tripmart.schemas import Layout, ddl
 from tripmart.sources import files
 from tripmart.sources.tables import inline_table
@@ -82,7 +82,7 @@ class StoredTable:
         newest = max(self.version().folders, default=UNDATED)
         if newest == UNDATED:
             return self.read()
-        return self.read_from(date(*divmod(newest, 100), 1) - timedelta(days))
+        return self.read_from(days_before(date(*divmod(newest, 100), 1), days))
 
     def high_water_mark(self) -> datetime | None:
         """The latest time in the table, found in its newest month alone."""
@@ -164,7 +164,9 @@ class StoredTable:
         day = f"date({self.time_column})"
         return f"coalesce(year({day}) * 100 + month({day}), {UNDATED}) AS month"
 
-    def _survivors(self, touched: Folders, batch: DataFrame, key: Sequence[str], since: date | None) -> DataFrame:
+    def _survivors(
+        self, touched: Folders, batch: DataFrame, key: Sequence[str], since: date | None
+    ) -> DataFrame:
         stored = self._scan(touched)
         if since is None:
             return untouched_rows(stored, batch, key)

@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named
+from tripmart.functions.expressions import array, literal, named
 from tripmart.operators.incremental import lookback_start
 from tripmart.schemas import RAW_PICKUP, Layout
 from tripmart.sources.deliveries import split_deliveries
@@ -67,7 +67,7 @@ def lookback_sizing(
 
     old_rows = stored.selectExpr(RAW_PICKUP, "false AS is_new")
     new_rows = delivered.selectExpr(RAW_PICKUP, "true AS is_new")
-    outcomes = named(outcomes=f"array({', '.join(map(outcome, lengths))})")
+    outcomes = named(outcomes=array(map(outcome, lengths)))
     return old_rows.union(new_rows).agg(*outcomes).selectExpr("inline(outcomes)")
 
 
