@@ -1,6 +1,6 @@
 """Drop physically impossible trips, and keep one record of each remaining trip."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -72,9 +72,16 @@ def valid_trips(staged: DataFrame) -> DataFrame:
     return filter_speed(filter_distance(filter_time_order(staged)))
 
 
-def valid_copies(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The valid raw rows, staged, with the ``TRIP_IDENTITY`` columns that copies have in common."""
-    return valid_trips(stage_trips(raw, carry=["string(total_amount) AS sent_total", *carry]))
+def valid_copies(raw: DataFrame, columns: Collection[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """The valid raw rows, cut down to their ``TRIP_IDENTITY`` and what decides the wanted ``columns``."""
+    staged = stage_trips(raw, carry=["string(total_amount) AS sent_total", *carry])
+    return valid_trips(staged).selectExpr(*TRIP_IDENTITY, *deciding_columns(columns), *carry)
+
+
+def as_trips(copies: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The wanted ``columns`` of ``valid_copies``, with ``trip_id`` and the totals worked out."""
+    trips = with_columns(copies, trip_id=_TRIP_ID)
+    return (recompute_totals(trips) if _has_totals(columns) else trips).selectExpr(*columns)
 
 
 def best_copies(trips: DataFrame, key: Sequence[str] = ("trip_id",)) -> DataFrame:
@@ -87,7 +94,7 @@ def best_copies(trips: DataFrame, key: Sequence[str] = ("trip_id",)) -> DataFram
     return deduplicate(trips, key, order) if order else trips.distinct()
 
 
-def clean_trips(raw: DataFrame, columns: Sequence[str] = tuple(CLEANED_TRIPS)) -> DataFrame:
+def clean_trips(raw: DataFrame, columns: Collection[str] = CLEANED_TRIPS) -> DataFrame:
     """One valid record per trip, with its totals recomputed.
 
     Invalid rows go first, so that they never displace a valid copy. Copies are matched on the
@@ -96,14 +103,16 @@ def clean_trips(raw: DataFrame, columns: Sequence[str] = tuple(CLEANED_TRIPS)) -
     Asking for fewer ``columns`` gives the same values for less work. A tie-breaker that comes
     after the last column asked for cannot change the answer, so it is neither read nor shuffled.
     """
-    needs_totals = any(name in columns for name in RECOMPUTED_TOTALS)
-    deciding = COPY_COLUMNS if needs_totals else deciding_columns(columns)
-    copies = valid_copies(raw).selectExpr(*TRIP_IDENTITY, *deciding)
-    trips = with_columns(best_copies(copies, TRIP_IDENTITY), trip_id=_TRIP_ID)
-    return (recompute_totals(trips) if needs_totals else trips).selectExpr(*columns)
+    return as_trips(best_copies(valid_copies(raw, columns), TRIP_IDENTITY), columns)
 
 
-def deciding_columns(columns: Sequence[str]) -> Sequence[str]:
+def deciding_columns(columns: Collection[str]) -> Sequence[str]:
     """The leading ``COPY_COLUMNS`` that settle the winning copy's values in the given columns."""
+    if _has_totals(columns):
+        return COPY_COLUMNS
     positions = [COPY_COLUMNS.index(name) for name in columns if name in COPY_COLUMNS]
     return COPY_COLUMNS[: max(positions, default=-1) + 1]
+
+
+def _has_totals(columns: Collection[str]) -> bool:
+    return any(name in columns for name in RECOMPUTED_TOTALS)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.learning import anomalies, demand, predictions, tariffs
-from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.cleaning import clean_trips, valid_trips
 from tripmart.operators.fact import override_rate_code
 from tripmart.plans import models
 from tripmart.plans.inputs import cleaned_trips, enriched_zones, timed_trips
@@ -41,7 +41,8 @@ def discrepancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = clean_trips(read_table(spark, data_dir, "inbox_trips"))
-    return delivered.join(cleaned_trips(spark, data_dir, "trip_id"), "trip_id", "left_anti")
+    known = valid_trips(models.stage_trips(spark, data_dir)).select("trip_id").distinct()
+    return delivered.join(known, "trip_id", "left_anti")
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,10 @@ class _StopsBeforeCommit(StoredTable):
 
 
 def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load inside the fact's update, restart it, and measure the tables."""
+    """A recovery drill: stop a load inside the fact's update, restart it, and measure the tables.
+
+    A warehouse object holds nothing but paths, so the restart knows only what is stored.
+    """
     lookups = read_lookups(spark, data_dir)
     warehouse = built_warehouse(spark, data_dir)
     warehouse.raw.append(_inbox(spark, data_dir))

@@ -56,8 +56,8 @@ class StoredTable:
     """A table at ``path``, split by the month of ``time_column``. An absent table reads as empty.
 
     Rows are shuffled by month before they are written, which gathers a small month into one file
-    and spreads a large one over many tasks. Pass ``rebalance=False`` to save that shuffle where
-    each task holds few months anyway, as it does for rows read from another stored table.
+    and spreads a large one over many tasks. ``rebalance=False`` saves that shuffle, and each task
+    then writes one file for every month that it holds.
     """
 
     spark: SparkSession
@@ -75,7 +75,7 @@ class StoredTable:
 
     def read_from(self, day: date | None) -> DataFrame:
         """The rows of the month that holds ``day`` and of all later months; all rows for None."""
-        return self.read() if day is None else self.read_months(self.months_from(day))
+        return self.read_months(self.months_from(day))
 
     def read_latest(self, days: int) -> DataFrame:
         """Whole months that are sure to cover the ``days`` before the table's latest row."""
@@ -91,9 +91,10 @@ class StoredTable:
             return None
         return high_water_mark(self._scan(version.only([max(version.folders)])), self.time_column)
 
-    def months_from(self, day: date) -> set[int]:
-        """The table's months from the one that holds ``day`` on."""
-        return {month for month in self.version().folders if month >= day.year * 100 + day.month}
+    def months_from(self, day: date | None) -> set[int]:
+        """The table's months from the one that holds ``day`` on; all of them for None."""
+        first = UNDATED if day is None else day.year * 100 + day.month
+        return {month for month in self.version().folders if month >= first}
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months into which the rows would go."""

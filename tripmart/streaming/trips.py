@@ -5,19 +5,14 @@ one task, and hold the whole history in the state store. These jobs merge each b
 table instead. The outcome of a merge depends neither on order nor on repeats.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import named
 from tripmart.functions.numbers import MONEY_SUM
-from tripmart.operators.cleaning import best_copies, deciding_columns, valid_trips
+from tripmart.operators.cleaning import as_trips, best_copies, deciding_columns, valid_copies
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.flags import flag_reversals
-from tripmart.operators.incremental import untouched_rows
 from tripmart.operators.marts import trip_totals
-from tripmart.operators.staging import recompute_totals, stage_trips
 from tripmart.schemas import CLEANED_TRIPS, RIDE, Layout
 from tripmart.sources.stored import StoredTable
 from tripmart.streaming.job import StreamingJob
@@ -27,23 +22,11 @@ def _trip_layout(*columns: str) -> Layout:
     return {name: kind for name, kind in CLEANED_TRIPS.items() if name in ("trip_id", *columns)}
 
 
-def _valid_records(raw_stream: DataFrame, layout: Layout) -> DataFrame:
-    return recompute_totals(valid_trips(stage_trips(raw_stream))).selectExpr(*layout)
-
-
-@contextmanager
-def _cached(batch: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def _merge_best_copies(batch: DataFrame, table: StoredTable) -> set[int]:
-    """Let a batch's records compete with the stored ones, and return the months rewritten."""
-    with _cached(batch):
-        months = table.months_of(batch)
-        table.replace_months(best_copies(table.read_months(months).unionByName(batch)), months)
+def _merge_best_copies(copies: DataFrame, table: StoredTable) -> set[int]:
+    """Let a batch's copies compete with the stored trips, and return the months rewritten."""
+    months = table.months_of(copies)
+    contenders = table.read_months(months).unionByName(as_trips(copies, table.layout))
+    table.replace_months(best_copies(contenders), months)
     return months
 
 
@@ -54,7 +37,7 @@ class CleanTrips(StreamingJob):
     time_column = "meter_on"
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
-        return _valid_records(raw_stream, self.layout)
+        return valid_copies(raw_stream, self.layout)
 
     def store(self, batch: DataFrame) -> None:
         _merge_best_copies(batch, self.result)
@@ -72,7 +55,7 @@ class ReversalFlags(StreamingJob):
         self._trips = StoredTable(spark, f"{folder}/trips", remembered, "meter_on")
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
-        return _valid_records(raw_stream, self._trips.layout)
+        return valid_copies(raw_stream, self._trips.layout)
 
     def store(self, batch: DataFrame) -> None:
         months = _merge_best_copies(batch, self._trips)
@@ -99,13 +82,12 @@ class DailyTotals(StreamingJob):
         self._trips = StoredTable(spark, f"{folder}/trips", remembered, "meter_on")
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
-        return _valid_records(raw_stream, self._trips.layout)
+        return valid_copies(raw_stream, self._trips.layout)
 
     def store(self, batch: DataFrame) -> None:
-        with _cached(batch):
-            months = self._trips.months_of(batch)
-            known = self._trips.read_months(months)
-            self._trips.append(untouched_rows(batch.distinct(), known, ["trip_id"]))
+        months = self._trips.months_of(batch)
+        arrived = as_trips(batch, self._trips.layout).distinct()
+        self._trips.append(arrived.join(self._trips.read_months(months), "trip_id", "left_anti"))
         trips = lookup_pickup_zone(self._trips.read_months(months), self._zones)
         days = [*named(date="date(meter_on)"), "pickup_borough"]
         self.result.replace_months(trip_totals(trips, days, ["total_amount"]), months)

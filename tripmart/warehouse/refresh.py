@@ -21,6 +21,9 @@ from tripmart.schemas import RAW_PICKUP, Lookups
 from tripmart.sources.stored import StoredTable
 from tripmart.warehouse.tables import Warehouse
 
+# Fact rows are wide, so they are only shuffled by month if a task could write more files than this.
+MAX_FACT_FILES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -64,9 +67,14 @@ def refresh_fact(
     labels. Slicing before flagging is safe because all trips of a ride share their pickup time.
     """
     mark = lookback.mark(fact)
-    batch = trip_fact(flag_trips(_inside(cleaned, "meter_on", mark, lookback.days)), lookups)
     since = lookback_start(mark, lookback.days)
-    return Refresh(mark, fact.upsert(batch, ["trip_id"], since=since, rebalance=False))
+    batch = trip_fact(flag_trips(_inside(cleaned, "meter_on", mark, lookback.days)), lookups)
+    rebalance = _spans_many_months(cleaned.months_from(since))
+    return Refresh(mark, fact.upsert(batch, ["trip_id"], since=since, rebalance=rebalance))
+
+
+def _spans_many_months(months: Collection[int]) -> bool:
+    return len(months) > MAX_FACT_FILES_PER_TASK
 
 
 def _inside(
@@ -88,7 +96,8 @@ def incremental_refresh(
 def full_refresh(raw: DataFrame, lookups: Lookups, warehouse: Warehouse) -> None:
     """Replace both stored models with what all the raw rows give, with no lookback."""
     warehouse.cleaned.replace(clean_trips(raw))
-    warehouse.fact.replace(trip_fact(flag_trips(warehouse.cleaned.read()), lookups), rebalance=False)
+    rows = trip_fact(flag_trips(warehouse.cleaned.read()), lookups)
+    warehouse.fact.replace(rows, rebalance=_spans_many_months(warehouse.cleaned.months_from(None)))
 
 
 def rebuild_cleaned_months(warehouse: Warehouse, months: Collection[int]) -> None:
@@ -103,7 +112,7 @@ def rebuild_cleaned_months(warehouse: Warehouse, months: Collection[int]) -> Non
 def rebuild_fact_months(warehouse: Warehouse, lookups: Lookups, months: Collection[int]) -> None:
     """Flag and label some pickup months again from the cleaned table."""
     rows = trip_fact(flag_trips(warehouse.cleaned.read_months(months)), lookups)
-    warehouse.fact.replace_months(rows, months, rebalance=False)
+    warehouse.fact.replace_months(rows, months, rebalance=_spans_many_months(months))
 
 
 def refresh_daily_totals(
