@@ -85,6 +85,16 @@ def test_ingested_and_backfilled_trips_can_be_read_with_sql(spark, run, tmp_path
     assert rows(spark.read.parquet(output)) == [(date(2024, 8, 22), 1), (date(2025, 3, 10), 1)]
 
 
+def test_a_streaming_job_continues_where_it_stopped(run, tmp_path, capsys):
+    def totals_after(name, *records):
+        write_parquet(tmp_path / "inbox" / name, records)
+        assert run("stream", "--inbox", str(tmp_path / "inbox"), "daily_totals") == SUCCESS
+        return capsys.readouterr().out
+
+    assert "10.00" in totals_after("march.parquet", trip())
+    assert "15.00" in totals_after("april.parquet", trip(), trip(fare=5.0))
+
+
 def test_stale_data_is_only_a_notice(spark, tmp_path, caplog):
     assert main(["freshness", "--warehouse", str(tmp_path), "--as-of", "2025-05-01T08:00"]) == SUCCESS
     assert "freshness: error" in caplog.text

@@ -139,6 +139,12 @@ def test_k_means_settles_on_all_rows_however_small_its_sample(spark, monkeypatch
         assert_settled(result[["x", "y"]].to_numpy(), result, clusters)
 
 
+def test_k_means_refills_a_cluster_that_starts_empty(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_fit_sample", lambda *_: np.array([[0.0], [1000.0]]))
+    points = table(spark, [(0.0,), (1.0,), (9.0,)], {"x": "double"}).selectExpr("x", "array(x) AS point")
+    assert rows(kmeans.k_means(points, "point", 2), "x", "cluster_id") == [(0, 0), (1, 0), (9, 1)]
+
+
 def test_the_forecast_beats_simple_baselines(spark, medium_dir):
     def daily_counts(trips):
         sql = f"SELECT meter_on_zone_id, meter_on::DATE, count(*) FROM {trips} GROUP BY ALL"

@@ -14,7 +14,11 @@ from tripmart.session import session_builder
 from tripmart.sources.deliveries import UnfitDelivery, read_delivery
 from tripmart.sources.lookup_files import load_lookups, read_lookup_lines
 from tripmart.sources.tables import read_lookups, read_table, table_path
+from tripmart.streaming.inbox import read_inbox
 from tripmart.streaming.ingest import ingest_new_files
+from tripmart.streaming.job import StreamingJob
+from tripmart.streaming.monitors import BoroughDemand, QualityMonitor
+from tripmart.streaming.trips import CleanTrips, DailyTotals, ReversalFlags
 from tripmart.warehouse.archive import backfill_archive
 from tripmart.warehouse.build import Build, full_build, monthly_run, publish_and_check, report_freshness
 from tripmart.warehouse.checks import AmbiguousLookup, UnknownCheck, find_violations, require_unique_keys
@@ -28,6 +32,14 @@ SUCCESS, CHECKS_FAILED, BAD_INPUT = 0, 1, 2
 
 Command = Callable[[SparkSession, argparse.Namespace], Build | None]
 
+_STREAMING_JOBS: dict[str, Callable[[SparkSession, str, Lookups], StreamingJob]] = {
+    "clean_trips": lambda spark, folder, _: CleanTrips(spark, folder),
+    "reversal_flags": lambda spark, folder, _: ReversalFlags(spark, folder),
+    "daily_totals": DailyTotals,
+    "quality_monitor": QualityMonitor,
+    "borough_demand": BoroughDemand,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit code."""
@@ -64,6 +76,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_new_files(args.inbox, lookups, warehouse, f"{args.warehouse}/inbox_checkpoint", lookback)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring one streaming job up to date with an inbox folder, and show its result."""
+    lookups, _ = _open_for_loading(spark, args)
+    job = _STREAMING_JOBS[args.job](spark, f"{args.warehouse}/streams/{args.job}", lookups)
+    job.catch_up(read_inbox(spark, args.inbox, args.max_batch_bytes))
+    _emit(job.result.read(), args.output)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the data folder's archived deliveries to the warehouse, and rebuild their months."""
     lookups, warehouse = _open_for_loading(spark, args)
@@ -149,6 +169,8 @@ _ARGUMENTS = {
     "--cap-mark": {"type": datetime.fromisoformat, "help": "latest time that the mark may have"},
     "--file-month": {"type": date.fromisoformat, "help": "month of deliveries that have no such column"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time at which to grade; by default now"},
+    "--max-batch-bytes": {"type": int, "help": "input per batch; by default all unseen files"},
+    "job": {"choices": _STREAMING_JOBS},
     "deliveries": {"nargs": "*", "help": "Parquet files or folders to append"},
     "column": {"help": "table and column, such as raw_trips.vendorid"},
     "check": {"help": "name of the check, such as not_null"},
@@ -162,6 +184,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "build": (_build, ["--data", "--warehouse"]),
     "monthly": (_monthly, [*_LOAD, "--full-refresh", "--file-month", "deliveries"]),
     "ingest": (_ingest, [*_LOAD, "--inbox"]),
+    "stream": (_stream, ["--data", "--warehouse", "--inbox", "--max-batch-bytes", "--output", "job"]),
     "backfill": (_backfill, ["--data", "--warehouse", "--quarantine"]),
     "check": (_check, ["--data", "--warehouse"]),
     "violations": (_violations, ["--data", "--warehouse", "--output", "column", "check"]),

@@ -79,11 +79,12 @@ def _city_week(history: DataFrame) -> tuple[list[float], list[float]]:
     measures = named(
         trips=f"sum(if({latest}, trips, 0))", reach=f"max(if({latest}, age, 0))", recent="sum(recent)"
     )
-    found = history.groupBy("weekday", *named(nearest="(age - 1) % 7 + 1")).agg(*measures).collect()
-    # A history shorter than the window is averaged over the days that it covers.
+    found = history.groupBy("weekday", *named(latest_age="(age - 1) % 7 + 1")).agg(*measures).collect()
+    # A history shorter than the window is averaged over the days that it reaches back.
     reach = max((day.reach for day in found), default=0)
     levels, pattern = [0.0] * len(WEEKDAYS), [0.0] * len(WEEKDAYS)
     for day in found:
-        levels[day.weekday] = day.trips / max(len(range(day.nearest, reach + 1, 7)), 1)
+        occurrences = len(range(day.latest_age, reach + 1, 7))
+        levels[day.weekday] = day.trips / max(occurrences, 1)
         pattern[day.weekday] = day.recent
     return levels, pattern

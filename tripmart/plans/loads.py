@@ -164,10 +164,21 @@ def capped_mark_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_with_new_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox with the next zone file; the fact's pickup labels, and which are outdated."""
-    new_zones = unambiguous_records(load_zone_file(spark, data_dir), "zone_lookup")
-    lookups = read_lookups(spark, data_dir) | {"zone_lookup": new_zones}
+    lookups = _lookups_with_next_zones(spark, data_dir)
     warehouse = _refreshed_models(spark, data_dir, lookups)
-    return audit.pickup_label_ages(warehouse.fact.read(), enrich_zones(new_zones))
+    return audit.pickup_label_ages(warehouse.fact.read(), enrich_zones(lookups["zone_lookup"]))
+
+
+def relabel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after all its trips, however old, were labelled from the next zone file."""
+    fact = built_models(spark, data_dir).fact
+    refresh.relabel_fact(fact, _lookups_with_next_zones(spark, data_dir))
+    return duration_in_seconds(fact.read())
+
+
+def _lookups_with_next_zones(spark: SparkSession, data_dir: str) -> Lookups:
+    next_zones = unambiguous_records(load_zone_file(spark, data_dir), "zone_lookup")
+    return read_lookups(spark, data_dir) | {"zone_lookup": next_zones}
 
 
 def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:

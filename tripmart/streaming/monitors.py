@@ -12,6 +12,7 @@ from tripmart.functions.expressions import named, with_columns
 from tripmart.functions.times import month_start
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.staging import stage_trips
+from tripmart.operators.zones import enrich_zones
 from tripmart.quality.checks import join_parents, violates_any
 from tripmart.quality.suites import source_checks
 from tripmart.schemas import RAW_PICKUP, Lookups
@@ -22,6 +23,8 @@ STATE_PARTITIONS = 8
 
 
 class _RunningCounts(StreamingJob):
+    """A streaming aggregation whose groups are identified by ``key``."""
+
     key: tuple[str, ...]
 
     def _start(self, stream: DataFrame) -> StreamingQuery:
@@ -86,9 +89,9 @@ class BoroughDemand(_RunningCounts):
     time_column = "window_start"
     key = ("window_start", "pickup_borough")
 
-    def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
         super().__init__(spark, folder)
-        self._zones = zones
+        self._zones = enrich_zones(lookups["zone_lookup"])
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
         return (

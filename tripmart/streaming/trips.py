@@ -13,7 +13,8 @@ from tripmart.operators.cleaning import as_trips, best_copies, deciding_columns,
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.flags import flag_reversals
 from tripmart.operators.marts import trip_totals
-from tripmart.schemas import CLEANED_TRIPS, RIDE, Layout
+from tripmart.operators.zones import enrich_zones
+from tripmart.schemas import CLEANED_TRIPS, RIDE, Layout, Lookups
 from tripmart.sources.stored import StoredTable
 from tripmart.streaming.job import StreamingJob
 
@@ -74,9 +75,9 @@ class DailyTotals(StreamingJob):
     }
     time_column = "date"
 
-    def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
         super().__init__(spark, folder)
-        self._zones = zones
+        self._zones = enrich_zones(lookups["zone_lookup"])
         # All copies of a trip agree on these columns, so the first one is as good as any.
         remembered = _trip_layout("meter_on", "meter_on_zone_id", "total_amount")
         self._trips = StoredTable(spark, f"{folder}/trips", remembered, "meter_on")

@@ -17,7 +17,7 @@ from tripmart.operators.fact import lookup_pickup_zone, trip_fact
 from tripmart.operators.flags import flag_trips
 from tripmart.operators.incremental import LOOKBACK_DAYS, lookback_slice, lookback_start
 from tripmart.operators.marts import daily_totals_by_zone
-from tripmart.schemas import RAW_PICKUP, Lookups
+from tripmart.schemas import CLEANED_TRIPS, RAW_PICKUP, Lookups
 from tripmart.sources.stored import StoredTable
 from tripmart.warehouse.tables import Warehouse
 
@@ -115,6 +115,12 @@ def rebuild_fact_months(warehouse: Warehouse, lookups: Lookups, months: Collecti
     warehouse.fact.replace_months(rows, months, rebalance=_spans_many_months(months))
 
 
+def relabel_fact(fact: StoredTable, lookups: Lookups) -> None:
+    """Give every stored trip its current labels. Flags are kept, so nothing has to be shuffled."""
+    flagged = fact.read().select(*CLEANED_TRIPS, "is_suspicious", "is_returned")
+    fact.replace(trip_fact(flagged, lookups), rebalance=False)
+
+
 def refresh_daily_totals(
     cleaned: StoredTable,
     zones: DataFrame,
