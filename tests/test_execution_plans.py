@@ -8,7 +8,7 @@ from io import StringIO
 import pytest
 
 from tripmart.operators.flags import flag_reversals
-from tripmart.operators.incremental import lookback_slice
+from tripmart.operators.incremental import lookback_slice, untouched_rows
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.plans import audits, dashboard, models, quality, traffic
 from tripmart.sources.tables import read_raw_trips, read_table
@@ -86,6 +86,11 @@ def test_only_a_small_side_is_broadcast(spark, small_dir, configure):
     assert "Broadcast" not in join_plan(broadcast_if_small(zones, max_bytes=100))
 
 
+def test_a_batch_of_trips_is_never_broadcast(spark, small_dir):
+    trips = models.stage_trips(spark, small_dir)
+    assert "Broadcast" not in final_plan_of(untouched_rows(trips, trips.limit(10), ["trip_id"]))
+
+
 def test_a_ride_with_a_third_of_all_trips_is_split_over_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

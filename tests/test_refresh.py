@@ -1,6 +1,6 @@
 from datetime import date, datetime
 
-from tests.builders import lookups, raw, rows, trip, values
+from tests.builders import lookups, raw, rows, table, trip, values
 from tests.compare import assert_same_rows
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.incremental import changed_rows, lookback_start, recent_slice
@@ -50,9 +50,16 @@ def test_a_load_takes_late_rows_inside_the_lookback_and_a_rebuild_takes_the_rest
 
     refresh.rebuild_cleaned_months(warehouse, months)
     refresh.rebuild_fact_months(warehouse, renamed, months)
-    changes = changed_rows(loaded, warehouse.fact.read())
+    changes = changed_rows(loaded, warehouse.fact.read(), ["meter_on"])
     assert rows(changes, "new.meter_on", "change") == [(settled, "changed"), (JUST_OUTSIDE, "added")]
-    assert values(changed_rows(warehouse.fact.read(), loaded), "change") == ["changed", "removed"]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    layout = dict.fromkeys(["id", "shown", "a", "b"], "bigint")
+    before = table(spark, [(1, None, None, None), (2, None, 7, None), (3, None, None, None)], layout)
+    after = table(spark, [(1, None, None, None), (2, None, None, 7), (4, None, None, None)], layout)
+    changes = changed_rows(before, after, ["shown"], key="id")
+    assert rows(changes, "id", "change") == [(2, "changed"), (3, "removed"), (4, "added")]
 
 
 def test_an_empty_table_takes_all_rows(spark, warehouse):

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import all_present, named, over, with_columns
 from tripmart.functions.times import interval_seconds, time_slot, whole_seconds_between
-from tripmart.operators.cleaning import BEST_COPY_FIRST, MAX_MPH, VALIDITY_RULES, valid_trips
+from tripmart.operators.cleaning import BEST_COPY_FIRST, MAX_MPH, TRIP_IDENTITY, VALIDITY_RULES, valid_copies
 from tripmart.operators.fact import average_speed
 from tripmart.operators.flags import IS_SUSPICIOUS, SUSPICION_RULES
 from tripmart.operators.incremental import recent_slice
+from tripmart.operators.joins import never_broadcast
 from tripmart.operators.marts import PICKUP_MONTH
 from tripmart.operators.ranking import deduplicate
-from tripmart.schemas import RAW_PICKUP, RECOMPUTED_TOTALS
+from tripmart.operators.staging import stage_trips
+from tripmart.schemas import RAW_PICKUP, RECOMPUTED_TOTALS, STAGED_TRIPS
 
 MAX_SILENCE_SECONDS = 7_200
 
@@ -64,15 +66,16 @@ def recent_total_mismatches(totalled: DataFrame) -> DataFrame:
     return recent_slice(totalled).where("payment_discrepancy <> 0").select(*columns, *RECOMPUTED_TOTALS)
 
 
-def rejected_trips(staged: DataFrame, row_address: Sequence[str]) -> DataFrame:
-    """Every record that cleaning drops, with the first rule it breaks, or else 'duplicate'.
+def rejected_trips(raw: DataFrame, row_address: Sequence[str]) -> DataFrame:
+    """Every record that cleaning drops, staged, with the first rule it breaks, or else 'duplicate'.
 
     ``row_address`` names columns that tell even identical rows apart. The winners' addresses are
     taken out of the table, so the losing copies of a trip never have to meet in one task.
     """
-    winners = deduplicate(valid_trips(staged), ["trip_id"], [*BEST_COPY_FIRST, *row_address])
-    losers = staged.join(winners.select(*row_address), list(row_address), "left_anti")
-    return with_columns(losers, reason=f"coalesce({_FIRST_BROKEN_RULE}, 'duplicate')").drop(*row_address)
+    copies = valid_copies(raw, STAGED_TRIPS, carry=row_address)
+    winners = deduplicate(copies, TRIP_IDENTITY, [*BEST_COPY_FIRST, *row_address])
+    losers = raw.join(never_broadcast(winners.select(*row_address)), list(row_address), "left_anti")
+    return with_columns(stage_trips(losers), reason=f"coalesce({_FIRST_BROKEN_RULE}, 'duplicate')")
 
 
 def cleaning_funnel(staged: DataFrame) -> DataFrame:

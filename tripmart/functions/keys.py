@@ -5,3 +5,8 @@ def surrogate_key(*columns: str) -> str:
     """Lower-case MD5 hex of the values as text, joined by '-', with null as empty text."""
     parts = ", ".join(f"coalesce(string({name}), '')" for name in columns)
     return f"md5(concat_ws('-', {parts}))"
+
+
+def fingerprint(*values: str) -> str:
+    """A 64-bit hash of the values. Spark's own skips nulls, so their places are hashed as well."""
+    return f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in values)})"

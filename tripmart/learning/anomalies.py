@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import literal, named, stack, with_columns
+from tripmart.functions.keys import fingerprint
 from tripmart.functions.times import whole_seconds_between
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import ROUTE
@@ -71,14 +72,10 @@ def _measure(cleaned: DataFrame) -> DataFrame:
         fare="abs(double(fare_amount))",
         surcharges="double(calculated_total_amount - fare_amount - tip_amount)",
     )
-
-    def peer_group(name: str, peers: tuple[str, ...]) -> str:
-        return f"xxhash64({literal(name)}, {', '.join(f'{key} IS NULL, {key}' for key in peers)})"
-
     return readings.selectExpr(
         "trip_id",
         *(f"{aspect.measure} AS {name}" for name, aspect in ASPECTS.items()),
-        *(f"{peer_group(name, aspect.peers)} AS {name}_peers" for name, aspect in ASPECTS.items()),
+        *(f"{fingerprint(literal(name), *aspect.peers)} AS {name}_peers" for name, aspect in ASPECTS.items()),
     )
 
 

@@ -46,7 +46,7 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30, max_seconds: int = 10_800
 
     codes = points.groupBy("rate_code_id").agg(*named(total_trips="sum(n)"))
     start = dict.fromkeys(_TARIFF, "0D") | {"loss_before": "double('inf')"}
-    candidates = with_columns(codes.where(f"total_trips >= {min_trips}"), **start)
+    candidates = materialize(with_columns(codes.where(f"total_trips >= {min_trips}"), **start), "tariffs")
     passes = []
     while True:
         passes.append(materialize(_best_candidates(points, candidates), "tariffs"))

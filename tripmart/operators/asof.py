@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import ALL_EARLIER_ROWS, named, over, with_columns
 from tripmart.functions.times import SECONDS_PER_MINUTE, time_slot
-from tripmart.operators.joins import broadcast_if_small, null_safe_join
+from tripmart.operators.joins import broadcast_if_small, never_broadcast, null_safe_join
 from tripmart.sources.scratch import materialize
 
 
@@ -44,8 +44,8 @@ def asof_join(
     )
     matches = (
         same_minute.where("_asked")
-        .join(earlier_minutes, minute)
+        .join(never_broadcast(earlier_minutes), minute)
         .selectExpr(*keys, time, "coalesce(_offer, _carried) AS match")
         .where(f"{time} - match.{time} <= INTERVAL {max_seconds} SECOND")
     )
-    return null_safe_join(left, matches, [*keys, time], "left")
+    return null_safe_join(left, never_broadcast(matches), [*keys, time], "left")

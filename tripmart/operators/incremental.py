@@ -10,7 +10,8 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import literal
-from tripmart.operators.joins import null_safe_join
+from tripmart.functions.keys import fingerprint
+from tripmart.operators.joins import never_broadcast, null_safe_join
 
 LOOKBACK_DAYS = 35
 
@@ -59,17 +60,20 @@ def from_date(df: DataFrame, time_column: str, day: date) -> DataFrame:
 
 def untouched_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that an upsert of the batch leaves alone: those whose key it lacks."""
-    return null_safe_join(target, batch.selectExpr(*key), key, "left_anti")
+    return null_safe_join(target, never_broadcast(batch.selectExpr(*key)), key, "left_anti")
 
 
-def changed_rows(before: DataFrame, after: DataFrame, key: str = "trip_id") -> DataFrame:
-    """The keys that differ between two states of a table, null being equal to null.
+def changed_rows(
+    before: DataFrame, after: DataFrame, shown: Sequence[str], key: str = "trip_id"
+) -> DataFrame:
+    """The keys that differ in any column between two states of a table, null being equal to null.
 
-    Each comes with ``change`` ('added', 'removed' or 'changed') and the structs ``old`` and ``new``.
+    Each comes with ``change`` ('added', 'removed' or 'changed') and the structs ``old`` and ``new``
+    of the ``shown`` columns. The other columns are shuffled only as a fingerprint.
     """
-    values = f"struct({', '.join(name for name in after.columns if name != key)})"
-    old = before.selectExpr(key, f"{values} AS old")
-    new = after.selectExpr(key, f"{values} AS new")
+    others = fingerprint(key, *(name for name in after.columns if name not in (key, *shown)))
+    state = f"struct({', '.join(shown)}, {others} AS others)"
+    old, new = before.selectExpr(key, f"{state} AS old"), after.selectExpr(key, f"{state} AS new")
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     differing = old.join(new, key, "full").where("old IS DISTINCT FROM new")
     return differing.selectExpr(key, f"{change} AS change", "old", "new")

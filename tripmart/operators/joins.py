@@ -21,6 +21,14 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the trips, so that the join is always shuffled.
+
+    Spark goes by compressed sizes, which for a column of keys can be fifty times too small.
+    """
+    return df.hint("merge")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

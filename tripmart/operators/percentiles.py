@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import named, over
-from tripmart.operators.joins import null_safe_join
+from tripmart.operators.joins import never_broadcast, null_safe_join
 
 # Bands are a thousandth of their value wide, and keep the values' order.
 _BAND = "bigint(signum(_value) * log1p(abs(_value)) * 1000)"
@@ -43,7 +43,7 @@ def exact_percentiles(
         .where(holds_a_percentile)
     )
     distinct_values = banded.groupBy(*band, "_value").agg(*named(_copies="count(*)"))
-    ranked = null_safe_join(distinct_values, wanted_bands, band).selectExpr(
+    ranked = null_safe_join(never_broadcast(distinct_values), wanted_bands, band).selectExpr(
         "*", f"_below + sum(_copies) {over(band, ['_value'])} AS _rank"
     )
     picks = {name: f"min(if({reaches('_rank', p)}, _value, NULL))" for name, p in percents.items()}

@@ -42,8 +42,7 @@ def recent_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every record that cleaning drops to a quarantine folder, with the reason."""
     addressed = with_columns(read_raw_trips(spark, data_dir), **ROW_ADDRESS)
-    staged = stage_trips(addressed, carry=list(ROW_ADDRESS))
-    return materialize(records.rejected_trips(staged, list(ROW_ADDRESS)), "quarantine")
+    return materialize(records.rejected_trips(addressed, list(ROW_ADDRESS)), "quarantine")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

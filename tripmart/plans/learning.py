@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.learning import anomalies, demand, predictions, tariffs
 from tripmart.operators.cleaning import clean_trips, valid_trips
 from tripmart.operators.fact import override_rate_code
+from tripmart.operators.joins import never_broadcast
 from tripmart.plans import models
 from tripmart.plans.inputs import cleaned_trips, enriched_zones, timed_trips
 from tripmart.schemas import RIDE
@@ -42,7 +43,7 @@ def discrepancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = clean_trips(read_table(spark, data_dir, "inbox_trips"))
     known = valid_trips(models.stage_trips(spark, data_dir)).select("trip_id").distinct()
-    return delivered.join(known, "trip_id", "left_anti")
+    return delivered.join(never_broadcast(known), "trip_id", "left_anti")
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _LAYOUTS = {
 }
 
 # Where a row lies in its Parquet files. It tells identical rows apart, the same way in every retry.
-ROW_ADDRESS = {"source_file": "_metadata.file_path", "source_row": "_metadata.row_index"}
+ROW_ADDRESS = {"source_row": "_metadata.row_index", "source_file": "xxhash64(_metadata.file_path)"}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -12,6 +12,7 @@ from tripmart.functions.numbers import MONEY_SUM
 from tripmart.operators.cleaning import as_trips, best_copies, deciding_columns, valid_copies
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.flags import flag_reversals
+from tripmart.operators.joins import never_broadcast
 from tripmart.operators.marts import trip_totals
 from tripmart.operators.zones import enrich_zones
 from tripmart.schemas import CLEANED_TRIPS, RIDE, Layout, Lookups
@@ -88,7 +89,8 @@ class DailyTotals(StreamingJob):
     def store(self, batch: DataFrame) -> None:
         months = self._trips.months_of(batch)
         arrived = as_trips(batch, self._trips.layout).distinct()
-        self._trips.append(arrived.join(self._trips.read_months(months), "trip_id", "left_anti"))
+        known = never_broadcast(self._trips.read_months(months))
+        self._trips.append(arrived.join(known, "trip_id", "left_anti"))
         trips = lookup_pickup_zone(self._trips.read_months(months), self._zones)
         days = [*named(date="date(meter_on)"), "pickup_borough"]
         self.result.replace_months(trip_totals(trips, days, ["total_amount"]), months)
