@@ -1,10 +1,13 @@
 """Starting points that the queries share. Each cleans only the columns that it is asked for."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.cleaning import clean_trips, valid_copies
 from tripmart.operators.fact import duration_in_seconds, lookup_pickup_zone, trip_duration, trip_fact
 from tripmart.operators.flags import FLAG_INPUTS, flag_trips
+from tripmart.operators.incremental import high_water_mark
 from tripmart.operators.zones import enrich_zones
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import read_lookups, read_raw_trips, read_table
@@ -34,6 +37,11 @@ def timed_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return duration_in_seconds(trip_duration(trips))
 
 
+def latest_valid_pickup(spark: SparkSession, data_dir: str) -> datetime | None:
+    """The high-water mark of the cleaned history, which takes no deduplication to find."""
+    return high_water_mark(valid_copies(read_raw_trips(spark, data_dir)), "meter_on")
+
+
 def enriched_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension."""
     return enrich_zones(read_table(spark, data_dir, "zone_lookup"))

@@ -9,13 +9,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.cleaning import clean_trips, valid_trips
+from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.fact import duration_in_seconds, lookup_pickup_zone
-from tripmart.operators.incremental import high_water_mark
 from tripmart.operators.marts import daily_totals_by_zone
 from tripmart.operators.zones import enrich_zones
 from tripmart.plans import models
-from tripmart.plans.inputs import built_models, built_warehouse, empty_warehouse, enriched_zones, stored_fact
+from tripmart.plans.inputs import (
+    built_models,
+    built_warehouse,
+    empty_warehouse,
+    enriched_zones,
+    latest_valid_pickup,
+    stored_fact,
+)
 from tripmart.quality import codes
 from tripmart.schemas import CODE_TABLES, LOOKUP_TABLES, Lookups
 from tripmart.sources.deliveries import read_delivery, split_deliveries
@@ -145,7 +151,7 @@ def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lookbacks of 7 to 90 days would reprocess, catch and miss when the inbox is loaded."""
-    mark = high_water_mark(valid_trips(models.stage_trips(spark, data_dir)), "meter_on")
+    mark = latest_valid_pickup(spark, data_dir)
     inbox = read_table(spark, data_dir, "inbox_trips")
     return backlog.lookback_sizing(read_raw_trips(spark, data_dir), inbox, mark)
 

@@ -5,13 +5,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.fact import average_speed
 from tripmart.operators.flags import FLAG_INPUTS, flag_trips
+from tripmart.operators.incremental import LOOKBACK_DAYS, lookback_slice
 from tripmart.plans import models
-from tripmart.plans.inputs import cleaned_trips, empty_warehouse, stored_fact
+from tripmart.plans.inputs import empty_warehouse, latest_valid_pickup, stored_fact
 from tripmart.quality import codes, freshness, profiling, recent, screening
 from tripmart.quality.report import quality_report
 from tripmart.quality.suites import FULLY_USED, LOOKUP_OF, MODEL_SUITES, lookup_suites, source_checks
+from tripmart.schemas import RAW_PICKUP
 from tripmart.sources.scratch import materialize, scratch_folder
 from tripmart.sources.tables import read_lookups, read_raw_trips, read_table
 from tripmart.warehouse.views import define_models
@@ -58,8 +61,11 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five assertions on the last 35 days of the built models."""
-    cleaned = materialize(cleaned_trips(spark, data_dir, "trip_id", *FLAG_INPUTS), "cleaned")
+    """The five assertions on the last 35 days of the models, of which only those days are built."""
+    raw, mark = read_raw_trips(spark, data_dir), latest_valid_pickup(spark, data_dir)
+    # A lookback leaves out its boundary day, which the assertions include.
+    latest = lookback_slice(raw, RAW_PICKUP, mark, LOOKBACK_DAYS + 1)
+    cleaned = materialize(clean_trips(latest, ["trip_id", *FLAG_INPUTS]), "cleaned")
     flagged = flag_trips(cleaned)
     # Labels neither add nor drop trips, so the fact's speeds can be checked without the lookups.
     fact = average_speed(flagged)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import array, literal, named, over, stack
+from tripmart.functions.keys import fingerprint
 from tripmart.operators.joins import null_safe_join
-from tripmart.operators.staging import stage_trips
+from tripmart.operators.staging import TRIP_ID_INPUTS
 from tripmart.schemas import RAW_TRIPS, RECORD_COLUMNS
 
 DRIFT_COLUMNS = (
@@ -92,11 +93,10 @@ def approx_distinct_trips(raw: DataFrame) -> DataFrame:
     Only one fixed-size sketch per delivery is shuffled. Far more rows than trips, or a history
     that hardly grows, points to a file that was loaded twice.
     """
-    sketches = (
-        stage_trips(raw, carry=["file_month"])
-        .groupBy("file_month")
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg(trip_id, {SKETCH_LOG_SIZE})"))
-    )
+    # Any hash of the values behind trip_id counts as well as the id, and spares printing the times.
+    trip = fingerprint(*TRIP_ID_INPUTS, "string(total_amount)")
+    sketch = f"hll_sketch_agg({trip}, {SKETCH_LOG_SIZE})"
+    sketches = raw.groupBy("file_month").agg(*named(row_count="count(*)", sketch=sketch))
     so_far = f"hll_union_agg(sketch) {over([], ['file_month'])}"
     return sketches.selectExpr(
         "file_month",
