@@ -43,7 +43,7 @@ class Block(NamedTuple):
 
     text: str
     link_density: float
-    is_heading: bool
+    tag: str  # of the innermost block-level element
     in_article: bool
     in_furniture: bool
     shared_depth: int  # how many elements enclose both this block and the one before it
@@ -134,9 +134,8 @@ class _BlockReader(HTMLParser):
             return
         linked = " ".join(" ".join(data for data, element in runs if element.in_link).split())
         first = next(element for data, element in runs if data.strip())
-        is_heading = first.block_tag in HEADING_TAGS
-        density = min(len(linked) / len(text), 1.0)
-        self.blocks.append(Block(text, density, is_heading, first.in_article, first.in_furniture, self._shared_depth))
+        markup = (first.block_tag, first.in_article, first.in_furniture, self._shared_depth)
+        self.blocks.append(Block(text, min(len(linked) / len(text), 1.0), *markup))
         self._shared_depth = len(self._open)
 
     def _close(self, tag: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 
 from tripmart.llm.batches import map_pieces
 from tripmart.llm.columns import text_or_empty
-from tripmart.llm.html_blocks import Block, split_blocks
+from tripmart.llm.html_blocks import HEADING_TAGS, Block, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -57,7 +57,8 @@ class BlockRules:
         if block.in_furniture or block.link_density > self.max_link_density:
             return Label.BOILERPLATE
         if len(block.text) < self.short_length:
-            return Label.DOUBTFUL
+            is_sentence = block.tag == "p" and block.text.endswith((".", "!", "?")) and "©" not in block.text
+            return Label.LIKELY if is_sentence else Label.DOUBTFUL
         words = block.text.lower().split()
         if sum(word.strip(punctuation) in self.stop_words for word in words) < self.min_stop_density * len(words):
             return Label.DOUBTFUL
@@ -82,9 +83,8 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules(), separator: s
 def content_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> Iterator[Block]:
     """The blocks of a page that both passes together take for content."""
     labels = _first_pass(blocks, rules)
-    depths = [block.shared_depth for block in blocks]
-    before = _nearest_decided(labels, depths)
-    after = _nearest_decided(labels[::-1], [0, *depths[:0:-1]])[::-1]
+    gaps = [block.shared_depth for block in blocks[1:]]
+    before, after = _nearest_decided(labels, gaps), _nearest_decided(labels[::-1], gaps[::-1])[::-1]
     for block, label, (depth_before, previous), (depth_after, following) in zip(blocks, labels, before, after):
         if label in (Label.CONTENT, Label.BOILERPLATE):
             keep = label is Label.CONTENT
@@ -93,7 +93,7 @@ def content_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) ->
             keep = (previous if depth_before > depth_after else following) is Label.CONTENT
         else:
             keep = label is Label.LIKELY
-        if keep or (block.is_heading and label is not Label.BOILERPLATE and following is Label.CONTENT):
+        if keep or (block.tag in HEADING_TAGS and label is not Label.BOILERPLATE and following is Label.CONTENT):
             yield block
 
 
@@ -122,14 +122,15 @@ def _within_article(labels: Sequence[Label], declared: set[int]) -> list[Label]:
     return [revised(i) for i in range(len(labels))]
 
 
-def _nearest_decided(labels: Sequence[Label], shared_depths: Sequence[int]) -> list[tuple[float, Label]]:
+def _nearest_decided(labels: Sequence[Label], gaps: Sequence[int]) -> list[tuple[float, Label]]:
     """Per block, the depth shared with the last decided block before it, and that block's label.
 
-    The edge of the page counts as distant boilerplate.
+    ``gaps`` are the depths that consecutive blocks share. The edge of the page counts as boilerplate
+    with which a block shares no more than all blocks do.
     """
     nearest = []
-    depth, decided = 0.0, Label.BOILERPLATE
-    for label, shared in zip(labels, shared_depths):
+    depth, decided = min(gaps, default=0), Label.BOILERPLATE
+    for label, shared in zip(labels, [inf, *gaps]):
         depth = min(depth, shared)
         nearest.append((depth, decided))
         if label in (Label.CONTENT, Label.BOILERPLATE):

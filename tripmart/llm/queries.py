@@ -12,6 +12,7 @@ from tripmart.llm.sharding import assign_shards
 from tripmart.llm.suffix_tree import train_suffix_tree
 from tripmart.llm.tables import read_corpus_table
 from tripmart.llm.tokenizer_files import read_tokenizer_file
+from tripmart.llm.toxicity.classifier import TOXIC_FROM, ToxicityModel, train_toxicity_model
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -48,6 +49,19 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, repeating_weights(docs, (5, 2, 1)), budget=1.5, max_epochs=2)
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of the training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = standard_toxicity_model(documents, read_corpus_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", F.expr(in_fold(0, of=5)).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (scored.score >= TOXIC_FROM).cast("int"))
+
+
+def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen one fifth of the labels, so that it can be judged on them."""
+    return train_toxicity_model(docs, labels.where(f"NOT {in_fold(0, of=5)}"))
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     return encoded_documents(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
@@ -88,4 +102,4 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_fold(fold: int, *, of: int) -> str:
     """Whether the checksum of doc_id puts a row into one fold of several. A null id is in none."""
-    return f"crc32(cast(doc_id AS string)) % {of} <=> {fold}"
+    return f"(crc32(cast(doc_id AS string)) % {of} <=> {fold})"
