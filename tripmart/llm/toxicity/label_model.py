@@ -36,7 +36,7 @@ class LabelModel:
         The fit starts from the known labels if both occur, and else by taking votes at face value.
         """
         unknown = np.isnan(known)
-        toxic = np.where(unknown, 1 - 0.5 ** votes.sum(axis=1), known)
+        toxic = np.where(unknown, 1 - 0.1 ** votes.sum(axis=1), known)
         weights = counts.astype(float)
         if {0, 1} <= set(known):
             anchor = cls._most_likely(votes[~unknown], toxic[~unknown], weights[~unknown])
