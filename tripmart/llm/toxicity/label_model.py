@@ -2,8 +2,8 @@
 
 The hidden label comes first; then each voter fires with a chance that depends on the label and on
 at most one other voter, its parent. Parents form the Chow-Liu forest of the significant correlations,
-so voters that say the same thing are not counted twice. Expectation maximisation fits the chances and
-the forest to the counts of all distinct rows of votes; rows with a known label keep it throughout.
+so voters that say the same thing are not counted twice. Expectation maximisation fits the chances to
+the counts of all distinct rows of votes; rows with a known label keep it throughout.
 """
 
 from dataclasses import dataclass
@@ -42,9 +42,11 @@ class LabelModel:
             anchor = cls._most_likely(votes[~unknown], toxic[~unknown], weights[~unknown])
             toxic[unknown] = anchor.posterior(votes[unknown])
             weights[unknown] *= min(1, UNLABELLED_SAY * counts[~unknown].sum() / max(counts[unknown].sum(), 1))
+        # The forest is chosen once. Chosen anew each time, it would explain all agreement as echoes.
+        model = cls._most_likely(votes, toxic, weights)
         for _ in range(MAX_ITERATIONS):
-            model = cls._most_likely(votes, toxic, weights)
             previous, toxic = toxic, np.where(unknown, model.posterior(votes), known)
+            model = cls._most_likely(votes, toxic, weights, model.parents)
             if np.allclose(toxic, previous, rtol=0, atol=SETTLED):
                 break
         return model
@@ -57,14 +59,17 @@ class LabelModel:
         return sigmoid(toxic - clean + np.log(self.prior / (1 - self.prior)))
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> Self:
+    def _most_likely(
+        cls, votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, parents: np.ndarray | None = None
+    ) -> Self:
         clean, toxic = texts * (1 - labels), texts * labels
         states = np.stack([~votes, votes]).astype(float)
         # together[label, a, b, i, j]: the texts of a label on which voter i says a and voter j says b.
         together = np.array([[[(a.T * weights) @ b for b in states] for a in states] for weights in (clean, toxic)])
         correlations = _conditional_information(together)
-        # A parent costs two more parameters, which the Bayesian information criterion prices.
-        parents = _strongest_forest(texts.sum() * correlations - np.log(texts.sum() + 1))
+        if parents is None:
+            # A parent costs two more parameters, which the Bayesian information criterion prices.
+            parents = _strongest_forest(texts.sum() * correlations - np.log(texts.sum() + 1))
 
         voters = np.arange(len(parents))
         cases = together[:, :, :, parents, voters].transpose(0, 3, 1, 2)
