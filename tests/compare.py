@@ -57,3 +57,14 @@ def linked_groups(links):
         merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
         group_of.update(dict.fromkeys(merged, merged))
     return set(group_of.values())
+
+
+def long_run_shares(edges, damping):
+    """Each node's share of a random walk over (source, target, weight) edges, by matrix powers."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        weights[nodes.index(source), nodes.index(target)] = weight
+    weights[weights.sum(axis=1) == 0] = 1
+    moves = damping * weights / weights.sum(axis=1, keepdims=True) + (1 - damping) / len(nodes)
+    return dict(zip(nodes, np.linalg.matrix_power(moves, 256)[0]))

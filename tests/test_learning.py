@@ -52,6 +52,8 @@ def test_risk_ranks_wrong_totals_above_right_ones(spark, medium_dir):
     scored = learning.discrepancy_risk_model(spark, medium_dir).toPandas()
     wrong, right = scored.has_discrepancy.sum(), (~scored.has_discrepancy).sum()
     pairs_in_order = scored.risk.rank()[scored.has_discrepancy].sum() - wrong * (wrong + 1) / 2
+    truth = from_history(medium_dir, f"SELECT trip_id, payment_discrepancy IS DISTINCT FROM 0 FROM {NEW_TRIPS}")
+    assert sorted(zip(scored.trip_id, scored.has_discrepancy)) == sorted(truth.itertuples(index=False, name=None))
     assert scored.risk.between(0, 1).all()
     assert pairs_in_order >= 0.85 * wrong * right
 
@@ -127,10 +129,13 @@ def test_zones_sit_with_their_nearest_centre(spark, medium_dir):
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
     assert_settled(profiles, clustered, k=4)
 
+    # Four centres lie in three dimensions, so no split can remove more than the top three components.
+    least_possible = (np.linalg.svd(profiles - profiles.mean(axis=0), compute_uv=False)[3:] ** 2).sum()
+    assert clustered.squared_distance.sum() <= 1.25 * least_possible
+
 
 @pytest.mark.parametrize(("distinct_points", "clusters"), [(0, 0), (2, 2), (60, 4)])
-def test_k_means_settles_on_all_rows_however_small_its_sample(spark, monkeypatch, distinct_points, clusters):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE_ROWS", 8)
+def test_k_means_settles_on_all_rows(spark, distinct_points, clusters):
     points = np.random.default_rng(0).random((distinct_points, 2)).tolist() * 2
     vectors = table(spark, points, {"x": "double", "y": "double"}).selectExpr("*", "array(x, y) AS point")
     result = kmeans.k_means(vectors, "point", 4).toPandas()
@@ -140,7 +145,7 @@ def test_k_means_settles_on_all_rows_however_small_its_sample(spark, monkeypatch
 
 
 def test_k_means_refills_a_cluster_that_starts_empty(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_fit_sample", lambda *_: np.array([[0.0], [1000.0]]))
+    monkeypatch.setattr(kmeans, "_draw_centres", lambda *_: {0: np.array([[0.0], [1000.0]])})
     points = table(spark, [(0.0,), (1.0,), (9.0,)], {"x": "double"}).selectExpr("x", "array(x) AS point")
     assert rows(kmeans.k_means(points, "point", 2), "x", "cluster_id") == [(0, 0), (1, 0), (9, 1)]
 

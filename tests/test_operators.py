@@ -4,14 +4,13 @@ import math
 import random
 from collections import defaultdict
 
-import numpy as np
 import pytest
 
 from tests.builders import after, rows, table
-from tests.compare import groups_of, linked_groups
+from tests.compare import groups_of, linked_groups, long_run_shares
 from tripmart.operators.asof import asof_join
 from tripmart.operators.components import connected_components
-from tripmart.operators.page_rank import MAX_IN_MEMORY_EDGES, page_rank
+from tripmart.operators.page_rank import page_rank
 from tripmart.operators.percentiles import exact_percentiles
 
 
@@ -62,16 +61,19 @@ def test_connected_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert groups_of(rows(labels, "component", "node")) == linked_groups(edges)
 
 
-@pytest.mark.parametrize("max_in_memory_edges", [MAX_IN_MEMORY_EDGES, 0], ids=["in memory", "with joins"])
-def test_page_rank_solves_the_walk(spark, max_in_memory_edges):
-    edges, nodes, damping = [(0, 0, 5), (0, 1, 1), (1, 0, 2), (1, 2, 2), (3, 0, 1), (3, 1, 7)], 4, 0.5
-    trips = np.zeros((nodes, nodes))
-    for source, target, weight in edges:
-        trips[source, target] = weight
-    trips[trips.sum(axis=1) == 0] = 1
-    moves = damping * trips / trips.sum(axis=1, keepdims=True) + (1 - damping) / nodes
+@pytest.mark.parametrize(
+    ("edges", "damping"),
+    [
+        ([(0, 0, 5), (0, 1, 1), (1, 0, 2), (1, 2, 2), (3, 0, 1), (3, 1, 7)], 0.85),
+        ([(0, 1, 1), (1, 0, 1), (2, 0, 1)], 0.5),
+        ([(0, 1, 1)], 0.85),
+    ],
+    ids=["mixed", "swinging", "dead end"],
+)
+def test_page_rank_solves_the_walk(spark, edges, damping):
+    stored = table(spark, edges, dict.fromkeys(["source", "target", "weight"], "bigint"))
+    assert dict(rows(page_rank(stored, damping))) == pytest.approx(long_run_shares(edges, damping), abs=1e-11)
 
-    layout = dict.fromkeys(["source", "target", "weight"], "bigint")
-    scores = page_rank(table(spark, edges, layout), damping, max_in_memory_edges)
-    long_run = np.linalg.matrix_power(moves, 200)[0]
-    assert dict(rows(scores)) == pytest.approx(dict(enumerate(long_run)), abs=1e-11)
+
+def test_page_rank_of_no_edges_is_empty(spark):
+    assert page_rank(table(spark, [], dict.fromkeys(["source", "target", "weight"], "bigint"))).isEmpty()

@@ -1,80 +1,81 @@
-"""k-means that runs until nothing moves and never leaves a cluster empty.
+"""k-means that tries many starts, runs each until nothing moves, and never leaves a cluster empty.
 
-MLlib's version tries a single start, may return fewer clusters than asked for, and cannot be given
-starting centres. Here many starts compete on a bounded sample, and the best one is then refined on
-all rows.
+MLlib's version tries a single start and may return fewer clusters than asked for. Here all starts
+share each pass over the rows, and nothing but their centres is ever fetched.
 """
 
+import json
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import array, literal, named, with_columns
 
-SEED_SAMPLE_ROWS = 2_000
-SEED_STARTS = 50
+STARTS = 12
+
+# The centres of some starts, by the number of the start.
+Centres = Mapping[int, np.ndarray]
 
 _SETTLED = 1e-12
 
 
-def k_means(rows: DataFrame, vector: str, k: int) -> DataFrame:
+def k_means(rows: DataFrame, vector: str, k: int, starts: int = STARTS) -> DataFrame:
     """Add ``cluster_id`` and ``squared_distance``, from the array column ``vector`` to its centre.
 
     There are ``k`` clusters, or one per distinct vector if those are fewer. The rows are read once
     per pass, so they should be stored.
     """
-    distinct = with_columns(rows.select(vector).distinct(), lot=f"xxhash64({vector})")
-    sample = np.array([row[vector] for row in distinct.orderBy("lot").take(SEED_SAMPLE_ROWS)])
-    if len(sample) == 0:
+    moving = _draw_centres(rows, vector, k, starts)
+    if not moving:
         return with_columns(rows, cluster_id="0L", squared_distance="0D")
-
-    generator = np.random.default_rng(0)
-    starts = (_fit_sample(sample, min(k, len(sample)), generator) for _ in range(SEED_STARTS))
-    centres = min(starts, key=lambda start: _squared_distances(sample, start).min(axis=1).sum())
-    while True:
-        assigned = _assign(rows, vector, centres)
-        previous, centres = centres, _cluster_means(assigned, vector, centres)
-        if np.abs(centres - previous).max() <= _SETTLED:
-            return assigned
-
-
-def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    def distance(centre: np.ndarray) -> str:
-        point = array(map(literal, centre.tolist()))
-        squares = f"zip_with({vector}, {point}, (x, c) -> (x - c) * (x - c))"
-        return f"aggregate({squares}, 0D, (total, square) -> total + square)"
-
-    measured = with_columns(rows, _distances=array(map(distance, centres)))
+    settled: dict[tuple[float, int], np.ndarray] = {}
+    while moving:
+        previous, moving = moving, {}
+        for start, (cost, centres) in _move_centres(rows, vector, previous).items():
+            if np.abs(centres - previous[start]).max() <= _SETTLED:
+                settled[cost, start] = centres
+            else:
+                moving[start] = centres
+    return _assign(rows, vector, {0: settled[min(settled)]}).drop("_start")
+
+
+def _draw_centres(rows: DataFrame, vector: str, k: int, starts: int) -> Centres:
+    """k-means++ (Arthur and Vassilvitskii, 2007): rows are drawn by their squared distance so far."""
+    drawn = {start: np.empty(0) for start in range(starts)}
+    for draw in range(k):
+        # Of exponential waiting times, each comes first with a chance in proportion to its rate.
+        wait = f"-ln((shiftrightunsigned(xxhash64({vector}, _start, {draw}), 11) + 1) / pow(2, 53))"
+        apart = _assign(rows, vector, drawn).where("squared_distance IS DISTINCT FROM 0")
+        firsts = apart.groupBy("_start").agg(*named(row=f"min_by({vector}, {wait} / coalesce(squared_distance, 1))"))
+        drawn |= {start: np.array([*drawn[start], row]) for start, row in firsts.collect()}
+    return {start: centres for start, centres in drawn.items() if len(centres)}
+
+
+def _assign(rows: DataFrame, vector: str, centres: Centres) -> DataFrame:
+    """Every row once per ``_start``, with its nearest centre there."""
+    listed = json.dumps([{"_start": start, "_centres": points.tolist()} for start, points in centres.items()])
+    starts = f"from_json({literal(listed)}, 'array<struct<_start: int, _centres: array<array<double>>>>')"
+    squares = f"zip_with({vector}, centre, (x, c) -> (x - c) * (x - c))"
+    distances = f"transform(_centres, centre -> aggregate({squares}, 0D, (total, square) -> total + square))"
     return with_columns(
-        measured,
+        with_columns(rows.selectExpr("*", f"inline({starts})"), _distances=distances),
         cluster_id="array_position(_distances, array_min(_distances)) - 1",
         squared_distance="array_min(_distances)",
-    ).drop("_distances")
-
-
-def _cluster_means(assigned: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
-    """The mean of each cluster. One that has run empty moves to the worst-served row."""
-    clusters, width = centres.shape
-    mean = array(f"avg({vector}[{i}])" for i in range(width))
-    means = dict(assigned.groupBy("cluster_id").agg(*named(mean=mean)).collect())
-    if empty := set(range(clusters)) - set(means):
-        means[min(empty)] = assigned.orderBy("squared_distance", ascending=False).first()[vector]
-    return np.array([means.get(cluster, centres[cluster]) for cluster in range(clusters)])
-
-
-def _fit_sample(sample: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """Centres for the sample: a k-means++ start (Arthur and Vassilvitskii, 2007), run to rest."""
-    centres = sample[[generator.integers(len(sample))]]
-    while len(centres) < k:
-        gaps = _squared_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, generator.choice(sample, p=gaps / gaps.sum())])
-    while True:
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        previous = centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = sample[nearest == cluster].mean(axis=0)
-        if np.abs(centres - previous).max() <= _SETTLED:
-            return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    ).drop("_centres", "_distances")
+
+
+def _move_centres(rows: DataFrame, vector: str, centres: Centres) -> dict[int, tuple[float, np.ndarray]]:
+    """Each start's cost and its clusters' means. A cluster that ran empty moves to the worst-served row."""
+    k, width = next(iter(centres.values())).shape
+    measures = named(mean=array(f"avg({vector}[{i}])" for i in range(width)), cost="sum(squared_distance)")
+    clusters = _assign(rows, vector, centres).groupBy("_start", "cluster_id").agg(*measures).collect()
+    moved = {}
+    for start, points in centres.items():
+        own = sorted(cluster for cluster in clusters if cluster["_start"] == start)
+        means = {cluster.cluster_id: cluster.mean for cluster in own}
+        if empty := set(range(k)) - set(means):
+            worst = _assign(rows, vector, {start: points}).orderBy("squared_distance", ascending=False).first()
+            means[min(empty)] = worst[vector]
+        moved[start] = sum(cluster.cost for cluster in own), np.array([means.get(i, points[i]) for i in range(k)])
+    return moved

@@ -1,90 +1,65 @@
-"""Where a random walk over a weighted graph spends its time."""
+"""Where a random walk over a weighted graph spends its time.
+
+Scores are proportional to the visits of one walker who starts at every node and stops instead of
+jumping. These are summed wave by wave: wave k is where the walkers are after k moves. Soon each wave
+is just a shrunken copy of the one before, and all later ones add up to a geometric series.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import named, stack
-from tripmart.operators.joins import null_safe_join
+from tripmart.functions.expressions import literal, named, stack
+from tripmart.operators.joins import never_broadcast, null_safe_join
 from tripmart.sources.scratch import materialize
 
-# A few megabytes, and enough for every route between 300 zones.
-MAX_IN_MEMORY_EDGES = 100_000
-
-# The walk has settled when a step moves less than this share in all.
+# The errors of all scores add up to less than this.
 TOLERANCE = 1e-12
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 12
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, max_in_memory_edges: int = MAX_IN_MEMORY_EDGES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """The long-run share of the walk at each node: one row of ``node`` and ``score``.
 
     ``edges`` is a stored table of non-null ``source`` and ``target`` with a positive ``weight``.
     With probability ``damping`` the walk follows an edge; otherwise, and always from a dead end,
-    it jumps to any node.
-
-    Settling takes up to a few hundred steps. A graph that is counted and found small takes them
-    in memory; any other takes each as a join and an aggregation.
+    it jumps to any node. The moves stay cached by source, so a step shuffles only one sum per node.
     """
-    if 0 < edges.count() <= max_in_memory_edges:
-        return edges.sparkSession.createDataFrame(_walk_in_memory(edges.toArrow(), damping))
-    return _walk_with_joins(edges, damping)
-
-
-def _walk_in_memory(edges: pa.Table, damping: float) -> pa.Table:
-    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    source, target = np.split(positions, 2)
-    weight = edges["weight"].to_numpy()
-    chance = damping * weight / np.bincount(source, weight)[source]
-
-    shares, change = np.full(len(nodes), 1 / len(nodes)), 1.0
-    while change > TOLERANCE:
-        followed = np.bincount(target, shares[source] * chance, len(nodes))
-        previous, shares = shares, followed + (1 - followed.sum()) / len(nodes)
-        change = np.abs(shares - previous).sum()
-    return pa.table({"node": nodes, "score": shares})
-
-
-def _walk_with_joins(edges: DataFrame, damping: float) -> DataFrame:
-    moves = materialize(_moves(edges, damping), "moves")
-    shares, change = moves.where("node IS NULL").selectExpr("target AS node", "chance AS share"), 1.0
-    while change > TOLERANCE:
-        for _ in range(_STEPS_PER_WRITE):
-            shares = _walk_one_step(shares, moves)
-        shares = materialize(shares, "shares")
-        change = shares.selectExpr("coalesce(sum(abs(share - previous)), 0)").first()[0]
-    nodes = shares.where("node IS NOT NULL")
-    total = nodes.selectExpr("coalesce(sum(share), 1)").first()[0]
-    return nodes.selectExpr("node", f"share / {total}D AS score")
+    if not 0 <= damping <= 0.95:
+        raise ValueError("damping must lie between 0 and 0.95")
+    stored = materialize(_moves(edges, damping), "moves")
+    moves = stored.repartition("node").sortWithinPartitions("node").persist()
+    walk = stored.where("node = target").selectExpr("node", "1D AS wave", "0D AS visits")
+    try:
+        while True:
+            for _ in range(_STEPS_PER_WRITE):
+                walk = _step(walk, moves)
+            walk = materialize(walk, "walk")
+            visits, wave, previous = (total or 0.0 for total in walk.groupBy().sum("visits", "wave", "previous").first())
+            shrinkage = wave / previous if previous else 0.0
+            total = visits + wave / (1 - shrinkage)
+            misfit = walk.selectExpr(f"sum(abs(wave - {literal(shrinkage)} * previous))").first()[0] or 0.0
+            if 2 * misfit <= TOLERANCE * total * (1 - shrinkage) * (1 - damping):
+                return walk.selectExpr("node", f"(visits + wave / {literal(1 - shrinkage)}) / {literal(total)} AS score")
+    finally:
+        moves.unpersist()
 
 
 def _moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The chance of each move. Jumps pass through an extra node, named null, to avoid all pairs."""
-    ends = edges.selectExpr(stack(["node", "weight"], [("source", "double(weight)"), ("target", "0D")]))
-    nodes = ends.groupBy("node").agg(*named(outflow="sum(weight)"))
-    along_edges = (
-        edges.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .selectExpr("node", "target", f"{damping}D * weight / outflow AS chance")
+    """The chance of each move. Every node has one to itself, if only with chance 0."""
+    ends = edges.selectExpr(stack(["source", "weight"], [("source", "double(weight)"), ("target", "0D")]))
+    nodes = ends.groupBy("source").agg(*named(outflow="sum(weight)"))
+    along_edges = null_safe_join(edges, nodes, ["source"]).selectExpr(
+        "source AS node", "target", f"{literal(float(damping))} * weight / outflow AS chance"
     )
-    # The extra node keeps part of its share, so that the walk cannot swing back and forth forever.
-    count = max(nodes.count(), 1)
-    other_moves = [
-        ("node", "NULL", f"if(outflow = 0, 1, {1 - damping}D)"),
-        ("NULL", "node", f"{damping / count}D"),
-        ("NULL", "NULL", f"{(1 - damping) / count}D"),
-        ("node", "node", "0D"),
-    ]
-    all_moves = along_edges.union(nodes.selectExpr(stack(["node", "target", "chance"], other_moves)))
-    return all_moves.groupBy("node", "target").agg(*named(chance="sum(chance)"))
+    staying = nodes.selectExpr("source AS node", "source AS target", "0D AS chance")
+    return along_edges.union(staying).groupBy("node", "target").agg(*named(chance="sum(chance)"))
 
 
-def _walk_one_step(shares: DataFrame, moves: DataFrame) -> DataFrame:
-    # Every node has a move to itself, if only with chance 0, which hands on its previous share.
-    arrivals = named(share="sum(share * chance)", previous="max(if(node <=> target, share, NULL))")
-    flows = null_safe_join(moves, shares.select("node", "share"), ["node"])
-    return flows.groupBy("target").agg(*arrivals).withColumnRenamed("target", "node")
+def _step(walk: DataFrame, moves: DataFrame) -> DataFrame:
+    # A node's move to itself hands on its own figures.
+    arrivals = named(
+        wave="sum(wave * chance)",
+        previous="max(if(node = target, wave, NULL))",
+        visits="max(if(node = target, visits + wave, NULL))",
+    )
+    return moves.join(never_broadcast(walk), "node").groupBy("target").agg(*arrivals).withColumnRenamed("target", "node")
