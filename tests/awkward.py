@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 from tests.builders import after, trip
 from tripmart.schemas import LOOKUP_TABLES
 
+# Different zones and totals that spell the same trip id. The smaller fare wins, though it comes later.
+SAME_ID = [
+    trip(after(hours=9), pulocationid=-7, dolocationid=None, file_month=date(2024, 12, 1)),
+    trip(after(hours=9), pulocationid=None, dolocationid=7, fare=-10.0),
+]
+
 EDGE_CASES = [
+    *SAME_ID,
     trip(fare=0.0),
     trip(fare=0.0, total_amount=-0.0),
     trip(after(hours=1), total_amount=10.001),

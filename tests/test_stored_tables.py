@@ -34,18 +34,18 @@ def test_an_absent_table_reads_as_empty(spark, tmp_path):
 
 
 def test_upsert_replaces_by_key_and_leaves_other_months_untouched(stored, notes):
-    january_files = stored.read_months([202501]).inputFiles()
+    january_files = stored.read_periods([202501]).inputFiles()
     stored.upsert(notes((2, FEBRUARY, "new"), (4, MARCH, "new"), (None, None, "new")), ["id"])
     assert values(stored.read().where("note = 'new'"), "id") == [None, 2, 4]
     assert values(stored.read().where("note = 'old'"), "id") == [1, 3]
-    assert stored.read_months([202501]).inputFiles() == january_files
+    assert stored.read_periods([202501]).inputFiles() == january_files
     assert stored.high_water_mark() == MARCH
 
 
 def test_upsert_from_a_date_keeps_older_rows_and_newer_ones_that_the_batch_lacks(stored, notes):
     stored.append(notes((5, datetime(2025, 2, 1), "old")))
     stored.upsert(notes((2, FEBRUARY, "new")), ["id"], since=FEBRUARY.date())
-    assert rows(stored.read_months([202502]), "id", "note") == [(2, "new"), (3, "old"), (5, "old")]
+    assert rows(stored.read_periods([202502]), "id", "note") == [(2, "new"), (3, "old"), (5, "old")]
 
 
 def test_replace_leaves_nothing_of_the_table_but_earlier_readers_keep_their_version(stored, notes):
@@ -61,9 +61,9 @@ def test_replace_leaves_nothing_of_the_table_but_earlier_readers_keep_their_vers
 
 
 def test_replacing_months_can_empty_them_but_not_spill_into_others(stored, notes):
-    stored.replace_months(notes((7, MARCH, "new")), [202502, 202503])
+    stored.replace_periods(notes((7, MARCH, "new")), [202502, 202503])
     with pytest.raises(ValueError, match="202501"):
-        stored.replace_months(notes((8, JANUARY, "stray")), [202503])
+        stored.replace_periods(notes((8, JANUARY, "stray")), [202503])
     assert values(stored.read(), "id") == [None, 1, 7]
 
 

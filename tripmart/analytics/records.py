@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import all_present, named, over, with_columns
 from tripmart.functions.times import interval_seconds, time_slot, whole_seconds_between
-from tripmart.operators.cleaning import BEST_COPY_FIRST, MAX_MPH, TRIP_IDENTITY, VALIDITY_RULES, valid_copies
+from tripmart.operators.cleaning import MAX_MPH, TRIP_IDENTITY, VALIDITY_RULES, best_copy_first, valid_copies
 from tripmart.operators.fact import average_speed
 from tripmart.operators.flags import IS_SUSPICIOUS, SUSPICION_RULES
 from tripmart.operators.incremental import recent_slice
@@ -73,7 +73,7 @@ def rejected_trips(raw: DataFrame, row_address: Sequence[str]) -> DataFrame:
     taken out of the table, so the losing copies of a trip never have to meet in one task.
     """
     copies = valid_copies(raw, STAGED_TRIPS, carry=row_address)
-    winners = deduplicate(copies, TRIP_IDENTITY, [*BEST_COPY_FIRST, *row_address])
+    winners = deduplicate(copies, TRIP_IDENTITY, [*best_copy_first(copies), *row_address])
     losers = raw.join(never_broadcast(winners.select(*row_address)), list(row_address), "left_anti")
     return with_columns(stage_trips(losers), reason=f"coalesce({_FIRST_BROKEN_RULE}, 'duplicate')")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.expressions import named, over, with_columns
 from tripmart.functions.numbers import MONEY_SUM, money_sum_or_zero
 from tripmart.functions.times import hour_of_day, iso_week_monday, iso_weekday
-from tripmart.operators.cleaning import TRIP_IDENTITY, valid_copies
+from tripmart.operators.cleaning import clean_trips_with_arrival
 from tripmart.operators.marts import PICKUP_AREA, PICKUP_MONTH
 from tripmart.operators.ranking import top_per_group
 
@@ -65,9 +65,7 @@ def restated_revenue(raw: DataFrame) -> DataFrame:
     A trip counts from the first delivery that holds a valid copy of it.
     """
     arrivals = (
-        valid_copies(raw, carry=["file_month"])
-        .groupBy(*TRIP_IDENTITY)
-        .agg(*named(file_month="min(file_month)"))
+        clean_trips_with_arrival(raw, ["meter_on", "total_amount"])
         .groupBy(*named(report_year_month=PICKUP_MONTH), "file_month")
         .agg(*named(new_trips="count(*)", new_amount=money_sum_or_zero("total_amount")))
     )

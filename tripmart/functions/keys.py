@@ -2,9 +2,14 @@
 
 
 def surrogate_key(*columns: str) -> str:
-    """Lower-case MD5 hex of the values as text, joined by '-', with null as empty text."""
+    """Lower-case MD5 hex of the values as ``spelled``."""
+    return f"md5({spelled(*columns)})"
+
+
+def spelled(*columns: str) -> str:
+    """The values as text, joined by '-', with null as empty text."""
     parts = ", ".join(f"coalesce(string({name}), '')" for name in columns)
-    return f"md5(concat_ws('-', {parts}))"
+    return f"concat_ws('-', {parts})"
 
 
 def fingerprint(*values: str) -> str:

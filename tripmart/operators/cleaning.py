@@ -4,12 +4,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import with_columns
-from tripmart.functions.keys import surrogate_key
+from tripmart.functions.expressions import all_present, named, with_columns
+from tripmart.functions.keys import spelled, surrogate_key
 from tripmart.functions.times import miles_per_hour
 from tripmart.operators.ranking import deduplicate
-from tripmart.operators.staging import recompute_totals, stage_trips
-from tripmart.schemas import CLEANED_TRIPS, FARE_COMPONENTS, RECOMPUTED_TOTALS, RIDE, ROUTE
+from tripmart.operators.staging import TRIP_ID_INPUTS, recompute_totals, stage_trips
+from tripmart.schemas import CLEANED_TRIPS, FARE_COMPONENTS, RECOMPUTED_TOTALS, ROUTE
 
 MAX_MILES = 500
 MAX_MPH = 100
@@ -26,12 +26,18 @@ COPY_COLUMNS = (
     "payment_type",
     *FARE_COMPONENTS,
 )
-BEST_COPY_FIRST = ("trip_distance DESC", *(f"{name} NULLS LAST" for name in COPY_COLUMNS[1:]))
 
-# The values behind trip_id. It hashes the total as sent: 0.0, -0.0 and 0.001 are three trips.
-# The pickup time leads, so that sorting by these columns rarely has to look further.
-TRIP_IDENTITY = ("meter_on", "meter_off", "vendor_id", *ROUTE, "total_amount", "sent_total")
-_TRIP_ID = surrogate_key(*RIDE, "sent_total")
+# Two valid records agree in these exactly if they agree in trip_id, which takes longer to work out.
+# "id_tail" is the end of the hashed text: both zones, and the total as sent, so 0.0, -0.0 and 0.001
+# are three trips. The pickup time leads, so that sorting rarely has to look further.
+TRIP_IDENTITY = ("meter_on", "meter_off", "vendor_id", "id_tail")
+_ID_TAIL = spelled(*TRIP_ID_INPUTS[3:])
+_TRIP_ID = surrogate_key("vendor_id", "meter_on", "meter_off", "id_tail")
+
+# Where a zone is null, copies can even differ in the values behind the tail: zones (-7, null) with a
+# total of 10.0 spell the same as (null, 7) with -10.0. Such records carry their whole rank along.
+_TAIL_COLUMNS = (*ROUTE, "total_amount")
+_RANKING_COLUMNS = (*COPY_COLUMNS, "whole_rank", *_TAIL_COLUMNS)
 
 _IN_TIME_ORDER = "meter_on < meter_off"
 
@@ -74,8 +80,13 @@ def valid_trips(staged: DataFrame) -> DataFrame:
 
 def valid_copies(raw: DataFrame, columns: Collection[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The valid raw rows, cut down to their ``TRIP_IDENTITY`` and what decides the wanted ``columns``."""
-    staged = stage_trips(raw, carry=["string(total_amount) AS sent_total", *carry])
-    return valid_trips(staged).selectExpr(*TRIP_IDENTITY, *deciding_columns(columns), *carry)
+    deciding, tail = [*_deciding_columns(columns)], [name for name in _TAIL_COLUMNS if name in columns]
+    if _has_totals(columns):
+        tail = [*_TAIL_COLUMNS]
+    elif tail and len(deciding) + len(tail) < len(COPY_COLUMNS) + len(_TAIL_COLUMNS):
+        deciding.append(f"if({all_present(ROUTE)}, NULL, {_rank([*COPY_COLUMNS, *_TAIL_COLUMNS])}) AS whole_rank")
+    staged = stage_trips(raw, carry=[f"{_ID_TAIL} AS id_tail", *carry])
+    return valid_trips(staged).selectExpr(*TRIP_IDENTITY, *deciding, *tail, *carry)
 
 
 def as_trips(copies: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -84,13 +95,18 @@ def as_trips(copies: DataFrame, columns: Collection[str]) -> DataFrame:
     return (recompute_totals(trips) if _has_totals(columns) else trips).selectExpr(*columns)
 
 
+def best_copy_first(copies: DataFrame) -> list[str]:
+    """The order of a trip's copies, by those of the ranking columns that they have."""
+    present = [name for name in _RANKING_COLUMNS if name in copies.columns]
+    return [f"{name} DESC" if name == "trip_distance" else f"{name} NULLS LAST" for name in present]
+
+
 def best_copies(trips: DataFrame, key: Sequence[str] = ("trip_id",)) -> DataFrame:
     """One row per trip: the longest copy, ties decided by the ``COPY_COLUMNS`` that it has.
 
-    Without any of those columns all copies are equal, and no sort is needed.
+    Without any ranking column all copies are equal, and no sort is needed.
     """
-    present = set(trips.columns)
-    order = [term for name, term in zip(COPY_COLUMNS, BEST_COPY_FIRST) if name in present]
+    order = best_copy_first(trips)
     return deduplicate(trips, key, order) if order else trips.distinct()
 
 
@@ -98,15 +114,29 @@ def clean_trips(raw: DataFrame, columns: Collection[str] = CLEANED_TRIPS) -> Dat
     """One valid record per trip, with its totals recomputed.
 
     Invalid rows go first, so that they never displace a valid copy. Copies are matched on the
-    values behind ``trip_id``; the hash and the totals are only worked out for the survivors.
+    text behind ``trip_id``; the hash and the totals are only worked out for the survivors.
 
     Asking for fewer ``columns`` gives the same values for less work. A tie-breaker that comes
-    after the last column asked for cannot change the answer, so it is neither read nor shuffled.
+    after the last column asked for cannot change the answer, so it is not shuffled.
     """
     return as_trips(best_copies(valid_copies(raw, columns), TRIP_IDENTITY), columns)
 
 
-def deciding_columns(columns: Collection[str]) -> Sequence[str]:
+def clean_trips_with_arrival(raw: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Some columns of ``clean_trips``, and ``file_month``: the first delivery with a valid copy."""
+    copies = valid_copies(raw, columns, carry=["file_month"])
+    ranking = [name for name in _RANKING_COLUMNS if name in copies.columns]
+    trips = copies.groupBy(*TRIP_IDENTITY).agg(*named(best=f"min({_rank(ranking)})", file_month="min(file_month)"))
+    return as_trips(trips.select("*", "best.*"), [*columns, "file_month"])
+
+
+def _rank(columns: Sequence[str]) -> str:
+    """A struct of the columns that sorts as ``best_copy_first`` does."""
+    fields = (f"-{name}, {name}" if name == "trip_distance" else f"{name} IS NULL, {name}" for name in columns)
+    return f"struct({', '.join(fields)})"
+
+
+def _deciding_columns(columns: Collection[str]) -> Sequence[str]:
     """The leading ``COPY_COLUMNS`` that settle the winning copy's values in the given columns."""
     if _has_totals(columns):
         return COPY_COLUMNS

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.expressions import literal, named
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -21,6 +22,11 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a join side of narrow rows for broadcast if a count finds it short, and else for a shuffle."""
+    return F.broadcast(keys) if keys.count() <= max_rows else never_broadcast(keys)
+
+
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Mark a join side that grows with the trips, so that the join is always shuffled.
 
@@ -65,6 +71,11 @@ def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def stack_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The same, with each table's name in a leading column."""
+    return stack_tables(table.selectExpr(f"{literal(name)} AS {column}", "*") for name, table in tables.items())
+
+
 def side_by_side(key: str, *summaries: DataFrame) -> DataFrame:
     """Line up tables that have one row per key, as a full outer join in which null equals null."""
     stacked = stack_tables(summaries)

@@ -16,4 +16,5 @@ WINDOW copies AS (
     PARTITION BY trip_id, reason
     ORDER BY trip_distance DESC, passenger_count, rate_code_id, stored_flag, payment_type,
              fare_amount, extra_charges, tax_amount, tip_amount, tolls_amount,
-             improvement_surcharge, congestion_surcharge, airport_fee, cbd_congestion_fee)
+             improvement_surcharge, congestion_surcharge, airport_fee, cbd_congestion_fee,
+             meter_on_zone_id, meter_off_zone_id, total_amount)

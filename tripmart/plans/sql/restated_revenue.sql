@@ -1,8 +1,8 @@
--- needs: valid_records
+-- needs: arrived_trips
 WITH growth AS (
     SELECT date_trunc('month', meter_on)::TIMESTAMP AS report_year_month, file_month,
            count(*) AS new_trips, sum(coalesce(total_amount, 0)) AS new_amount
-    FROM (SELECT DISTINCT ON (trip_id) * FROM valid_records ORDER BY file_month)
+    FROM arrived_trips
     GROUP BY ALL
 )
 SELECT report_year_month, file_month,

@@ -1,4 +1,4 @@
-"""Parquet tables, split by month, that change completely or not at all.
+"""Parquet tables, split by month or day, that change completely or not at all.
 
 Overwriting partitions in place can stop halfway, and a table that has its newest month but not
 the one before would move the high-water mark past the missing rows for good. So each write goes
@@ -16,20 +16,48 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import literal
 from tripmart.operators.incremental import days_before, from_date, high_water_mark, untouched_rows
+from tripmart.operators.joins import broadcast_if_few, null_safe_join
 from tripmart.schemas import Layout, ddl
 from tripmart.sources import files
+from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import inline_table
 
-# The folders of each month. A month is a number such as 202501; rows without a time have month 0.
+# The folders of each period, by its number. Rows without a time are in period 0.
 Folders = Mapping[int, Sequence[str]]
 UNDATED = 0
 
 
+class Period(NamedTuple):
+    """How a table is split. A period's number is the start of YYYYMMDD, such as 202501 for a month."""
+
+    name: str
+    divisor: int
+
+    def of(self, day: date) -> int:
+        """The number of the period that holds a day."""
+        return (day.year * 10_000 + day.month * 100 + day.day) // self.divisor
+
+    def of_column(self, time_column: str) -> str:
+        """The same for a column, in SQL."""
+        day = f"date({time_column})"
+        number = f"(year({day}) * 10000L + month({day}) * 100 + day({day})) div {self.divisor}"
+        return f"coalesce({number}, {UNDATED}) AS {self.name}"
+
+    def first_day(self, number: int) -> date:
+        """The day on which a period begins."""
+        digits = number * self.divisor
+        return date(digits // 10_000, digits // 100 % 100, max(digits % 100, 1))
+
+
+MONTH, DAY = Period("month", 100), Period("day", 1)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table, with the ids of the loads that have been appended to it."""
@@ -42,78 +70,83 @@ class Version:
         """The next version, made up of the given folders."""
         return Version(self.number + 1, folders, (*self.load_ids, *load_ids))
 
-    def only(self, months: Collection[int]) -> Folders:
-        """The folders of the given months."""
-        return {month: paths for month, paths in self.folders.items() if month in months}
+    def only(self, periods: Collection[int]) -> Folders:
+        """The folders of the given periods."""
+        return {period: paths for period, paths in self.folders.items() if period in periods}
 
-    def without(self, months: Collection[int]) -> Folders:
-        """The folders of all other months."""
-        return {month: paths for month, paths in self.folders.items() if month not in months}
+    def without(self, periods: Collection[int]) -> Folders:
+        """The folders of all other periods."""
+        return {period: paths for period, paths in self.folders.items() if period not in periods}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, split by the month of ``time_column``. An absent table reads as empty.
+    """A table at ``path``, split by the period of ``time_column``. An absent table reads as empty.
 
-    Rows are shuffled by month before they are written, which gathers a small month into one file
-    and spreads a large one over many tasks. ``rebalance=False`` saves that shuffle, and each task
-    then writes one file for every month that it holds.
+    Rows are shuffled by period before they are written, which gathers a small period into one file
+    and spreads a large one over many tasks. ``rebalance=False`` is for rows that are ``arranged``
+    already: each task then writes one file for every period that it holds.
     """
 
     spark: SparkSession
     path: str
     layout: Layout
     time_column: str
+    period: Period = MONTH
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan(self.version().folders)
 
-    def read_months(self, months: Collection[int]) -> DataFrame:
-        """The rows of some months; no other file is opened."""
-        return self._scan(self.version().only(months))
+    def read_periods(self, periods: Collection[int], version: Version | None = None) -> DataFrame:
+        """The rows of some periods, now or in an earlier version; no other file is opened."""
+        return self._scan((version or self.version()).only(periods))
 
     def read_from(self, day: date | None) -> DataFrame:
-        """The rows of the month that holds ``day`` and of all later months; all rows for None."""
-        return self.read_months(self.months_from(day))
+        """The rows of the period that holds ``day`` and of all later periods; all rows for None."""
+        return self.read_periods(self.periods_from(day))
 
     def read_latest(self, days: int) -> DataFrame:
-        """Whole months that are sure to cover the ``days`` before the table's latest row."""
+        """Whole periods that are sure to cover the ``days`` before the table's latest row."""
         newest = max(self.version().folders, default=UNDATED)
         if newest == UNDATED:
             return self.read()
-        return self.read_from(days_before(date(*divmod(newest, 100), 1), days))
+        return self.read_from(days_before(self.period.first_day(newest), days))
 
     def high_water_mark(self) -> datetime | None:
-        """The latest time in the table, found in its newest month alone."""
+        """The latest time in the table, found in its newest period alone."""
         version = self.version()
         if not version.folders:
             return None
         return high_water_mark(self._scan(version.only([max(version.folders)])), self.time_column)
 
-    def months_from(self, day: date | None) -> set[int]:
-        """The table's months from the one that holds ``day`` on; all of them for None."""
-        first = UNDATED if day is None else day.year * 100 + day.month
-        return {month for month in self.version().folders if month >= first}
+    def periods_from(self, day: date | None) -> set[int]:
+        """The table's periods from the one that holds ``day`` on; all of them for None."""
+        first = UNDATED if day is None else self.period.of(day)
+        return {period for period in self.version().folders if period >= first}
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods into which the rows would go."""
+        return {row[0] for row in rows.selectExpr(self._period_number).distinct().collect()}
 
-    def months_of(self, rows: DataFrame) -> set[int]:
-        """The months into which the rows would go."""
-        return {row.month for row in rows.selectExpr(self._month).distinct().collect()}
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled as for a write, for callers that then widen them without another shuffle."""
+        return rows.selectExpr("*", self._period_number).hint("rebalance", self.period.name).drop(self.period.name)
 
     def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Make the rows the table's whole contents."""
         self.commit(self.version().followed_by(self._write(rows, rebalance)))
 
-    def replace_months(self, rows: DataFrame, months: Collection[int], *, rebalance: bool = True) -> None:
-        """Make the rows the whole contents of some months. A month without rows is emptied."""
+    def replace_periods(self, rows: DataFrame, periods: Collection[int], *, rebalance: bool = True) -> None:
+        """Make the rows the whole contents of some periods. A period without rows is emptied."""
         version = self.version()
         written = self._write(rows, rebalance)
-        if strays := set(written) - set(months):
-            raise ValueError(f"rows of {sorted(strays)} lie outside the months being replaced")
-        self.commit(version.followed_by({**version.without(months), **written}))
+        if strays := set(written) - set(periods):
+            raise ValueError(f"rows of {sorted(strays)} lie outside the periods being replaced")
+        self.commit(version.followed_by({**version.without(periods), **written}))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> set[int]:
-        """Add the rows, and return their months. A ``load_id`` seen before adds nothing."""
+        """Add the rows, and return their periods. A ``load_id`` seen before adds nothing."""
         version = self.version()
         if load_id in version.load_ids:
             return set()
@@ -127,7 +160,7 @@ class StoredTable:
     ) -> DataFrame:
         """Delete the rows whose key is in the batch and insert the batch; return it as stored.
 
-        A key must always fall into the same month, so that only the batch's months need to be
+        A key must always fall into the same period, so that only the batch's periods need to be
         rewritten. The batch is computed once: its keys are read back from its own files.
         ``since`` promises that the batch has no earlier row, which keeps older rows out of the join.
         """
@@ -136,7 +169,7 @@ class StoredTable:
         stored_batch = self._scan(written)
         kept: Folders = {}
         if touched := version.only(written):
-            kept = self._write(self._survivors(touched, stored_batch, key, since), rebalance=False)
+            kept = self._write(self._survivors(touched, stored_batch, key, since), rebalance and since is None)
         self.commit(version.followed_by(_combine(version.without(written), kept, written)))
         return stored_batch
 
@@ -146,7 +179,7 @@ class StoredTable:
         if not names:
             return Version()
         saved = json.loads(files.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
-        folders = {int(month): paths for month, paths in saved["folders"].items()}
+        folders = {int(period): paths for period, paths in saved["folders"].items()}
         return Version(saved["number"], folders, tuple(saved["load_ids"]))
 
     def commit(self, version: Version) -> None:
@@ -157,13 +190,12 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention job to remove."""
         writes = files.list_names(self.spark, f"{self.path}/data")
-        on_disk = _combine(*(self._month_folders(f"data/{write}") for write in writes))
+        on_disk = _combine(*(self._period_folders(f"data/{write}") for write in writes))
         return sorted(set(self._paths(on_disk)) - set(self._paths(self.version().folders)))
 
     @property
-    def _month(self) -> str:
-        day = f"date({self.time_column})"
-        return f"coalesce(year({day}) * 100 + month({day}), {UNDATED}) AS month"
+    def _period_number(self) -> str:
+        return self.period.of_column(self.time_column)
 
     def _survivors(
         self, touched: Folders, batch: DataFrame, key: Sequence[str], since: date | None
@@ -173,22 +205,25 @@ class StoredTable:
             return untouched_rows(stored, batch, key)
         older = stored.where(f"date({self.time_column}) < {literal(since)}")
         # A lookback normally replaces all of its rows, and their keys are enough to confirm that.
-        unmatched = untouched_rows(from_date(stored, self.time_column, since), batch, key)
-        return older if unmatched.count() == 0 else older.union(unmatched)
+        recent = from_date(stored, self.time_column, since)
+        unmatched = materialize(untouched_rows(recent.select(*key), batch, key), "unmatched")
+        if unmatched.isEmpty():
+            return older
+        return older.union(null_safe_join(recent, broadcast_if_few(unmatched), key, "left_semi"))
 
     def _write(self, rows: DataFrame, rebalance: bool) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
-        dated = rows.selectExpr(*self.layout, self._month)
+        dated = rows.selectExpr(*self.layout, self._period_number)
         if misfits := set(self.layout.items()) - set(dated.dtypes):
             raise TypeError(f"{self.path} needs these column types: {sorted(misfits)}")
         if rebalance:
-            dated = dated.hint("rebalance", "month")
-        dated.write.partitionBy("month").parquet(f"{self.path}/{write}")
-        return self._month_folders(write)
+            dated = dated.hint("rebalance", self.period.name)
+        dated.write.partitionBy(self.period.name).parquet(f"{self.path}/{write}")
+        return self._period_folders(write)
 
-    def _month_folders(self, write: str) -> Folders:
+    def _period_folders(self, write: str) -> Folders:
         names = files.list_names(self.spark, f"{self.path}/{write}")
-        return {int(name.removeprefix("month=")): [f"{write}/{name}"] for name in names}
+        return {int(name.partition("=")[2]): [f"{write}/{name}"] for name in names}
 
     def _paths(self, folders: Folders) -> list[str]:
         return [f"{self.path}/{path}" for paths in folders.values() for path in paths]
@@ -199,9 +234,14 @@ class StoredTable:
         return self.spark.read.schema(ddl(self.layout)).parquet(*self._paths(folders))
 
 
+def all_rows(source: StoredTable | DataFrame) -> DataFrame:
+    """The rows of a source, whether or not it is a stored table."""
+    return source.read() if isinstance(source, StoredTable) else source
+
+
 def _combine(*parts: Folders) -> Folders:
     combined: dict[int, list[str]] = {}
     for part in parts:
-        for month, paths in part.items():
-            combined.setdefault(month, []).extend(paths)
+        for period, paths in part.items():
+            combined.setdefault(period, []).extend(paths)
     return combined

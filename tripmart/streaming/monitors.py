@@ -1,46 +1,33 @@
 """Running counts over the records as they arrive.
 
 They are streaming aggregations whose state grows with the calendar, not with the trips. Each batch
-emits the new value of the groups it changed, and these are upserted into the result.
+emits the new value of the groups it changed, and these are upserted into the result. The state has
+as many partitions as ``spark.sql.shuffle.partitions`` says when a job first starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.functions.times import month_start
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.zones import enrich_zones
 from tripmart.quality.checks import join_parents, violates_any
 from tripmart.quality.suites import source_checks
 from tripmart.schemas import RAW_PICKUP, Lookups
-from tripmart.streaming.job import StreamingJob, start_draining
-
-# Every partition of the state writes files in every batch, and this state is small at any scale.
-STATE_PARTITIONS = 8
+from tripmart.streaming.job import StreamingJob
 
 
 class _RunningCounts(StreamingJob):
     """A streaming aggregation whose groups are identified by ``key``."""
 
     key: tuple[str, ...]
-
-    def _start(self, stream: DataFrame) -> StreamingQuery:
-        # A query copies the session's settings as it starts, so the change can be undone at once.
-        settings, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        original = settings.get(setting)
-        settings.set(setting, STATE_PARTITIONS)
-        try:
-            return start_draining(stream, self._checkpoint, self.store, mode="update")
-        finally:
-            settings.set(setting, original)
+    output_mode = "update"
 
     def store(self, batch: DataFrame) -> None:
         # Stateful batches run without adaptive execution, so they cannot be rebalanced.
-        by_month = batch.repartition(F.expr(month_start(self.time_column)))
-        self.result.upsert(by_month, self.key, rebalance=False)
+        by_day = batch.repartition(F.to_date(self.time_column))
+        self.result.upsert(by_day, self.key, rebalance=False)
 
 
 class QualityMonitor(_RunningCounts):

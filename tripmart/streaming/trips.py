@@ -1,35 +1,54 @@
 """Streaming jobs that must remember every trip: cleaning, daily totals and reversal matching.
 
 ``dropDuplicates`` would keep the first copy rather than the best, bring all copies of a record into
-one task, and hold the whole history in the state store. These jobs merge each batch into a stored
-table instead. The outcome of a merge depends neither on order nor on repeats.
+one task, and hold the whole history in the state store. These jobs merge each batch into a table
+that is stored by pickup day instead, and open only the days that the batch has. The outcome of a
+merge depends neither on order nor on repeats.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions.expressions import named
+from tripmart.functions.expressions import named, with_columns
+from tripmart.functions.keys import fingerprint
 from tripmart.functions.numbers import MONEY_SUM
-from tripmart.operators.cleaning import as_trips, best_copies, deciding_columns, valid_copies
+from tripmart.operators.cleaning import as_trips, best_copies, valid_copies
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.flags import flag_reversals
-from tripmart.operators.joins import never_broadcast
+from tripmart.operators.joins import broadcast_if_few, never_broadcast
 from tripmart.operators.marts import trip_totals
 from tripmart.operators.zones import enrich_zones
-from tripmart.schemas import CLEANED_TRIPS, RIDE, Layout, Lookups
-from tripmart.sources.stored import StoredTable
+from tripmart.schemas import CLEANED_TRIPS, RIDE, STAGED_TRIPS, Lookups
+from tripmart.sources.scratch import materialize
+from tripmart.sources.stored import DAY, StoredTable
 from tripmart.streaming.job import StreamingJob
 
+_CONTENTS = fingerprint(*STAGED_TRIPS)
+
+
+class _Merged(NamedTuple):
+    """The trips that a batch brought, whether or not they changed anything, and their days."""
+
+    trips: DataFrame
+    days: set[int]
 
-def _trip_layout(*columns: str) -> Layout:
-    return {name: kind for name, kind in CLEANED_TRIPS.items() if name in ("trip_id", *columns)}
 
+def _merge_best_copies(copies: DataFrame, table: StoredTable) -> _Merged:
+    """Append a batch's new trips, and rewrite a day only if a better copy displaces one of its trips."""
+    days = table.periods_of(copies)
+    held = table.read_periods(days).selectExpr("trip_id", f"{_CONTENTS} AS held")
+    arrived = best_copies(as_trips(copies, table.layout)).join(never_broadcast(held), "trip_id", "left")
+    arrived = materialize(arrived, "batch")
 
-def _merge_best_copies(copies: DataFrame, table: StoredTable) -> set[int]:
-    """Let a batch's copies compete with the stored trips, and return the months rewritten."""
-    months = table.months_of(copies)
-    contenders = table.read_months(months).unionByName(as_trips(copies, table.layout))
-    table.replace_months(best_copies(contenders), months)
-    return months
+    challengers = arrived.where(f"held <> {_CONTENTS}").drop("held")
+    if contested_days := table.periods_of(challengers):
+        contested = broadcast_if_few(challengers.select("trip_id"))
+        holders = table.read_periods(contested_days).join(contested, "trip_id", "left_semi")
+        contest = with_columns(holders, is_new="false").unionByName(with_columns(challengers, is_new="true"))
+        table.upsert(best_copies(contest).where("is_new"), ["trip_id"])
+    table.append(arrived.where("held IS NULL"))
+    return _Merged(arrived, days)
 
 
 class CleanTrips(StreamingJob):
@@ -37,6 +56,7 @@ class CleanTrips(StreamingJob):
 
     layout = CLEANED_TRIPS
     time_column = "meter_on"
+    period = DAY
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
         return valid_copies(raw_stream, self.layout)
@@ -45,27 +65,39 @@ class CleanTrips(StreamingJob):
         _merge_best_copies(batch, self.result)
 
 
-class ReversalFlags(StreamingJob):
-    """The returned trips. A match is withdrawn when a later record breaks its pair."""
+class _DerivedFromTrips(StreamingJob):
+    """A job that keeps the best copy of every trip beside its result.
 
-    layout = _trip_layout(*RIDE, "fare_amount", "total_amount")
-    time_column = "meter_on"
+    It revises the result for all that a batch mentions, not just for what the batch changed, so a
+    batch that stopped between the two tables is finished by running it again.
+    """
+
+    period = DAY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        remembered = _trip_layout(*self.layout, *deciding_columns(["fare_amount"]))
-        self._trips = StoredTable(spark, f"{folder}/trips", remembered, "meter_on")
+        self._trips = StoredTable(spark, f"{folder}/trips", STAGED_TRIPS, "meter_on", DAY)
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
         return valid_copies(raw_stream, self._trips.layout)
 
+
+class ReversalFlags(_DerivedFromTrips):
+    """The returned trips. A match is withdrawn when a later record breaks its pair."""
+
+    layout = {name: CLEANED_TRIPS[name] for name in ("trip_id", *RIDE, "fare_amount", "total_amount")}
+    time_column = "meter_on"
+
     def store(self, batch: DataFrame) -> None:
-        months = _merge_best_copies(batch, self._trips)
-        flagged = flag_reversals(self._trips.read_months(months))
-        self.result.replace_months(flagged.where("is_returned"), months)
+        arrived, days = _merge_best_copies(batch, self._trips)
+        rides = broadcast_if_few(arrived.select(*RIDE).distinct())
+        touched = self._trips.read_periods(days).select(*self.layout).join(rides, list(RIDE), "left_semi")
+        returned = flag_reversals(touched).where("is_returned").drop("is_returned")
+        others = self.result.read_periods(days).join(rides, list(RIDE), "left_anti")
+        self.result.replace_periods(others.unionByName(returned), days)
 
 
-class DailyTotals(StreamingJob):
+class DailyTotals(_DerivedFromTrips):
     """Trips and revenue per pickup date and borough, each trip counted once."""
 
     layout = {
@@ -79,18 +111,9 @@ class DailyTotals(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
         super().__init__(spark, folder)
         self._zones = enrich_zones(lookups["zone_lookup"])
-        # All copies of a trip agree on these columns, so the first one is as good as any.
-        remembered = _trip_layout("meter_on", "meter_on_zone_id", "total_amount")
-        self._trips = StoredTable(spark, f"{folder}/trips", remembered, "meter_on")
-
-    def transform(self, raw_stream: DataFrame) -> DataFrame:
-        return valid_copies(raw_stream, self._trips.layout)
 
     def store(self, batch: DataFrame) -> None:
-        months = self._trips.months_of(batch)
-        arrived = as_trips(batch, self._trips.layout).distinct()
-        known = never_broadcast(self._trips.read_months(months))
-        self._trips.append(arrived.join(known, "trip_id", "left_anti"))
-        trips = lookup_pickup_zone(self._trips.read_months(months), self._zones)
-        days = [*named(date="date(meter_on)"), "pickup_borough"]
-        self.result.replace_months(trip_totals(trips, days, ["total_amount"]), months)
+        days = _merge_best_copies(batch, self._trips).days
+        trips = lookup_pickup_zone(self._trips.read_periods(days), self._zones)
+        groups = [*named(date="date(meter_on)"), "pickup_borough"]
+        self.result.replace_periods(trip_totals(trips, groups, ["total_amount"]), days)

@@ -6,7 +6,7 @@ stopped anywhere is therefore finished by simply running it again.
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,12 +18,10 @@ from tripmart.operators.flags import flag_trips
 from tripmart.operators.incremental import LOOKBACK_DAYS, lookback_slice, lookback_start
 from tripmart.operators.marts import daily_totals_by_zone
 from tripmart.schemas import CLEANED_TRIPS, RAW_PICKUP, Lookups
+from tripmart.sources.deliveries import delivery_rows
 from tripmart.sources.stored import StoredTable
 from tripmart.warehouse.tables import Warehouse
 
-# Fact rows are wide, so they are only shuffled by month if a task could write more files than this.
-MAX_FACT_FILES_PER_TASK = 16
-
 
 @dataclass(frozen=True)
 class Lookback:
@@ -67,14 +65,13 @@ def refresh_fact(
     labels. Slicing before flagging is safe because all trips of a ride share their pickup time.
     """
     mark = lookback.mark(fact)
-    since = lookback_start(mark, lookback.days)
-    batch = trip_fact(flag_trips(_inside(cleaned, "meter_on", mark, lookback.days)), lookups)
-    rebalance = _spans_many_months(cleaned.months_from(since))
-    return Refresh(mark, fact.upsert(batch, ["trip_id"], since=since, rebalance=rebalance))
+    batch = fact_rows(_inside(cleaned, "meter_on", mark, lookback.days), lookups, fact)
+    return Refresh(mark, fact.upsert(batch, ["trip_id"], since=lookback_start(mark, lookback.days), rebalance=False))
 
 
-def _spans_many_months(months: Collection[int]) -> bool:
-    return len(months) > MAX_FACT_FILES_PER_TASK
+def fact_rows(cleaned: DataFrame, lookups: Lookups, fact: StoredTable) -> DataFrame:
+    """Flag and label cleaned trips. They are arranged for the table first, so no label is ever shuffled."""
+    return trip_fact(fact.arranged(flag_trips(cleaned)), lookups)
 
 
 def _inside(
@@ -96,8 +93,7 @@ def incremental_refresh(
 def full_refresh(raw: DataFrame, lookups: Lookups, warehouse: Warehouse) -> None:
     """Replace both stored models with what all the raw rows give, with no lookback."""
     warehouse.cleaned.replace(clean_trips(raw))
-    rows = trip_fact(flag_trips(warehouse.cleaned.read()), lookups)
-    warehouse.fact.replace(rows, rebalance=_spans_many_months(warehouse.cleaned.months_from(None)))
+    warehouse.fact.replace(fact_rows(warehouse.cleaned.read(), lookups, warehouse.fact), rebalance=False)
 
 
 def rebuild_cleaned_months(warehouse: Warehouse, months: Collection[int]) -> None:
@@ -106,13 +102,27 @@ def rebuild_cleaned_months(warehouse: Warehouse, months: Collection[int]) -> Non
     All copies of a trip and all trips of a ride share a month. So rebuilding the months that a
     delivery touched gives what a full refresh would, however late its rows are.
     """
-    warehouse.cleaned.replace_months(clean_trips(warehouse.raw.read_months(months)), months)
+    warehouse.cleaned.replace_periods(clean_trips(warehouse.raw.read_periods(months)), months)
 
 
 def rebuild_fact_months(warehouse: Warehouse, lookups: Lookups, months: Collection[int]) -> None:
     """Flag and label some pickup months again from the cleaned table."""
-    rows = trip_fact(flag_trips(warehouse.cleaned.read_months(months)), lookups)
-    warehouse.fact.replace_months(rows, months, rebalance=_spans_many_months(months))
+    rows = fact_rows(warehouse.cleaned.read_periods(months), lookups, warehouse.fact)
+    warehouse.fact.replace_periods(rows, months, rebalance=False)
+
+
+def withdraw_delivery(warehouse: Warehouse, lookups: Lookups, file_month: date) -> set[int]:
+    """Take a delivery out of all three tables, by rebuilding the pickup months that it has rows in.
+
+    Returns those months. The raw table changes last, so a withdrawal that stopped can be run again.
+    """
+    months = warehouse.raw.periods_of(delivery_rows(warehouse.raw.read(), file_month))
+    if months:
+        remaining = warehouse.raw.read_periods(months).where(f"file_month IS DISTINCT FROM {literal(file_month)}")
+        warehouse.cleaned.replace_periods(clean_trips(remaining), months)
+        rebuild_fact_months(warehouse, lookups, months)
+        warehouse.raw.replace_periods(remaining, months, rebalance=False)
+    return months
 
 
 def relabel_fact(fact: StoredTable, lookups: Lookups) -> None:
@@ -140,5 +150,5 @@ def refresh_daily_totals(
         report.replace(revised)
         return
     settled = report.read_from(start).where(f"date < {literal(start)}")
-    months = report.months_from(start) | cleaned.months_from(start)
-    report.replace_months(settled.unionByName(revised), months)
+    months = report.periods_from(start) | cleaned.periods_from(start)
+    report.replace_periods(settled.unionByName(revised), months)
