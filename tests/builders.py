@@ -5,10 +5,13 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tripmart.schemas import LOOKUP_TABLES, RAW_TRIPS, ddl
+from tripmart.schemas import LOOKUP_TABLES, RAW_TRIPS, RECORD_COLUMNS, ddl
 
 NOON = datetime(2025, 3, 10, 12)
 
+# The files that the source publishes have no file_month.
+SOURCE_LAYOUT = {name: RAW_TRIPS[name] for name in RECORD_COLUMNS}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,11 +1,14 @@
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import after, raw, rows, trip, values, write_data_folder, write_parquet
+from tests.builders import SOURCE_LAYOUT, after, raw, rows, trip, values, write_data_folder, write_parquet
 from tripmart.cli import BAD_INPUT, CHECKS_FAILED, SUCCESS, main
 from tripmart.schemas import ARCHIVE_TRIPS, LOOKUP_TABLES
 from tripmart.sources.tables import read_lookups
+from tripmart.warehouse.reports import read_reports
 
 # Lookups without a gap, in which an ordinary made-up trip uses every code.
 FLAWLESS_LOOKUPS = {
@@ -41,6 +44,61 @@ def test_a_build_passes_and_a_bad_delivery_fails_the_monthly_run(run, warehouse,
     assert "freshness: " in caplog.text
 
 
+def test_a_build_from_source_files_loads_what_fits_and_cannot_be_repeated_unasked(run, warehouse, tmp_path, capsys):
+    write_parquet(tmp_path / "source" / "trips_2025-03.parquet", [trip(), trip(fare=5.0)], SOURCE_LAYOUT)
+    write_parquet(tmp_path / "source" / "trips_2025-04.parquet", [trip()], SOURCE_LAYOUT | {"ratecodeid": "double"})
+    assert run("build", "--source", str(tmp_path / "source")) == BAD_INPUT
+    assert main(["intake", "--warehouse", warehouse.folder]) == SUCCESS
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|2025-03-01|2|0|NULL|2|0|15.00|" in shown and "|2025-04-01|0|1|ratecodeid|0|0|0.00|" in shown
+
+    assert run("build") == BAD_INPUT
+    assert warehouse.raw.read().count() == 2
+    assert run("build", "--replace") == SUCCESS
+    assert warehouse.raw.read().count() == 1
+
+
+def test_reports_follow_every_change_and_answer_the_dashboard(spark, run, warehouse, tmp_path, capsys):
+    def exported(column):
+        return pq.read_table(warehouse.report_folder("quality_flag_report"))[column].to_pylist()
+
+    april = write_parquet(tmp_path / "2025-04.parquet", [trip(fare=5.0)], SOURCE_LAYOUT)
+    assert run("monthly", april, write_parquet(tmp_path / "march.parquet", [trip()])) == SUCCESS
+    assert exported("total_trips") == [2]
+    assert run("withdraw", "2025-04-01") == SUCCESS
+    assert exported("total_trips") == [1]
+    write_parquet(tmp_path / "data" / "vendor_codes.parquet", [(1, "Renamed")], LOOKUP_TABLES["vendor_codes"])
+    assert run("relabel") == SUCCESS
+    assert main(["export", "--warehouse", warehouse.folder]) == SUCCESS
+    assert exported("vendor_name") == ["Renamed"]
+
+    assert main(["query", "dashboard.headline_kpis", "--warehouse", warehouse.folder]) == SUCCESS
+    assert "|1|10.00|0.00|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["check-log", "--warehouse", warehouse.folder, "--output", str(tmp_path / "log")]) == SUCCESS
+    assert values(spark.read.parquet(str(tmp_path / "log")), "load_no") == sorted([0, 1, 2] * 93)
+
+    # What is not listed as unused is exactly what the tables and reports consist of now.
+    unused = set(map(Path, warehouse.unused_folders()))
+    needed = {path.name for path in Path(warehouse.folder).rglob("*.parquet") if path.parent not in unused}
+    tables = [table.read() for table in (warehouse.raw, warehouse.cleaned, warehouse.fact, warehouse.check_results)]
+    assert needed == {Path(file).name for df in (*tables, *read_reports(warehouse).values()) for file in df.inputFiles()}
+
+
+def test_a_future_mark_and_an_unfit_file_are_reported_by_ingest(run, warehouse, tmp_path, caplog):
+    write_parquet(tmp_path / "inbox" / "2025-02.parquet", [trip()], {"vendorid": "bigint"})
+    write_parquet(tmp_path / "inbox" / "2025-03.parquet", [trip(datetime(2188, 1, 1))], SOURCE_LAYOUT)
+    write_parquet(tmp_path / "inbox" / "2025-04.parquet", [trip(), trip(fare=5.0)], SOURCE_LAYOUT)
+    assert run("ingest", "--inbox", str(tmp_path / "inbox")) == BAD_INPUT
+    assert (warehouse.raw.read().count(), warehouse.fact.read().count()) == (3, 1)
+    assert "skipped 2 delivered rows" in caplog.text and "lies in the future" in caplog.text
+
+
+def test_the_gate_holds_back_a_delivery_with_a_bad_row(run, warehouse, tmp_path):
+    flawed = write_parquet(tmp_path / "flawed.parquet", [trip(), trip(vendorid=9)])
+    assert run("monthly", "--gate", flawed) == BAD_INPUT
+    assert warehouse.raw.read().isEmpty()
+
+
 def test_the_rows_behind_a_check_can_be_shown(spark, run, warehouse, tmp_path):
     warehouse.raw.append(raw(spark, trip(), trip(pulocationid=999)))
     output = str(tmp_path / "output")
@@ -73,14 +131,15 @@ def test_nothing_is_built_with_a_repeated_lookup_key(run, warehouse, tmp_path, c
     assert warehouse.raw.read().isEmpty()
 
 
-def test_ingested_and_backfilled_trips_can_be_read_with_sql(spark, run, tmp_path):
-    write_parquet(tmp_path / "inbox" / "march.parquet", [trip()])
+def test_ingested_and_backfilled_trips_can_be_read_with_sql(spark, run, tmp_path, caplog):
+    write_parquet(tmp_path / "inbox" / "trips_2025-03.parquet", [trip()], SOURCE_LAYOUT)
     old_trip = trip(after(days=-200), file_month=date(2024, 8, 1))
     write_parquet(tmp_path / "data" / "archive_trips.parquet", [old_trip], ARCHIVE_TRIPS)
     output = str(tmp_path / "output")
 
     assert run("ingest", "--inbox", str(tmp_path / "inbox")) == SUCCESS
-    assert run("backfill", "--quarantine", str(tmp_path / "quarantine")) == SUCCESS
+    assert run("backfill", "--quarantine", str(tmp_path / "quarantine")) == CHECKS_FAILED
+    assert "raw_trips.cbd_congestion_fee fails not_null" in caplog.text
     assert run("sql", "--output", output, "SELECT date, total_trips FROM daily_totals_by_zone") == SUCCESS
     assert rows(spark.read.parquet(output)) == [(date(2024, 8, 22), 1), (date(2025, 3, 10), 1)]
 
@@ -112,6 +171,10 @@ def test_lookup_files_become_the_tables_of_a_data_folder(spark, tmp_path):
     assert {name: rows(lookup) for name, lookup in loaded.items()} == FLAWLESS_LOOKUPS
     assert values(spark.read.parquet(f"{folder}/rejected_lines/*"), "line_text") == ["stray"] * 5
 
+    (tmp_path / "vendor_codes.csv").write_text("id;description\n1;Renamed")
+    assert main(["load-lookups", "--csv", str(tmp_path), "--data", str(folder)]) == SUCCESS
+    assert rows(read_lookups(spark, str(folder))["vendor_codes"]) == [(1, "Renamed")]
+
 
 def test_a_ready_made_query_is_run_by_name(spark, data, capsys):
     assert main(["query", "dashboard.headline_kpis", "--data", data]) == SUCCESS

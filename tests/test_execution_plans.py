@@ -10,8 +10,10 @@ import pytest
 from tripmart.operators.flags import flag_reversals
 from tripmart.operators.incremental import lookback_slice, untouched_rows
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.plans import audits, dashboard, models, quality, traffic
-from tripmart.sources.tables import read_raw_trips, read_table
+from tripmart.plans import audits, dashboard, loads, models, quality, traffic
+from tripmart.plans.inputs import cleaned_trips
+from tripmart.sources.tables import read_lookups, read_raw_trips, read_table
+from tripmart.warehouse.refresh import fact_rows
 
 
 def plan_of(df):
@@ -64,12 +66,44 @@ def test_flagging_reuses_the_shuffle_of_cleaning(spark, small_dir):
     assert "ReusedExchange" in final_plan_of(models.flag_trips(spark, small_dir))
 
 
+def shuffled_columns(plan):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def test_a_count_of_trips_reads_only_their_identity_and_distance(spark, small_dir):
-    plan = plan_of(dashboard.top_pickup_zones(spark, small_dir))
+    plan = plan_of(cleaned_trips(spark, small_dir, "meter_on"))
     (columns,) = re.findall(r"ReadSchema: struct<(vendorid.*)>", plan)
     assert len(columns.split(",")) == 7
 
 
+def test_a_count_by_zone_shuffles_little_more_than_the_identity(spark, small_dir):
+    assert max(map(len, shuffled_columns(plan_of(dashboard.top_pickup_zones(spark, small_dir))))) == 6
+
+
+def test_the_fact_is_arranged_by_month_before_it_gets_its_labels(spark, small_dir, warehouse):
+    plan = plan_of(fact_rows(models.clean_trips(spark, small_dir), read_lookups(spark, small_dir), warehouse.fact))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert not any({"vendor_name", "pickup_zone"} & set(columns) for columns in shuffled_columns(plan))
+
+
+def plans_run_so_far(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return {run.executionId(): run for run in map(executions.apply, range(executions.size()))}
+
+
+def test_a_build_with_its_summary_scans_the_fact_at_most_four_times(spark, small_dir, configure):
+    # An adaptive plan prints each scan twice.
+    configure("spark.sql.adaptive.enabled", "false")
+    earlier = plans_run_so_far(spark)
+    loads.full_build(spark, small_dir).collect()
+    plans = "".join(run.physicalPlanDescription() for i, run in plans_run_so_far(spark).items() if i not in earlier)
+    scans = re.findall(r"Location: .*/trip_fact/data/.*\n(?:PushedFilters.*\n)?ReadSchema: struct<(.*)>", plans)
+    scans.remove("meter_on:timestamp_ntz")  # the lookup of the latest date
+    assert 0 < len(scans) <= 4
+
+
 def test_the_lookback_reaches_the_scan_through_staging(spark, small_dir):
     inside = lookback_slice(models.recompute_totals(spark, small_dir), "meter_on", datetime(2025, 3, 10, 14))
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2025-02-04T00:00)" in plan_of(inside)

@@ -5,12 +5,14 @@ from datetime import date
 
 import pytest
 
-from tests.builders import in_order, raw, rows, table, trip, values, write_parquet
+from tests.builders import SOURCE_LAYOUT, in_order, raw, rows, table, trip, values, write_data_folder, write_parquet
 from tests.compare import assert_same_rows
 from tripmart.operators.staging import recompute_totals, stage_trips
+from tripmart.plans import loads
 from tripmart.schemas import ARCHIVE_TRIPS, LOOKUP_LINES, RAW_TRIPS
-from tripmart.sources.deliveries import UnfitDelivery, read_delivery
+from tripmart.sources.deliveries import UnfitDelivery, find_deliveries, read_deliveries, read_delivery
 from tripmart.sources.lookup_files import parse_lookup, read_code_table, read_zones, unambiguous_records
+from tripmart.sources.stored import StoredTable
 from tripmart.warehouse.archive import conform_archive
 
 
@@ -28,6 +30,42 @@ def test_a_delivery_with_a_missing_or_unfit_column_is_refused(spark, tmp_path):
         read_delivery(spark, path)
 
 
+def test_files_with_different_integer_widths_load_together(spark, tmp_path):
+    write_parquet(tmp_path / "in [box]" / "wide 100%.parquet", [trip()])
+    write_parquet(tmp_path / "in [box]" / "narrow.parquet", [trip(vendorid=2)], RAW_TRIPS | {"vendorid": "int"})
+    assert_same_rows(read_delivery(spark, str(tmp_path)), raw(spark, trip(), trip(vendorid=2)))
+
+
+@pytest.mark.parametrize("job", [loads.append_month, loads.monthly_run])
+@pytest.mark.parametrize("kind", [None, "string"])
+def test_an_unfit_file_is_refused_beside_a_sound_one(spark, tmp_path, monkeypatch, job, kind):
+    data = write_data_folder(tmp_path, [trip()])
+    layout = {name: declared for name, declared in (RAW_TRIPS | {"total_amount": kind}).items() if declared}
+    write_parquet(tmp_path / "inbox_trips.parquet" / "april.parquet", [trip()])
+    write_parquet(tmp_path / "inbox_trips.parquet" / "may.parquet", [trip(total_amount=None)], layout)
+    monkeypatch.setattr(StoredTable, "append", lambda *_: pytest.fail("nothing may be appended"))
+    with pytest.raises(UnfitDelivery, match=f"may.parquet: total_amount is {kind or 'missing'}"):
+        job(spark, data)
+
+
+def test_files_are_grouped_by_the_month_in_their_rows_or_names(spark, tmp_path):
+    write_parquet(tmp_path / "history.parquet", [trip(), trip(file_month=date(2025, 2, 1))])
+    write_parquet(tmp_path / "trips_2025-04.parquet", [trip()], SOURCE_LAYOUT)
+    write_parquet(tmp_path / "2025-05" / "sound.parquet", [trip()], SOURCE_LAYOUT)
+    (tmp_path / "2025-05" / "broken.parquet").write_text("made up, and not Parquet")
+    write_parquet(tmp_path / "nameless.parquet", [trip()], SOURCE_LAYOUT)
+
+    found = find_deliveries(spark, str(tmp_path))
+    assert [(each.month and each.month.month, len(each.files), each.fits) for each in found] == [
+        (None, 1, False),
+        (2, 1, True),
+        (3, 1, True),
+        (4, 1, True),
+        (5, 2, False),
+    ]
+    assert values(read_deliveries(spark, found[1:4]), "month(file_month)") == [2, 3, 4]
+
+
 def lines_of(spark, table_name, *lines):
     numbered = [(f"{table_name}.csv", number, text) for number, text in enumerate(lines, start=1)]
     return table(spark, [*numbered, ("other.csv", 2, "1;elsewhere")], LOOKUP_LINES)

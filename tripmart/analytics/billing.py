@@ -88,6 +88,33 @@ def repeated_rides(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy(*RIDE).agg(*measures).where("n > 1")
 
 
+def settled_rides(trips: DataFrame) -> DataFrame:
+    """The one charge of each ride that stands after refunds; trips come with their ``file_month``.
+
+    Each refund cancels the earliest charge of the opposite fare, and the latest charge left stands.
+    The latest charge of a fare survives exactly if that fare has more charges than refunds, so
+    counts are enough, and no ride has to be gathered or sorted.
+    """
+    sides = with_columns(trips, is_refund="(fare_amount < 0 OR total_amount < 0) IS TRUE")
+    fares = sides.groupBy(*RIDE, *named(fare="if(is_refund, -fare_amount, fare_amount)")).agg(
+        *named(
+            charges="count_if(NOT is_refund)",
+            refunds="count_if(is_refund)",
+            latest="max(if(is_refund, NULL, struct(file_month, total_amount, trip_id)))",
+            amount="sum(total_amount)",
+        )
+    )
+    standing = "max(if(charges > cancelled, latest, NULL))"
+    measures = named(
+        n="sum(charges + refunds)",
+        open_refunds="sum(refunds - cancelled)",
+        trip_id=f"{standing}.trip_id",
+        settled_amount=f"if({standing} IS NULL, 0.00, {standing}.total_amount)",
+        net_amount=money_sum("amount"),
+    )
+    return with_columns(fares, cancelled="if(fare IS NULL, 0, least(charges, refunds))").groupBy(*RIDE).agg(*measures)
+
+
 def unmatched_refunds(flagged: DataFrame, max_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """The negative fares that are part of no pair, each with the charge it most likely undoes.
 

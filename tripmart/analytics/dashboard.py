@@ -5,6 +5,8 @@ shares, so that a quiet month does not weigh as much as a busy one. Rankings run
 zone or time slot, never over trips.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 
 from tripmart.functions.expressions import literal, named, over, stack
@@ -43,6 +45,12 @@ def revenue_profile(totals: DataFrame, by: str) -> DataFrame:
     return slots.selectExpr("*", f"bigint({rank}) AS revenue_rank")
 
 
+def revenue_profiles(by_hour: DataFrame, by_weekday: DataFrame) -> DataFrame:
+    """The profiles over ``hour`` and over ``day_of_week``, told apart by ``dimension``."""
+    hours = revenue_profile(by_hour, "hour").selectExpr("'hour' AS dimension", "*")
+    return hours.union(revenue_profile(by_weekday, "day_of_week").selectExpr("'weekday' AS dimension", "*"))
+
+
 def top_pickup_zones(totals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` zones with the most pickups, with their share of all trips."""
     zones = totals.groupBy(*PICKUP_AREA).agg(*named(total_trips="sum(total_trips)"))
@@ -83,6 +91,17 @@ def flag_rates_by_vendor(report: DataFrame) -> DataFrame:
     return report.groupBy(*AUDIT_DIMENSIONS["vendor"]).agg(*measures)
 
 
+# The panels of the dashboard, each as a function of the six reports by name.
+PANELS: Mapping[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
+    "headline_kpis": lambda reports: headline_kpis(reports["daily_totals_by_zone"]),
+    "revenue_by_borough": lambda reports: revenue_by_borough(reports["daily_totals_by_zone"]),
+    "revenue_profile": lambda reports: revenue_profiles(reports["totals_by_hour"], reports["totals_by_weekday"]),
+    "top_pickup_zones": lambda reports: top_pickup_zones(reports["daily_totals_by_zone"]),
+    "discrepancy_breakdown": lambda reports: discrepancy_breakdown(reports["discrepancy_report"]),
+    "flag_rates_by_vendor": lambda reports: flag_rates_by_vendor(reports["quality_flag_report"]),
+}
+
+
 def net_revenue(fact: DataFrame) -> DataFrame:
     """Monthly revenue per borough, split into returned, otherwise suspicious, and net trips."""
     classes = {

@@ -1,14 +1,18 @@
-"""The command line. A command that runs the checks exits with 1 if any of them fails."""
+"""The command line. A command exits with 2 if it refused any input, and else with 1 if a check failed."""
 
 import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.analytics.dashboard import PANELS
 from tripmart.operators.incremental import LOOKBACK_DAYS
+from tripmart.quality.screening import require_flawless
+from tripmart.quality.suites import source_checks
 from tripmart.schemas import LOOKUP_TABLES, Lookups
 from tripmart.session import session_builder
 from tripmart.sources.deliveries import UnfitDelivery, read_delivery
@@ -20,9 +24,18 @@ from tripmart.streaming.job import StreamingJob
 from tripmart.streaming.monitors import BoroughDemand, QualityMonitor
 from tripmart.streaming.trips import CleanTrips, DailyTotals, ReversalFlags
 from tripmart.warehouse.archive import backfill_archive
-from tripmart.warehouse.build import Build, full_build, monthly_run, publish_and_check, report_freshness
-from tripmart.warehouse.checks import AmbiguousLookup, UnknownCheck, find_violations, require_unique_keys
-from tripmart.warehouse.refresh import Lookback, rebuild_fact_months
+from tripmart.warehouse.audit import intake_by_month
+from tripmart.warehouse.build import (
+    Build,
+    WouldLoseDeliveries,
+    build_from_files,
+    monthly_run,
+    publish_and_check,
+    report_freshness,
+)
+from tripmart.warehouse.checks import AmbiguousLookup, UnknownCheck, check_log, find_violations, require_unique_keys
+from tripmart.warehouse.refresh import Lookback, rebuild_fact_months, relabel_fact, withdraw_delivery
+from tripmart.warehouse.reports import export_reports, read_reports
 from tripmart.warehouse.tables import Warehouse
 from tripmart.warehouse.views import Models, define_models, publish_views
 
@@ -48,32 +61,36 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
         build = args.command(session_builder().getOrCreate(), args)
-    except (UnfitDelivery, AmbiguousLookup, UnknownCheck) as error:
+    except (UnfitDelivery, AmbiguousLookup, UnknownCheck, WouldLoseDeliveries) as error:
         log.error("refused: %s", error)
         return BAD_INPUT
-    return CHECKS_FAILED if build is not None and build.failures else SUCCESS
+    if build is None:
+        return SUCCESS
+    return BAD_INPUT if build.refused else CHECKS_FAILED if build.failures else SUCCESS
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Build:
-    """Replace the warehouse's tables with the data folder's history, and run all checks."""
-    lookups, warehouse = _open_for_loading(spark, args)
-    warehouse.raw.replace(read_delivery(spark, table_path(args.data, "raw_trips")))
-    return full_build(warehouse.raw.read(), lookups, warehouse)
+    """Fill a new warehouse from the source's files or the data folder's history, and run all checks."""
+    folder = args.source or table_path(args.data, "raw_trips")
+    return build_from_files(folder, *_open_for_loading(spark, args), replace_raw=args.replace)
 
 
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> Build:
     """Append deliveries, update the stored models and run all checks."""
-    deliveries = [read_delivery(spark, path, file_month=args.file_month) for path in args.deliveries]
+    delivered = read_delivery(spark, *args.deliveries, file_month=args.file_month)
     lookups, warehouse = _open_for_loading(spark, args)
+    if args.gate:
+        require_flawless(delivered, source_checks(lookups))
     lookback = None if args.full_refresh else Lookback(args.lookback_days, args.cap_mark)
-    return monthly_run(deliveries, lookups, warehouse, lookback=lookback)
+    return monthly_run(delivered, lookups, warehouse, lookback=lookback)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the deliveries in an inbox folder that have not been loaded yet."""
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> Build:
+    """Load the deliveries in an inbox folder that have not been loaded yet, and run all checks."""
     lookups, warehouse = _open_for_loading(spark, args)
     lookback = Lookback(args.lookback_days, args.cap_mark)
-    ingest_new_files(args.inbox, lookups, warehouse, f"{args.warehouse}/inbox_checkpoint", lookback)
+    refused = ingest_new_files(args.inbox, lookups, warehouse, f"{args.warehouse}/inbox_checkpoint", lookback)
+    return replace(publish_and_check(warehouse.raw, lookups, warehouse), refused=refused)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,17 +101,48 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(job.result.read(), args.output)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the data folder's archived deliveries to the warehouse, and rebuild their months."""
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> Build:
+    """Add the data folder's archived deliveries, rebuild their months and run all checks."""
     lookups, warehouse = _open_for_loading(spark, args)
     backfill = backfill_archive(read_table(spark, args.data, "archive_trips"), warehouse, args.quarantine)
     rebuild_fact_months(warehouse, lookups, backfill.months)
+    return publish_and_check(warehouse.raw, lookups, warehouse)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> Build:
+    """Take a delivery back out of the warehouse, and run all checks."""
+    lookups, warehouse = _open_for_loading(spark, args)
+    log.info("rebuilt the months %s", sorted(withdraw_delivery(warehouse, lookups, args.delivery)))
+    return publish_and_check(warehouse.raw, lookups, warehouse)
+
+
+def _relabel(spark: SparkSession, args: argparse.Namespace) -> Build:
+    """Give every stored trip the labels of the current lookups, and run all checks."""
+    lookups, warehouse = _open_for_loading(spark, args)
+    relabel_fact(warehouse.fact, lookups)
+    return publish_and_check(warehouse.raw, lookups, warehouse)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Build:
-    """Run all checks on the warehouse as it is."""
+    """Export the reports from the fact as it is, and run all checks."""
     warehouse = Warehouse.at(spark, args.warehouse)
-    return publish_and_check(warehouse.raw.read(), read_lookups(spark, args.data), warehouse)
+    return publish_and_check(warehouse.raw, read_lookups(spark, args.data), warehouse)
+
+
+def _check_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the stored check results: failures first, and of those the latest."""
+    results = check_log(Warehouse.at(spark, args.warehouse))
+    _emit(results.orderBy("status", results.load_no.desc()), args.output)
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show per month what was loaded, what was refused and why, and the trips in the fact."""
+    _emit(intake_by_month(Warehouse.at(spark, args.warehouse)).orderBy("month", ascending=False), args.output)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the six plain Parquet reports in the warehouse's reports folder."""
+    export_reports(Warehouse.at(spark, args.warehouse))
 
 
 def _violations(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,9 +160,8 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no table uses any more. Run it while no load is writing."""
-    for table in vars(Warehouse.at(spark, args.warehouse)).values():
-        for folder in table.unused_folders():
-            print(folder)
+    for folder in Warehouse.at(spark, args.warehouse).unused_folders():
+        print(folder)
 
 
 def _load_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,8 +177,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the ready-made queries on a data folder."""
-    _emit(args.query(spark, args.data), args.output)
+    """Run a ready-made query on a data folder, or answer a dashboard panel from a warehouse's reports."""
+    if args.data:
+        _emit(args.query(spark, args.data), args.output)
+    elif panel := PANELS.get(args.query.__name__):
+        _emit(panel(read_reports(Warehouse.at(spark, args.warehouse))), args.output)
+    else:
+        _parser().error(f"the reports answer only these queries: {', '.join(PANELS)}")
 
 
 def _open_for_loading(spark: SparkSession, args: argparse.Namespace) -> tuple[Lookups, Warehouse]:
@@ -163,6 +215,9 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "folder into which deliveries are moved"},
     "--quarantine": {"required": True, "help": "new folder for the rejected rows"},
     "--csv": {"required": True, "help": "folder of the lookup files, each named <table>.csv"},
+    "--source": {"help": "folder of monthly files with YYYY-MM in their names; by default raw_trips"},
+    "--replace": {"action": "store_true", "help": "give up the raw trips that the warehouse already has"},
+    "--gate": {"action": "store_true", "help": "append nothing if any row breaks a source check"},
     "--output": {"help": "new Parquet folder for the result; without it the first rows are printed"},
     "--full-refresh": {"action": "store_true", "help": "rebuild from all history, with no lookback"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days to reprocess behind the mark"},
@@ -172,6 +227,7 @@ _ARGUMENTS = {
     "--max-batch-bytes": {"type": int, "help": "input per batch; by default all unseen files"},
     "job": {"choices": _STREAMING_JOBS},
     "deliveries": {"nargs": "*", "help": "Parquet files or folders to append"},
+    "delivery": {"type": date.fromisoformat, "help": "its file_month, such as 2025-01-01"},
     "column": {"help": "table and column, such as raw_trips.vendorid"},
     "check": {"help": "name of the check, such as not_null"},
     "statement": {"help": "such as: SELECT * FROM totals_by_hour"},
@@ -181,18 +237,23 @@ _ARGUMENTS = {
 _LOAD = ("--data", "--warehouse", "--lookback-days", "--cap-mark")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "build": (_build, ["--data", "--warehouse"]),
-    "monthly": (_monthly, [*_LOAD, "--full-refresh", "--file-month", "deliveries"]),
+    "build": (_build, ["--data", "--warehouse", "--source", "--replace"]),
+    "monthly": (_monthly, [*_LOAD, "--full-refresh", "--file-month", "--gate", "deliveries"]),
     "ingest": (_ingest, [*_LOAD, "--inbox"]),
     "stream": (_stream, ["--data", "--warehouse", "--inbox", "--max-batch-bytes", "--output", "job"]),
     "backfill": (_backfill, ["--data", "--warehouse", "--quarantine"]),
+    "withdraw": (_withdraw, ["--data", "--warehouse", "delivery"]),
+    "relabel": (_relabel, ["--data", "--warehouse"]),
     "check": (_check, ["--data", "--warehouse"]),
+    "check-log": (_check_log, ["--warehouse", "--output"]),
+    "intake": (_intake, ["--warehouse", "--output"]),
+    "export": (_export, ["--warehouse"]),
     "violations": (_violations, ["--data", "--warehouse", "--output", "column", "check"]),
     "freshness": (_freshness, ["--warehouse", "--as-of"]),
     "unused": (_unused, ["--warehouse"]),
     "load-lookups": (_load_lookups, ["--csv", "--data"]),
     "sql": (_sql, ["--data", "--warehouse", "--output", "statement"]),
-    "query": (_query, ["--data", "--output", "query"]),
+    "query": (_query, ["--output", "query"]),
 }
 
 
@@ -204,4 +265,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+    either = commands.choices["query"].add_mutually_exclusive_group(required=True)
+    for argument in ("--data", "--warehouse"):
+        either.add_argument(argument, help=_ARGUMENTS[argument]["help"])
     return parser

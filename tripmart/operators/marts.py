@@ -8,13 +8,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 
-from tripmart.functions.expressions import named
+from tripmart.functions.expressions import named, with_columns
 from tripmart.functions.numbers import money_mean, money_sum, round_half_away
 from tripmart.functions.times import hour_of_day, iso_weekday, iso_year_week, month_start
 from tripmart.schemas import MONEY_COLUMNS
 
 PICKUP_MONTH = month_start("meter_on")
 PICKUP_AREA = ("pickup_borough", "pickup_zone")
+_DAILY_NAMES = {"total_cbd_congestion_fee": "cbd_congestion_fee"}
 
 # A missing total counts as a discrepancy: nothing shows that the price was right.
 HAS_DISCREPANCY = "(payment_discrepancy IS DISTINCT FROM 0)"
@@ -36,15 +37,18 @@ def trip_totals(
     fact: DataFrame, by: Sequence[Column | str], amounts: Sequence[str] = MONEY_COLUMNS
 ) -> DataFrame:
     """``total_trips`` per group, and the exact sum of each amount, named with ``total_`` in front."""
-    sums = {f"total_{name.removeprefix('total_')}": money_sum(name) for name in amounts}
-    return fact.groupBy(*by).agg(*named(total_trips="count(*)", **sums))
+    return fact.groupBy(*by).agg(*named(total_trips="count(*)", **_money_sums(amounts)))
+
+
+def _money_sums(amounts: Sequence[str] = MONEY_COLUMNS) -> dict[str, str]:
+    return {f"total_{name.removeprefix('total_')}": money_sum(name) for name in amounts}
 
 
 def daily_totals_by_zone(fact: DataFrame, amounts: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
     """Trips and money per pickup date and zone. Here alone the CBD sum has no ``total_`` prefix."""
     days = named(report_year_month=PICKUP_MONTH, date="date(meter_on)")
     totals = trip_totals(fact, [*days, *PICKUP_AREA], amounts)
-    return totals.withColumnRenamed("total_cbd_congestion_fee", "cbd_congestion_fee")
+    return totals.withColumnsRenamed(_DAILY_NAMES)
 
 
 def weekly_totals_by_zone(fact: DataFrame, amounts: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
@@ -66,8 +70,12 @@ def totals_by_weekday(fact: DataFrame) -> DataFrame:
 
 def discrepancy_report(fact: DataFrame) -> DataFrame:
     """Where reported and recomputed totals disagree, by month and billing codes."""
+    return _audit_groups(fact, AUDIT_DIMENSIONS).agg(*named(**_discrepancy_measures()))
+
+
+def _discrepancy_measures() -> dict[str, str]:
     differing = f"count_if({HAS_DISCREPANCY})"
-    measures = named(
+    return dict(
         total_trips_with_discrepancy=differing,
         total_trips="count(*)",
         trips_with_discrepancy_share=_share(differing),
@@ -77,24 +85,29 @@ def discrepancy_report(fact: DataFrame) -> DataFrame:
         max_payment_discrepancy="max(payment_discrepancy)",
         avg_payment_discrepancy=_mean("payment_discrepancy"),
     )
-    return _audit_groups(fact, AUDIT_DIMENSIONS).agg(*measures)
 
 
 def quality_flag_report(fact: DataFrame, dimensions: Iterable[str] = AUDIT_DIMENSIONS) -> DataFrame:
     """Counts and shares of suspicious and returned trips, by month and billing codes."""
-    measures = named(
+    return _audit_groups(fact, dimensions).agg(*named(**_flag_measures()))
+
+
+def _flag_measures() -> dict[str, str]:
+    return dict(
         total_trips="count(*)",
         total_suspicious_trips="count_if(is_suspicious)",
         suspicious_trips_share=_share("count_if(is_suspicious)"),
         total_returned_trips="count_if(is_returned)",
         returned_trips_share=_share("count_if(is_returned)"),
     )
-    return _audit_groups(fact, dimensions).agg(*measures)
 
 
 def _audit_groups(fact: DataFrame, dimensions: Iterable[str]) -> GroupedData:
-    codes_and_labels = [column for name in dimensions for column in AUDIT_DIMENSIONS[name]]
-    return fact.groupBy(*named(report_year_month=PICKUP_MONTH), *codes_and_labels)
+    return fact.groupBy(*named(report_year_month=PICKUP_MONTH), *_codes_and_labels(dimensions))
+
+
+def _codes_and_labels(dimensions: Iterable[str]) -> list[str]:
+    return [column for name in dimensions for column in AUDIT_DIMENSIONS[name]]
 
 
 def _share(count: str) -> str:
@@ -113,3 +126,32 @@ REPORTS = {
     "discrepancy_report": discrepancy_report,
     "quality_flag_report": quality_flag_report,
 }
+
+# The three groupings from which all six reports follow.
+_BY_DAY = ("report_year_month", "date", *PICKUP_AREA)
+_BY_HOUR = ("report_year_month", "hour")
+_BY_CODES = ("report_year_month", *_codes_and_labels(AUDIT_DIMENSIONS))
+
+
+def report_totals(fact: DataFrame) -> DataFrame:
+    """All that the six reports need, from a single scan. ``grain`` tells a row's grouping."""
+    slots = dict(report_year_month=PICKUP_MONTH, date="date(meter_on)", hour=hour_of_day("meter_on"))
+    groupings = [_BY_DAY, _BY_HOUR, _BY_CODES]
+    groups = with_columns(fact, **slots).groupingSets(groupings, *dict.fromkeys(sum(groupings, ())))
+    grain = "CASE WHEN grouping(date) = 0 THEN 'day' WHEN grouping(hour) = 0 THEN 'hour' ELSE 'codes' END"
+    return groups.agg(*named(grain=grain, **_money_sums() | _discrepancy_measures() | _flag_measures()))
+
+
+def reports_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The same ``REPORTS`` by name, from stored ``report_totals``. Weeks and weekdays are sums of days."""
+    days, hours, codes = (totals.where(f"grain = '{grain}'") for grain in ("day", "hour", "codes"))
+    sums = named(**{name: money_sum(name) for name in _money_sums()})
+    weeks = days.groupBy(*named(year_week=iso_year_week("date")), *PICKUP_AREA)
+    return {
+        "daily_totals_by_zone": days.select(*_BY_DAY, "total_trips", *_money_sums()).withColumnsRenamed(_DAILY_NAMES),
+        "weekly_totals_by_zone": weeks.agg(*named(total_trips="sum(total_trips)"), *sums),
+        "totals_by_hour": hours.select(*_BY_HOUR, *_money_sums()),
+        "totals_by_weekday": days.groupBy("report_year_month", *named(day_of_week=iso_weekday("date"))).agg(*sums),
+        "discrepancy_report": codes.select(*_BY_CODES, *_discrepancy_measures()),
+        "quality_flag_report": codes.select(*_BY_CODES, *_flag_measures()),
+    }

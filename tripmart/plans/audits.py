@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.analytics import billing, records, resubmissions
 from tripmart.functions.expressions import with_columns
 from tripmart.operators import flags
+from tripmart.operators.cleaning import clean_trips_with_arrival
 from tripmart.operators.staging import stage_trips
 from tripmart.plans import models
 from tripmart.plans.inputs import cleaned_trips, flagged_trips
@@ -65,6 +66,12 @@ def repeated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.repeated_rides(cleaned_trips(spark, data_dir, *RIDE, "total_amount"))
 
 
+def settled_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride with the one charge that stands after its corrections and refunds."""
+    columns = ["trip_id", *RIDE, "fare_amount", "total_amount"]
+    return billing.settled_rides(clean_trips_with_arrival(read_raw_trips(spark, data_dir), columns))
+
+
 def resubmission_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of one ride whose times were shifted by seconds in retries."""
     return resubmissions.resubmission_clusters(cleaned_trips(spark, data_dir, "trip_id", *RIDE))

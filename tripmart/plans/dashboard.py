@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import dashboard, trends
 from tripmart.analytics.dashboard import REVENUE_AMOUNTS
-from tripmart.functions.expressions import literal, named
+from tripmart.functions.expressions import named
 from tripmart.functions.times import hour_of_day, iso_weekday
 from tripmart.operators import marts
 from tripmart.operators.fact import lookup_pickup_zone, lookup_vendor
@@ -27,14 +27,9 @@ def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day and the days of the week, ranked by revenue."""
-    slots = {"hour": hour_of_day("meter_on"), "weekday": iso_weekday("meter_on")}
-    trips = cleaned_trips(spark, data_dir, "meter_on", *REVENUE_AMOUNTS)
-    totals = marts.trip_totals(trips, named(**slots), REVENUE_AMOUNTS)
-    by_hour, by_weekday = (
-        dashboard.revenue_profile(totals, name).selectExpr(f"{literal(name)} AS dimension", "*")
-        for name in slots
-    )
-    return by_hour.union(by_weekday)
+    slots = named(hour=hour_of_day("meter_on"), day_of_week=iso_weekday("meter_on"))
+    totals = marts.trip_totals(cleaned_trips(spark, data_dir, "meter_on", *REVENUE_AMOUNTS), slots, REVENUE_AMOUNTS)
+    return dashboard.revenue_profiles(totals, totals)
 
 
 def discrepancy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

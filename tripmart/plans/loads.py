@@ -6,11 +6,14 @@ that arrive next. So each query rehearses a job on the data folder without touch
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.analytics.dashboard import PANELS
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.fact import duration_in_seconds, lookup_pickup_zone
+from tripmart.operators.joins import stack_named
 from tripmart.operators.marts import daily_totals_by_zone
 from tripmart.operators.zones import enrich_zones
 from tripmart.plans import models
@@ -29,9 +32,11 @@ from tripmart.sources.lookup_files import load_lookups, parse_lookup, unambiguou
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.stored import StoredTable, Version
 from tripmart.sources.tables import read_lookups, read_raw_trips, read_table, table_path
-from tripmart.warehouse import archive, audit, backlog, build, refresh, views
+from tripmart.warehouse import archive, audit, backlog, build, checks, refresh, reports, views
 from tripmart.warehouse.tables import Warehouse
 
+WITHDRAWN_DELIVERY = date(2025, 1, 1)
+
 
 def _cleaned_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = empty_warehouse(spark)
@@ -49,9 +54,13 @@ def _history_and_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refreshed_models(spark: SparkSession, data_dir: str, lookups: Lookups) -> Warehouse:
     warehouse = built_models(spark, data_dir)
+    _load_inbox(spark, data_dir, lookups, warehouse)
+    return warehouse
+
+
+def _load_inbox(spark: SparkSession, data_dir: str, lookups: Lookups, warehouse: Warehouse) -> None:
     refresh.refresh_cleaned(_history_and_inbox(spark, data_dir), warehouse.cleaned)
     refresh.refresh_fact(warehouse.cleaned, lookups, warehouse.fact)
-    return warehouse
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +71,48 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly job on the inbox; the rows and revenue of each model afterwards."""
-    deliveries = [rows for _, rows in split_deliveries(_inbox(spark, data_dir))]
-    run = build.monthly_run(deliveries, read_lookups(spark, data_dir), built_warehouse(spark, data_dir))
+    run = build.monthly_run(_inbox(spark, data_dir), read_lookups(spark, data_dir), built_warehouse(spark, data_dir))
     return views.summarize_models(run.models)
 
 
+def checked_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, load each delivery, then backfill and rebuild; all check results after each of these."""
+    lookups, warehouse = read_lookups(spark, data_dir), built_warehouse(spark, data_dir)
+    build.publish_and_check(warehouse.raw, lookups, warehouse)
+    for _, delivery in split_deliveries(_inbox(spark, data_dir)):
+        build.monthly_run(delivery, lookups, warehouse)
+    older = archive.conform_archive(read_table(spark, data_dir, "archive_trips")).conformed
+    build.monthly_run(older, lookups, warehouse, lookback=None)
+    return checks.check_log(warehouse)
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six reports, load the inbox and export again; what a Parquet reader then finds."""
+    return stack_named(_reexported_reports(spark, data_dir), "report")
+
+
+def dashboard_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six dashboard panels after a load of the inbox, answered from the exported reports alone."""
+    exported = _reexported_reports(spark, data_dir)
+    return stack_named({name: panel(exported) for name, panel in PANELS.items()}, "panel")
+
+
+def _reexported_reports(spark: SparkSession, data_dir: str) -> reports.Reports:
+    warehouse = built_models(spark, data_dir)
+    reports.export_reports(warehouse)
+    _load_inbox(spark, data_dir, read_lookups(spark, data_dir), warehouse)
+    reports.export_reports(warehouse)
+    return reports.read_reports(warehouse)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, file_month: date = WITHDRAWN_DELIVERY) -> DataFrame:
+    """Take one delivery back out of a built warehouse; the trips that this removed or changed."""
+    warehouse = built_warehouse(spark, data_dir)
+    before = warehouse.fact.version()
+    months = refresh.withdraw_delivery(warehouse, read_lookups(spark, data_dir), file_month)
+    return audit.withdrawn_trips(warehouse.fact.read_periods(months, before), warehouse.fact.read_periods(months))
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every model by name; each month's trips and revenue as read through those names."""
     built = views.define_models(
@@ -81,9 +127,9 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivery in the inbox to the stored history; the raw table afterwards."""
-    raw = empty_warehouse(spark).raw
+    inbox, raw = _inbox(spark, data_dir), empty_warehouse(spark).raw
     raw.append(read_raw_trips(spark, data_dir))
-    for _, delivery in split_deliveries(_inbox(spark, data_dir)):
+    for _, delivery in split_deliveries(inbox):
         raw.append(delivery)
     return raw.read()
 

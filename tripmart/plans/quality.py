@@ -5,18 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.fact import average_speed
-from tripmart.operators.flags import FLAG_INPUTS, flag_trips
-from tripmart.operators.incremental import LOOKBACK_DAYS, lookback_slice
+from tripmart.operators.marts import report_totals, reports_from_totals
 from tripmart.plans import models
-from tripmart.plans.inputs import empty_warehouse, latest_valid_pickup, stored_fact
-from tripmart.quality import codes, freshness, profiling, recent, screening
+from tripmart.plans.inputs import built_models, empty_warehouse, stored_fact
+from tripmart.quality import codes, freshness, profiling, screening
 from tripmart.quality.report import quality_report
 from tripmart.quality.suites import FULLY_USED, LOOKUP_OF, MODEL_SUITES, lookup_suites, source_checks
-from tripmart.schemas import RAW_PICKUP
 from tripmart.sources.scratch import materialize, scratch_folder
 from tripmart.sources.tables import read_lookups, read_raw_trips, read_table
+from tripmart.warehouse.checks import assert_recent
 from tripmart.warehouse.views import define_models
 
 SCHEDULED_RUNS = tuple(datetime(2025, month, 1, 8) for month in (5, 6, 7))
@@ -50,26 +47,21 @@ def lookup_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the 38 checks on the built models."""
+    fact = stored_fact(spark, data_dir)
     built = define_models(
         read_raw_trips(spark, data_dir),
         read_lookups(spark, data_dir),
         cleaned=models.clean_trips(spark, data_dir),
-        fact=stored_fact(spark, data_dir),
+        fact=fact,
+        reports=reports_from_totals(materialize(report_totals(fact), "totals")),
     )
     report = quality_report(built, MODEL_SUITES)
     return report.withColumnsRenamed({"table_name": "model", "checked_rows": "model_rows"})
 
 
 def recent_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five assertions on the last 35 days of the models, of which only those days are built."""
-    raw, mark = read_raw_trips(spark, data_dir), latest_valid_pickup(spark, data_dir)
-    # A lookback leaves out its boundary day, which the assertions include.
-    latest = lookback_slice(raw, RAW_PICKUP, mark, LOOKBACK_DAYS + 1)
-    cleaned = materialize(clean_trips(latest, ["trip_id", *FLAG_INPUTS]), "cleaned")
-    flagged = flag_trips(cleaned)
-    # Labels neither add nor drop trips, so the fact's speeds can be checked without the lookups.
-    fact = average_speed(flagged)
-    report = recent.recent_assertions(models.recompute_totals(spark, data_dir), cleaned, flagged, fact)
+    """Build and store the models from all history, and run the five assertions on their last 35 days."""
+    report = assert_recent(read_raw_trips(spark, data_dir), built_models(spark, data_dir))
     return report.selectExpr("check_name", "checked_rows AS recent_rows", "violations", "status")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import literal, named, stack, with_columns
 from tripmart.quality.checks import RowCheck, join_parents, violates_any
-from tripmart.sources.deliveries import delivery_months, delivery_rows
+from tripmart.sources.deliveries import UnfitDelivery, delivery_months, delivery_rows
 from tripmart.sources.scratch import materialize
 from tripmart.sources.stored import StoredTable
 
@@ -44,6 +44,13 @@ def delivery_verdicts(trips: DataFrame, checks: Sequence[RowCheck]) -> DataFrame
     return with_columns(verdicts, status="if(failed_checks = 0, 'accepted', 'blocked')")
 
 
+def require_flawless(trips: DataFrame, checks: Sequence[RowCheck]) -> None:
+    """Raise UnfitDelivery if any row breaks a check."""
+    blocked = delivery_verdicts(trips, checks).where("status = 'blocked'").collect()
+    if blocked:
+        raise UnfitDelivery("; ".join(f"{row.file_month}: {row.violating_rows} rows break checks" for row in blocked))
+
+
 def failures_by_delivery(trips: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """One row per delivery and check that it fails, with the violations and their share of its rows."""
     counts = {f"_check_{i}": f"count_if({check.violated})" for i, check in enumerate(checks)}

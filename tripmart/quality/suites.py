@@ -29,6 +29,7 @@ from tripmart.schemas import (
     Lookups,
     lookup_key,
 )
+from tripmart.sources.scratch import materialize
 
 # The codes that the source documents.
 ACCEPTED_VALUES = {
@@ -96,9 +97,10 @@ def relationship_checks(lookups: Lookups) -> list[RowCheck]:
 
 
 def usage_checks(raw: DataFrame) -> dict[str, RowCheck]:
-    """For each code table that should be fully used, the check that it is."""
+    """For each code table that should be fully used, the check that it is. One scan serves them all."""
+    used = materialize(raw.select(*FULLY_USED).distinct(), "used-codes")
     return {
-        LOOKUP_OF[column]: check_codes_used(lookup_key(LOOKUP_OF[column]), raw, column)
+        LOOKUP_OF[column]: check_codes_used(lookup_key(LOOKUP_OF[column]), used, column)
         for column in FULLY_USED
     }
 

@@ -1,18 +1,57 @@
-"""Monthly deliveries: Parquet files of raw trips, checked before they are let in."""
+"""Monthly deliveries: Parquet files of raw trips, each checked by its own schema before it is let in."""
 
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import literal, with_columns
+from tripmart.operators.joins import stack_tables
 from tripmart.schemas import RAW_TRIPS, RECORD_COLUMNS, Layout, ddl
+from tripmart.sources.files import parquet_footer
+from tripmart.sources.tables import inline_table
 
 # Narrower types that a declared type holds without changing any value.
-_WIDENS_FROM = {
-    "bigint": ("tinyint", "smallint", "int"),
-    "double": ("tinyint", "smallint", "int", "float"),
-}
+_WIDENS_FROM = {"bigint": ("tinyint", "smallint", "int")}
+_MONTH_IN_NAME = re.compile(r"(?<!\d)(?!0000)(\d{4})-(0[1-9]|1[0-2])(?![0-9A-Za-z])")
+_FOOTERS_AT_ONCE = 16
+
+
+@dataclass(frozen=True)
+class SourceFile:
+    """One file as it was sent. ``month`` is set if its rows have no ``file_month`` of their own."""
+
+    path: str
+    rows: int
+    month: date | None
+    problems: Mapping[str, str]  # by column
+
+    def __str__(self) -> str:
+        return f"{self.path}: {'; '.join(f'{name} {problem}' for name, problem in self.problems.items()) or 'fits'}"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The files that bring one month's records. One unfit file makes the whole delivery unfit."""
+
+    month: date | None  # unknown only for unfit files
+    files: Sequence[SourceFile]
+
+    @property
+    def fits(self) -> bool:
+        """Whether every file has every column of the raw table, with a type that fits."""
+        return not any(file.problems for file in self.files)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The delivery's rows, with the raw schema."""
+        return delivery_rows(_read_files(spark, self.files), self.month)
 
 
 class UnfitDelivery(ValueError):
@@ -20,28 +59,96 @@ class UnfitDelivery(ValueError):
 
 
 def read_delivery(spark: SparkSession, *paths: str, file_month: date | None = None) -> DataFrame:
-    """Read the files of a delivery with the raw schema, or raise UnfitDelivery.
+    """Read files or folders with the raw schema, or raise UnfitDelivery naming the unfit files.
 
     Columns are matched by name, in any order and case, so a reordered file cannot swap amounts.
-    ``file_month`` names a delivery whose files have no such column.
+    A file without a ``file_month`` column takes that argument, or else the YYYY-MM in its own or
+    its folder's name.
     """
-    required = RAW_TRIPS if file_month is None else RECORD_COLUMNS
-    layout = {name: RAW_TRIPS[name] for name in required}
-    found = spark.read.option("mergeSchema", True).parquet(*paths).dtypes
-    if problems := _layout_problems({name.lower(): kind for name, kind in found}, layout):
-        raise UnfitDelivery(f"{paths[0]}: {'; '.join(problems)}")
-    rows = spark.read.schema(ddl(layout)).parquet(*paths)
-    return rows if file_month is None else with_columns(rows, file_month=literal(file_month))
-
-
-def _layout_problems(found: Layout, declared: Layout) -> list[str]:
-    problems = []
-    for name, kind in declared.items():
+    return _read_files(spark, inspect_files(spark, paths, file_month))
+
+
+def find_deliveries(spark: SparkSession, *paths: str) -> list[Delivery]:
+    """The deliveries in some files or folders, fit or not, oldest first."""
+    files = inspect_files(spark, paths)
+    months_inside = _months_inside(spark, [f.path for f in files if not f.month and "file_month" not in f.problems])
+    by_month = defaultdict(list)
+    for file in files:
+        months = months_inside[_plain(file.path)]
+        if None in months:
+            file = replace(file, problems={**file.problems, "file_month": "is null in some rows"})
+        for month in months or [file.month]:
+            if month or file.problems:  # a fit file with neither rows nor a month brings nothing
+                by_month[month].append(file)
+    return [Delivery(month, by_month[month]) for month in sorted(by_month, key=lambda month: month or date.min)]
+
+
+def read_deliveries(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
+    """The rows of several fit deliveries."""
+    return stack_tables([delivery.read(spark) for delivery in deliveries] or [_read_files(spark, [])])
+
+
+def inspect_files(spark: SparkSession, paths: Sequence[str], file_month: date | None = None) -> list[SourceFile]:
+    """Judge every file under the paths by its own footer. No row is read."""
+    listed = spark.read.schema(ddl(RAW_TRIPS)).option("recursiveFileLookup", True).parquet(*paths).inputFiles()
+    files = sorted(map(unquote, listed))
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        footers = list(pool.map(partial(parquet_footer, spark), files))
+    examples = {footer.schema: file for file, footer in zip(files, footers) if footer.schema}
+    layouts = {schema: _layout_of(spark, file) for schema, file in examples.items()}
+    return [_judge(file, footer.rows, layouts.get(footer.schema, {}), file_month) for file, footer in zip(files, footers)]
+
+
+def _layout_of(spark: SparkSession, file: str) -> Layout:
+    try:
+        return {name.lower(): kind for name, kind in spark.read.parquet(_exactly(file)).dtypes}
+    except AnalysisException:  # repeated column names, or a type that Spark lacks
+        return {}
+
+
+def _judge(path: str, rows: int, found: Layout, file_month: date | None) -> SourceFile:
+    month = None if "file_month" in found else file_month or _month_in_name(path)
+    problems = {}
+    for name in RECORD_COLUMNS if month else RAW_TRIPS:
         if name not in found:
-            problems.append(f"{name} is missing")
-        elif found[name] not in (kind, *_WIDENS_FROM.get(kind, ())):
-            problems.append(f"{name} is {found[name]}, not {kind}")
-    return problems
+            problems[name] = "is missing"
+        elif found[name] not in (RAW_TRIPS[name], *_WIDENS_FROM.get(RAW_TRIPS[name], ())):
+            problems[name] = f"is {found[name]}, not {RAW_TRIPS[name]}"
+    return SourceFile(path, rows, month, problems)
+
+
+def _month_in_name(path: str) -> date | None:
+    named = _MONTH_IN_NAME.findall("/".join(path.split("/")[-2:]))
+    return date(*map(int, named[-1]), 1) if named else None
+
+
+def _months_inside(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[date]]:
+    months = defaultdict(list)
+    if paths:
+        cells = spark.read.schema("file_month date").parquet(*map(_exactly, paths))
+        for path, month in cells.select("_metadata.file_path", "file_month").distinct().collect():
+            months[_plain(unquote(path))].append(month)
+    return months
+
+
+def _read_files(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
+    if unfit := [str(file) for file in files if file.problems]:
+        raise UnfitDelivery("\n".join(unfit))
+    paths_by_month = defaultdict(list)
+    for file in files:
+        paths_by_month[file.month].append(_exactly(file.path))
+    scans = {month: spark.read.schema(ddl(RAW_TRIPS)).parquet(*paths) for month, paths in paths_by_month.items()}
+    dated = [with_columns(rows, file_month=literal(month)) if month else rows for month, rows in scans.items()]
+    return stack_tables(dated or [inline_table(spark, [], RAW_TRIPS)])
+
+
+def _exactly(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _plain(path: str) -> str:
+    return path.replace(":///", ":/", 1)
 
 
 def delivery_months(trips: DataFrame) -> list[date]:

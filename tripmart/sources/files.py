@@ -1,9 +1,20 @@
 """Small-file operations on any file system that Spark can read: local, HDFS or an object store."""
 
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+# Beside a published table, the folder that keeps its drafts and its earlier editions.
+EDITIONS = "_editions"
+
+
+class Footer(NamedTuple):
+    """What a Parquet file says about itself. A file that is not Parquet has no schema."""
+
+    schema: str | None
+    rows: int
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -43,6 +54,40 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
     move(spark, draft, file)
 
 
+def publish_table(rows: DataFrame, folder: str) -> None:
+    """Make the rows the contents of a plain Parquet folder, which never holds a mix of two editions.
+
+    The previous edition is not deleted, but kept under ``EDITIONS``.
+    """
+    spark, (parent, _, name) = rows.sparkSession, folder.rpartition("/")
+    draft = f"{parent}/{EDITIONS}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    if name in list_names(spark, parent):
+        move(spark, folder, f"{draft}-previous")
+    move(spark, draft, folder)
+
+
+def earlier_editions(spark: SparkSession, parent: str) -> list[str]:
+    """The drafts and superseded editions of the tables that were published in a folder."""
+    return [f"{parent}/{EDITIONS}/{name}" for name in list_names(spark, f"{parent}/{EDITIONS}")]
+
+
+def parquet_footer(spark: SparkSession, file: str) -> Footer:
+    """Read one file's footer directly, without a job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_resolve(spark, file)[1], spark._jsc.hadoopConfiguration())
+    try:
+        reader = parquet.ParquetFileReader.open(source)
+    except Py4JJavaError as error:
+        if "is not a Parquet file" not in str(error.java_exception.getMessage()):
+            raise
+        return Footer(None, 0)
+    try:
+        return Footer(reader.getFileMetaData().getSchema().toString(), reader.getRecordCount())
+    finally:
+        reader.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing is ever overwritten."""
     system, target_path = _resolve(spark, target)

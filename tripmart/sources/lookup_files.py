@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import literal, with_columns
 from tripmart.schemas import CODE_TABLES, LOOKUP_LINES, LOOKUP_TABLES, ddl, lookup_key
+from tripmart.sources.files import publish_table
 from tripmart.sources.tables import table_path
 
 ZONE_SEPARATOR = ","
@@ -87,11 +88,14 @@ def read_code_table(spark: SparkSession, path: str, table_name: str) -> DataFram
 
 
 def load_lookups(lines: DataFrame, table_names: Iterable[str], data_dir: str) -> None:
-    """Write lookups as typed tables of a new data folder, and bad lines to ``rejected_lines``."""
+    """Write lookups as typed tables of a data folder, in place of any earlier ones.
+
+    Bad lines go to ``rejected_lines``.
+    """
     for name in table_names:
         records, rejected = parse_lookup(lines, name)
-        records.write.parquet(table_path(data_dir, name))
-        rejected.write.parquet(f"{data_dir}/rejected_lines/{name}")
+        publish_table(records, table_path(data_dir, name))
+        publish_table(rejected, f"{data_dir}/rejected_lines/{name}")
 
 
 def unambiguous_records(records: DataFrame, table_name: str) -> DataFrame:

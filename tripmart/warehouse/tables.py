@@ -6,9 +6,11 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from tripmart.schemas import CLEANED_TRIPS, RAW_PICKUP, RAW_TRIPS, TRIP_FACT, Layout
+from tripmart.sources.files import earlier_editions
 from tripmart.sources.stored import StoredTable
 
 CHECK_RESULTS: Layout = {
+    "load_no": "bigint",
     "run_at": "timestamp_ntz",
     "table_name": "string",
     "column_name": "string",
@@ -18,22 +20,44 @@ CHECK_RESULTS: Layout = {
     "status": "string",
 }
 
+REFUSALS: Layout = {
+    "refused_at": "timestamp_ntz",
+    "file_month": "date",
+    "file_name": "string",
+    "row_count": "bigint",
+    "unfit_columns": "string",  # null for a sound file that was refused along with an unfit one
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Raw trips, the two stored models, and the check results of every run."""
+    """Raw trips, the two stored models, the check results of every run, refused files, and the reports."""
 
+    folder: str
     raw: StoredTable
     cleaned: StoredTable
     fact: StoredTable
     check_results: StoredTable
+    refusals: StoredTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
         """The warehouse in a folder, which need not exist yet."""
         return cls(
+            folder=folder,
             raw=StoredTable(spark, f"{folder}/raw_trips", RAW_TRIPS, RAW_PICKUP),
             cleaned=StoredTable(spark, f"{folder}/clean_trips", CLEANED_TRIPS, "meter_on"),
             fact=StoredTable(spark, f"{folder}/trip_fact", TRIP_FACT, "meter_on"),
             check_results=StoredTable(spark, f"{folder}/check_results", CHECK_RESULTS, "run_at"),
+            refusals=StoredTable(spark, f"{folder}/refusals", REFUSALS, "refused_at"),
         )
+
+    def report_folder(self, name: str) -> str:
+        """The plain Parquet folder of one report."""
+        return f"{self.folder}/reports/{name}"
+
+    def unused_folders(self) -> list[str]:
+        """All folders that no table or report uses any more, for a retention job to remove."""
+        tables = (self.raw, self.cleaned, self.fact, self.check_results, self.refusals)
+        superseded = [folder for table in tables for folder in table.unused_folders()]
+        return superseded + earlier_editions(self.raw.spark, f"{self.folder}/reports")

@@ -16,8 +16,10 @@ from tripmart.schemas import Lookups
 Models = Mapping[str, DataFrame]
 
 
-def define_models(raw: DataFrame, lookups: Lookups, cleaned: DataFrame, fact: DataFrame) -> Models:
-    """All models by name: the two stored ones as given, and the other ten as views."""
+def define_models(
+    raw: DataFrame, lookups: Lookups, cleaned: DataFrame, fact: DataFrame, reports: Models | None = None
+) -> Models:
+    """All models by name: the stored ones as given, and the others as views."""
     staged = stage_trips(raw)
     return {
         "stage_trips": staged,
@@ -26,7 +28,7 @@ def define_models(raw: DataFrame, lookups: Lookups, cleaned: DataFrame, fact: Da
         "flag_trips": flag_trips(cleaned),
         "enrich_zones": enrich_zones(lookups["zone_lookup"]),
         "trip_fact": fact,
-        **{name: report(fact) for name, report in REPORTS.items()},
+        **(reports or {name: report(fact) for name, report in REPORTS.items()}),
     }
 
 
