@@ -37,7 +37,7 @@ def test_a_short_block_between_boilerplate_goes_and_a_block_of_links_goes_howeve
 @pytest.mark.parametrize(
     "furniture",
     [
-        *(f"<{tag}><p>{REMARK}</p></{tag}>" for tag in ("nav", "aside", "footer", "form", "script", "style", "noscript")),
+        *(f"<{tag}><p>{REMARK}</p></{tag}>" for tag in "nav aside footer form script style noscript".split()),
         f'<section id="comments"><article><p>{REMARK}</p></article></section>',
         f'<div class="box cookieBanner">{REMARK}</div>',
         f'<div role="complementary">{REMARK}</div>',
@@ -58,6 +58,16 @@ def test_an_article_keeps_its_title_and_all_its_lines_however_odd():
     assert extracted(page) == ["Tides", "5 | 7 | 9", "low", "high"]
 
 
+def test_a_form_around_the_whole_page_is_no_furniture_but_a_lone_footer_is():
+    assert extracted(f"<form><nav>{REMARK}</nav><p>{FIRST}</p></form>") == [FIRST]
+    assert extracted(f"<footer><p>{FIRST}</p><p>{SECOND}</p></footer>") == []
+
+
+def test_an_article_outranks_the_rest_of_the_main_region():
+    assert extracted(f"<main><article>{FIRST}</article><h2>Readers write</h2><p>{REMARK}</p></main>") == [FIRST]
+    assert extracted(f"<main><p>Hm</p><p>{FIRST}</p></main><p>{REMARK}</p>") == ["Hm", FIRST]
+
+
 def test_a_teaser_does_not_displace_the_real_text():
     assert extracted(f"<div><p>{FIRST}</p><p>{SECOND}</p></div>{MENU}<article>Next: piers</article>") == [FIRST, SECOND]
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -38,14 +39,22 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Region(IntEnum):
+    """How strongly the markup declares some text to be what the page is about."""
+
+    UNDECLARED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 class Block(NamedTuple):
     """Text between two block-level tags, with references decoded and white space collapsed."""
 
     text: str
     link_density: float
     tag: str  # of the innermost block-level element
-    in_article: bool
-    in_furniture: bool
+    region: Region
+    furniture_depth: int  # of the innermost furniture around it; 0 if there is none
     shared_depth: int  # how many elements enclose both this block and the one before it
 
 
@@ -53,22 +62,26 @@ class _Element(NamedTuple):
     """An open element, with what holds for all text inside it."""
 
     tag: str = ""
+    depth: int = 1
     block_tag: str = ""
     unread: bool = False
     in_link: bool = False
-    in_article: bool = False
-    in_furniture: bool = False
+    region: Region = Region.UNDECLARED
+    furniture_depth: int = 0
 
     def child(self, tag: str, attributes: dict[str, str]) -> "_Element":
-        is_main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
+        is_main = "main" in (tag, attributes.get("role"))
+        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        furniture_depth = self.depth + 1 if _is_furniture(tag, attributes, self.region) else self.furniture_depth
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         return _Element(
             tag=tag,
+            depth=self.depth + 1,
             block_tag=tag if tag in BLOCK_TAGS else self.block_tag,
             unread=self.unread or hidden or tag in UNREAD_TAGS,
             in_link=self.in_link or (tag == "a" and "href" in attributes),
-            in_article=self.in_article or is_main or tag == "article",
-            in_furniture=not is_main and (self.in_furniture or _is_furniture(tag, attributes, self.in_article)),
+            region=Region.ARTICLE if is_article else Region.MAIN if is_main else self.region,
+            furniture_depth=0 if is_main else furniture_depth,
         )
 
 
@@ -79,10 +92,18 @@ def split_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return _without_page_wrappers(reader.blocks)
+
+
+def _without_page_wrappers(blocks: list[Block]) -> list[Block]:
+    """A form or "sidebar-layout" around the whole page, furniture and all, is no furniture itself."""
+    around_all = min((block.shared_depth for block in blocks[1:]), default=0)
+    if all(block.furniture_depth <= around_all for block in blocks):
+        return blocks
+    return [block if block.furniture_depth > around_all else block._replace(furniture_depth=0) for block in blocks]
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], region: Region) -> bool:
     if tag in ("html", "body"):
         return False
     marks = {tag} & FURNITURE_TAGS
@@ -91,7 +112,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         if not parts & LAYOUT_NAMES:
             marks |= parts & FURNITURE_NAMES
     # The header of an article holds its title, unlike the header of the page.
-    return bool(marks - {"header"} if in_article else marks)
+    return bool(marks - {"header"} if region else marks)
 
 
 class _BlockReader(HTMLParser):
@@ -128,13 +149,13 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         """Turn the text read since the last block into one, without any furniture inside its lines."""
         runs, self._runs = self._runs, []
-        if any(not element.in_furniture and data.strip() for data, element in runs):
-            runs = [(data, element) for data, element in runs if not element.in_furniture]
+        if any(not element.furniture_depth and data.strip() for data, element in runs):
+            runs = [(data, element) for data, element in runs if not element.furniture_depth]
         if not (text := " ".join("".join(data for data, _ in runs).split())):
             return
         linked = " ".join(" ".join(data for data, element in runs if element.in_link).split())
         first = next(element for data, element in runs if data.strip())
-        markup = (first.block_tag, first.in_article, first.in_furniture, self._shared_depth)
+        markup = (first.block_tag, first.region, first.furniture_depth, self._shared_depth)
         self.blocks.append(Block(text, min(len(linked) / len(text), 1.0), *markup))
         self._shared_depth = len(self._open)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 
 from tripmart.llm.batches import map_pieces
 from tripmart.llm.columns import text_or_empty
-from tripmart.llm.html_blocks import HEADING_TAGS, Block, split_blocks
+from tripmart.llm.html_blocks import HEADING_TAGS, Block, Region, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -54,7 +54,7 @@ class BlockRules:
 
     def judge(self, block: Block) -> Label:
         """Label a block without looking at any other."""
-        if block.in_furniture or block.link_density > self.max_link_density:
+        if block.furniture_depth or block.link_density > self.max_link_density:
             return Label.BOILERPLATE
         if len(block.text) < self.short_length:
             is_sentence = block.tag == "p" and block.text.endswith((".", "!", "?")) and "©" not in block.text
@@ -100,12 +100,13 @@ def content_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) ->
 def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
     labels = [rules.judge(block) for block in blocks]
     prose = [block for block, label in zip(blocks, labels) if label in (Label.CONTENT, Label.LIKELY)]
-    declared = [i for i, block in enumerate(blocks) if block.in_article and labels[i] is not Label.BOILERPLATE]
-    outside = sum(len(block.text) for block in prose if not block.in_article)
-
-    # An <article> is believed unless it is dwarfed by the prose around it, as a teaser would be.
-    if declared and 4 * sum(len(blocks[i].text) for i in declared) >= outside - rules.long_length:
-        return _within_article(labels, set(declared))
+    candidates = [i for i, label in enumerate(labels) if label is not Label.BOILERPLATE]
+    for region in (Region.ARTICLE, Region.MAIN):
+        declared = {i for i in candidates if blocks[i].region >= region}
+        outside = sum(len(block.text) for block in prose if block.region < region)
+        # A declared region is believed unless the prose around it dwarfs it, as it would a teaser.
+        if declared and 4 * sum(len(blocks[i].text) for i in declared) >= outside - rules.long_length:
+            return _within_article(labels, declared)
     if Label.CONTENT not in labels and prose:
         labels[blocks.index(max(prose, key=lambda block: len(block.text)))] = Label.CONTENT
     return labels
