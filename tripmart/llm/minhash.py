@@ -59,7 +59,8 @@ class MinHash:
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row for each set of hashes."""
-        factors, shifts = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.positions, 1), dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        factors, shifts = random.integers(1 << 32, size=(2, self.positions, 1), dtype=np.uint32)
         factors |= 1
         least = np.full((len(sets), self.positions), np.iinfo(np.uint32).max, np.uint32)
         for row, shingles in zip(least, sets):

@@ -76,7 +76,8 @@ def mix_sources(
         F.monotonically_increasing_id().alias("row"),
     )
     measured = materialize(measured, "mix-sizes")
-    totals = {row.source: row for row in measured.groupBy("source").agg(*named(size="sum(size)", rows="count(*)")).collect()}
+    by_source = measured.groupBy("source").agg(*named(size="sum(size)", rows="count(*)"))
+    totals = {row.source: row for row in by_source.collect()}
     targets = source_targets({source: totals[source].size for source in _in_order(totals)}, weights, budget, max_epochs)
     sources = [
         (source, stream, totals[source].size, target, round(target), ceil(totals[source].rows ** 0.5))

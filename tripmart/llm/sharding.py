@@ -17,7 +17,6 @@ from tripmart.llm.columns import literal_array, private_name
 from tripmart.llm.ordering import range_number
 from tripmart.sources.scratch import materialize
 
-RANGES_PER_SHARD = 128
 MEAN_ROWS_PER_RANGE = 1_000_000  # at most; very large shards get more ranges
 SAMPLES_PER_RANGE = 16
 OVERFULL = 2.5  # times the intended weight of a range
@@ -31,12 +30,15 @@ class Splitter(NamedTuple):
     tie: int
 
 
-def assign_shards(records: DataFrame, shards: int, *, key: Column, size: Column, tie: Column) -> DataFrame:
+def assign_shards(
+    records: DataFrame, shards: int, *, key: Column, size: Column, tie: Column, ranges_per_shard: int = 128
+) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to every row.
 
     Shards and slots ascend with ``key``, a whole number such as a hash of the text. Rows of one key
     share a shard unless that would spoil the balance; then a hash of ``tie``, usually the id,
-    divides them. A shard misses the mean size by a few percent at most, or by one record.
+    divides them. A shard misses the mean size by a few percent at most, or by one record. Only about
+    ``SAMPLES_PER_RANGE`` keys are fetched per range, so lower ``ranges_per_shard`` for very many shards.
 
     A null key counts as 0, and so does a null or negative size. Rows that repeat both key and tie
     get neighbouring slots of one shard. With fewer records than shards some shards stay empty, and
@@ -51,7 +53,7 @@ def assign_shards(records: DataFrame, shards: int, *, key: Column, size: Column,
     points = records.groupBy(position.alias("position")).agg(
         F.sum(F.greatest(size, F.lit(0))).alias("size"), F.count("*").alias("rows")
     )
-    ranges = _balanced_ranges(materialize(points, "shard-keys"), shards)
+    ranges = _balanced_ranges(materialize(points, "shard-keys"), shards * ranges_per_shard)
     shard_of = _deal(ranges, shards)
 
     number = private_name("range")
@@ -69,14 +71,14 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _balanced_ranges(points: DataFrame, shards: int) -> list[Row]:
+def _balanced_ranges(points: DataFrame, wanted: int) -> list[Row]:
     """The measurements of ranges, in key order, of which none is both overfull and divisible."""
     size, rows = points.agg(F.sum("size"), F.sum("rows")).first()
     if not rows:
         return []
     # No row weighs much less than the mean, so that a crowd of tiny rows also overfills a range.
     points = points.withColumn("weight", F.greatest("size", F.col("rows") * (size or 1) / rows / 4))
-    target = (size or 1) / max(shards * RANGES_PER_SHARD, rows / MEAN_ROWS_PER_RANGE)
+    target = (size or 1) / max(wanted, rows / MEAN_ROWS_PER_RANGE)
 
     splitters: list[Splitter] = []
     for attempt in count():

@@ -156,9 +156,8 @@ def _estimate(runs: DataFrame, shorter: DataFrame, min_divergence: float) -> Dat
         successors=f"count(*) {listed}",
     )
     retained = f"context_count * (listed_divergence + unlisted * ln(rest)) >= {min_divergence} * successors"
-    return runs.selectExpr(
-        "run", "count", "suffix_chance", f"if({retained}, smoothed, suffix_chance) AS chance", f"if({retained}, rest, 1) AS rest"
-    )
+    outcome = named(chance=f"if({retained}, smoothed, suffix_chance)", rest=f"if({retained}, rest, 1)")
+    return runs.select("run", "count", "suffix_chance", *outcome)
 
 
 def _gather(runs: DataFrame, **columns: str) -> Level:
