@@ -55,7 +55,8 @@ class PlainTree:
         return sum(log10(self.chance(tuple(tokens[max(i - 3, 0) : i]), tokens[i])) for i in range(1, len(tokens)))
 
 
-def test_scores_match_a_plain_tree_whose_distributions_add_up_to_one(spark):
+@pytest.mark.parametrize("head_size", [0, 20, 10_000])
+def test_scores_match_a_plain_tree_whose_distributions_add_up_to_one(spark, head_size):
     training, unseen = [phrased(seed) for seed in range(400)], [phrased(-seed - 0.5) for seed in range(40)]
     plain = PlainTree(training, min_count=3)
     alphabet = [run[0] for run in plain.counts if len(run) == 1] + ["never seen"]
@@ -64,17 +65,12 @@ def test_scores_match_a_plain_tree_whose_distributions_add_up_to_one(spark):
     assert plain.state(("in", "new", "york"))[0] and not plain.state(("city", "old", "york"))[0]
 
     texts = [*unseen, *training[:20], None, "never seen york"]
-    scored = train_suffix_tree(numbered(spark, training)).score(numbered(spark, texts))
+    tree = train_suffix_tree(numbered(spark, training), min_count=3, head_size=head_size)
+    assert max(len(gains) for _, gains in tree.head_weights.value) <= head_size
+    scored = tree.score(numbered(spark, texts))
     assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(list(map(plain.score, texts)))
 
 
-def test_the_minimum_share_bounds_the_levels_but_not_the_vocabulary(spark):
-    docs = numbered(spark, [phrased(seed) for seed in range(400)])
-    tree = train_suffix_tree(docs, min_share=0.05, max_context=1)
-    assert max(len(level.value["run"]) for level in tree.levels) <= 20 < tree.distinct_tokens
-    assert tree.score(docs).where("n_known <> n_tokens").isEmpty()
-
-
 def test_odd_rows_each_get_a_finite_score(spark):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     scored = train_suffix_tree(docs).score(docs).collect()

@@ -1,58 +1,51 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root of the tree is the add-one distribution of the whole vocabulary, which stays a distributed
-table. Each further level holds contexts one token longer. A context is retained only if its
-smoothed next-token distribution diverges significantly from that of its suffix, and each token is
-scored in the state of the longest retained suffix of what precedes it.
-
-All counts cover the whole training text. As in the published method, a run of tokens is considered
-only if it makes up a minimum share of that text; a state gives all rarer successors what its suffix
-gives them, scaled to the probability that is left. So no level has more than ``1 / min_share`` runs,
-and the levels can be broadcast whatever the size of the corpus.
+The root of the tree is the add-one distribution of the whole vocabulary, and each further level
+holds contexts one token longer. A context is retained only if its smoothed next-token distribution
+diverges significantly from that of its suffix. A state lists the successors that it has seen often
+enough, and gives all others what its suffix gives them, scaled to the probability that is left.
+
+Each token is scored in the state of the longest retained suffix of what precedes it. Every run of
+tokens stores only how it corrects the states of its suffixes, so that score is the sum of the
+corrections of all runs in a text. The tree is a distributed table that grows with the corpus. Its
+most frequent runs, which would be hot join keys, are broadcast; all the others are joined.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log10
+from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.llm.batches import list_array, map_pieces, offsets_of, pieces, struct_array
+from tripmart.llm.batches import list_array, map_pieces, pieces, struct_array
 from tripmart.llm.columns import private_name, with_fields
-from tripmart.llm.words import Words, owners
-from tripmart.operators.joins import never_broadcast
+from tripmart.llm.runs import Level, Tokens, run_keys
+from tripmart.llm.words import owners
+from tripmart.operators.joins import never_broadcast, null_safe_join, stack_tables
 from tripmart.sources.scratch import materialize
 
-# Tokens are 64-bit hashes of words. This one ends each text, and is the context of its first word.
-END = 0
 DISCOUNT = 0.9  # taken off every count in a context
 PRIOR = 2.0  # imagined occurrences of a context that follow the distribution of its suffix
-TALLIED_RUNS = 4_000_000  # a task sums about so many occurrences before it sends their counts
 
-# A level is a dict of arrays, one entry per run. "run" is ascending, and names a run: at the root by
-# its token, and above by the places in the level below of the run without its last token (the high
-# 32 bits) and without its first (the low 32 bits).
-Level = dict[str, np.ndarray]
-
-_PARTIAL_SCORES = "struct<tokens: bigint, log_counts: double, gain: double, rare: array<bigint>>"
+_PIECE_BYTES = 2 * 1024 * 1024
+_PARTIAL_SCORES = "struct<tokens: bigint, known: bigint, log_counts: double, gain: double, others: array<bigint>>"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained tree: the counts of all tokens, their total and number, and the broadcast levels."""
+    """A trained tree, with the number of training tokens and of different ones."""
 
-    vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
-    levels: Sequence[Broadcast]
+    levels: Sequence[Level]
+    head_weights: Broadcast  # per level, log_count and gain of its head runs
+    other_weights: DataFrame  # key, log_count (null but for single tokens) and gain of all other runs
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Replace the text column by ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -61,27 +54,23 @@ class SuffixTree:
         by the root alone. A null or blank text is just the end. Every row is scored on its own,
         repeated or not. Other columns are kept unless they have one of the four names.
         """
-        row, partial_scores = private_name("row"), private_name("partial")
-        walked = map_pieces(F.col(text_column), _Walker(self.levels).score, _PARTIAL_SCORES)
-        rows = docs.withColumns({partial_scores: walked, row: F.monotonically_increasing_id()}).drop(text_column)
+        row, near, far = map(private_name, ("row", "near", "far"))
+        score_heads = partial(_score_heads, levels=self.levels, weights=self.head_weights)
+        walked = map_pieces(F.col(text_column), score_heads, _PARTIAL_SCORES, _PIECE_BYTES)
+        rows = docs.withColumns({near: walked, row: F.monotonically_increasing_id()}).drop(text_column)
         rows = materialize(rows, "partial-scores")
 
-        # Frequent tokens were looked up on the spot, so no key of this join is hot.
-        rare = rows.selectExpr(row, f"explode({partial_scores}.rare) AS run")
-        found = rare.join(never_broadcast(self.vocabulary), "run").groupBy(row)
-        looked_up = private_name("rare")
-        found = found.agg(*named(**{looked_up: "struct(count(*) AS known, sum(log10(count + 1)) AS log_counts)"}))
+        wanted = rows.selectExpr(row, f"explode({near}.others) AS key")
+        sums = "struct(count(log_count) AS known, sum(log_count) AS log_counts, sum(gain) AS gain)"
+        joined = wanted.join(never_broadcast(self.other_weights), "key").groupBy(row).agg(*named(**{far: sums}))
+
+        def total(part: str) -> str:
+            return f"({near}.{part} + coalesce({far}.{part}, 0))"
 
-        own, other = F.col(partial_scores), F.col(looked_up)
-        log_counts = own.log_counts + F.coalesce(other.log_counts, F.lit(0.0))
-        base = log_counts - own.tokens * log10(self.tokens + self.distinct_tokens + 1)
-        scores = F.struct(
-            own.tokens.alias("n_tokens"),
-            (own.tokens - F.size(own.rare) + F.coalesce(other.known, F.lit(0))).alias("n_known"),
-            base.alias("base_score"),
-            (base + own.gain).alias("score"),
-        )
-        return with_fields(rows.join(never_broadcast(found), row, "left"), scores).drop(row, partial_scores, looked_up)
+        base = f"{total('log_counts')} - {near}.tokens * {log10(self.tokens + self.distinct_tokens + 1)}D"
+        scores = named(n_tokens=f"{near}.tokens", n_known=total("known"))
+        scores += named(base_score=base, score=f"{base} + {total('gain')}")
+        return with_fields(rows.join(never_broadcast(joined), row, "left"), F.struct(*scores)).drop(row, near, far)
 
 
 def train_suffix_tree(
@@ -89,146 +78,122 @@ def train_suffix_tree(
     text_column: str = "text",
     *,
     max_context: int = 3,
-    min_share: float = 1e-6,
-    min_count: int = 3,
+    min_count: int = 16,
     min_divergence: float = 4.0,
+    head_size: int = 400_000,
 ) -> SuffixTree:
-    """Learn a tree from whole texts, with A-Z in lower case; one pass over them per level.
+    """Learn a tree from all of every text, with A-Z in lower case; one pass over them per level.
+
+    A context lists the successors that follow it ``min_count`` times. It is retained if its
+    Kullback-Leibler divergence from its suffix, summed over its occurrences, is ``min_divergence``
+    nats per listed successor. ``head_size`` bounds the runs per level that are broadcast, and does
+    not change any score.
 
-    A context is retained if its Kullback-Leibler divergence from its suffix, summed over its
-    occurrences, is at least ``min_divergence`` nats for each successor that it lists. A null text
-    counts as an empty one, and a repeated one as often as it occurs. With no rows at all, every
-    token is unknown and has probability 1.
+    A null text counts as an empty one, and a repeated one as often as it occurs. With no rows at
+    all, every token is unknown and has probability 1.
     """
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(text_column).alias("text"))
     vocabulary = materialize(_count_runs(texts, []), "vocabulary")
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    is_frequent = f"count >= {max(min_count, ceil(min_share * tokens))}"
+    root = with_columns(vocabulary, log_count="log10(count + 1)", chance=f"(count + 1) / {tokens + distinct + 1}")
 
-    runs = with_columns(vocabulary.where(is_frequent), chance=f"(count + 1) / {tokens + distinct + 1}")
-    levels = [context.broadcast(_gather(runs, weight="log10(count + 1)"))]
-    while len(levels) <= max_context and len(levels[-1].value["run"]):
-        shorter = runs.withColumn("place", _place_in(levels[-1], F.col("run")))
-        longer = materialize(_count_runs(texts, levels).where(is_frequent), "run-counts")
-        runs = materialize(_estimate(longer, shorter, min_divergence), "tree-level")
-        levels.append(context.broadcast(_gather(runs, weight="log10(chance / suffix_chance)", rest="log10(rest)")))
-    return SuffixTree(vocabulary, tokens, distinct, levels)
+    tables = [root.where(f"count >= {min_count}")]
+    levels = [Level.of(tables[0], head_size)]
+    while len(levels) <= max_context:
+        longer = _count_runs(texts, levels).where(f"count >= {min_count}")
+        tables.append(materialize(_next_level(longer, tables[-1], levels, min_divergence), "tree-level"))
+        levels.append(Level.of(tables[-1], head_size))
 
+    weights = materialize(_weights(tables, levels), "tree-weights")
+    heads = [weights.where(f"head_of = {number}").toArrow().sort_by("key") for number in range(len(levels))]
+    head_weights = [(head["log_count"].drop_null().to_numpy(), head["gain"].to_numpy()) for head in heads]
+    others = stack_tables([weights.where("head_of IS NULL"), root.where(f"count < {min_count}")])
+    broadcast = docs.sparkSession.sparkContext.broadcast(head_weights)
+    return SuffixTree(tokens, distinct, levels, broadcast, others.select("key", "log_count", "gain"))
 
-def _count_runs(texts: DataFrame, levels: Sequence[Broadcast]) -> DataFrame:
-    """How often each run occurs that extends the levels: its two shorter parts must be in the last."""
-    tallies = texts.mapInArrow(partial(_tally, walker=_Walker(levels)), "run long, count long")
-    return tallies.groupBy("run").agg(*named(count="sum(count)"))
 
+def _count_runs(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """Count all tokens, or else the runs whose context and suffix may both be in the last level."""
+    layout = ["context", "suffix"] if levels else ["key"]
 
-def _tally(batches: Iterator[pa.RecordBatch], walker: "_Walker") -> Iterator[pa.RecordBatch]:
-    def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(runs), return_counts=True)), names=["run", "count"])
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, _PIECE_BYTES):
+            tokens = Tokens(piece["text"])
+            if levels:
+                *_, found = tokens.walk(levels)
+                _, contexts, suffixes = tokens.overlaps(levels[-1].sift(found))
+                yield pa.record_batch([contexts, suffixes], names=layout)
+            else:
+                yield pa.record_batch([tokens.keys[tokens.predicted]], names=layout)
 
-    waiting = []
-    for piece in pieces(batches):
-        waiting.append(walker.extensions(piece["text"]))
-        if sum(map(len, waiting)) >= TALLIED_RUNS:
-            yield from pieces([counted(waiting)])
-            waiting = []
-    if waiting:
-        yield from pieces([counted(waiting)])
+    return texts.mapInArrow(occurrences, ", ".join(f"{name} long" for name in layout)).groupBy(*layout).count()
 
 
-def _estimate(runs: DataFrame, shorter: DataFrame, min_divergence: float) -> DataFrame:
-    """Add each run's ``chance`` in its context, and the factor ``rest`` for that context's other successors.
+def _next_level(runs: DataFrame, shorter: DataFrame, levels: Sequence[Level], min_divergence: float) -> DataFrame:
+    """Each run's ``chance`` in its context, and the factor ``rest`` for that context's other successors.
 
     A context that fails the divergence test takes over the distribution of its suffix.
     """
-    contexts = shorter.selectExpr("place AS context", "count AS context_count")
-    suffixes = shorter.selectExpr("place AS suffix", "chance AS suffix_chance")
-    runs = with_columns(runs, context="shiftright(run, 32)", suffix="run & 4294967295")
+    below, length = levels[-1], len(levels) + 1
+
+    def names(keys: pa.Array) -> pa.Array:
+        return pa.array(below.look_up(np.arange(len(keys)), keys.to_numpy()).names)
+
+    def keys(parts: pa.StructArray) -> pa.Array:
+        return pa.array(run_keys(*(part.to_numpy() for part in parts.flatten()), length))
+
+    shorter = shorter.withColumn("name", map_pieces(F.col("key"), names, "bigint"))
+    contexts = shorter.selectExpr("name AS context", "key AS context_key", "count AS context_count")
+    suffixes = shorter.selectExpr("name AS suffix", "chance AS suffix_chance")
     runs = runs.join(never_broadcast(suffixes), "suffix").join(never_broadcast(contexts), "context")
-    runs = with_columns(runs, smoothed=f"(count - {DISCOUNT}D + {PRIOR}D * suffix_chance) / (context_count + {PRIOR}D)")
-
-    listed = "OVER (PARTITION BY context)"  # no more rows than the level has
-    runs = with_columns(
-        runs,
-        unlisted=f"1 - sum(smoothed) {listed}",
-        rest=f"(1 - sum(smoothed) {listed}) / (1 - sum(suffix_chance) {listed})",
-        listed_divergence=f"sum(smoothed * ln(smoothed / suffix_chance)) {listed}",
-        successors=f"count(*) {listed}",
+    smoothed = f"(count - {DISCOUNT}D + {PRIOR}D * suffix_chance) / (context_count + {PRIOR}D)"
+    runs = materialize(with_columns(runs, smoothed=smoothed), "successors")
+
+    rest = "(1 - sum(smoothed)) / (1 - sum(suffix_chance))"
+    divergence = f"sum(smoothed * ln(smoothed / suffix_chance)) + (1 - sum(smoothed)) * ln({rest})"
+    retained = f"max(context_count) * ({divergence}) >= {min_divergence} * count(*)"
+    states = runs.groupBy("context").agg(*named(rest=rest, retained=retained))
+    return null_safe_join(runs, never_broadcast(states), ["context"]).select(
+        map_pieces(F.struct("context", "suffix"), keys, "bigint").alias("key"),
+        *("context_key", "count", "suffix_chance"),
+        *named(chance="if(retained, smoothed, suffix_chance)", rest="if(retained, rest, 1)"),
     )
-    retained = f"context_count * (listed_divergence + unlisted * ln(rest)) >= {min_divergence} * successors"
-    outcome = named(chance=f"if({retained}, smoothed, suffix_chance)", rest=f"if({retained}, rest, 1)")
-    return runs.select("run", "count", "suffix_chance", *outcome)
-
-
-def _gather(runs: DataFrame, **columns: str) -> Level:
-    table = runs.select("run", *named(**columns)).toArrow().sort_by("run")
-    return {name: table[name].to_numpy() for name in table.column_names}
-
-
-def _place_in(level: Broadcast, run: Column) -> Column:
-    return map_pieces(run, lambda runs: pa.array(level.value["run"].searchsorted(runs.to_numpy())), "bigint")
-
-
-class _Walker:
-    """Follows all tokens of some texts down the levels at once."""
-
-    def __init__(self, levels: Sequence[Broadcast]) -> None:
-        self._levels = list(levels)
-        self._indexes: list[pd.Index] = []
-
-    def extensions(self, texts: pa.Array) -> np.ndarray:
-        """Every occurrence of a run that could belong to the next level."""
-        tokens, scored, _ = _tokenize(texts)
-        places = self._places(tokens, scored)
-        return _longer_runs(places[-1], scored)[1] if places else tokens[scored]
-
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        """Per text: what the levels know of its probability, and the tokens that are in none."""
-        tokens, scored, lengths = _tokenize(texts)
-        places = self._places(tokens, scored)
-        text_of = owners(lengths)
-
-        def total(where: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(text_of[where], weights, len(texts))
-
-        # Each deeper state corrects the one before, so the corrections add up to the deepest state's.
-        gain = np.zeros(len(texts))
-        for below, level, contexts, runs in zip(self._levels, self._levels[1:], places, places[1:]):
-            rests = np.zeros(len(below.value["run"]))
-            rests[level.value["run"] >> 32] = level.value["rest"]
-            context, listed = np.roll(contexts, 1), runs >= 0
-            unlisted = scored & ~listed & (context >= 0)
-            gain += total(listed, level.value["weight"][runs[listed]]) + total(unlisted, rests[context[unlisted]])
-
-        frequent, rare = scored & (places[0] >= 0), scored & (places[0] < 0)
-        return struct_array(
-            tokens=total(scored),
-            log_counts=total(frequent, self._levels[0].value["weight"][places[0][frequent]]).astype(float),
-            gain=gain,
-            rare=list_array(tokens[rare], total(rare)),
-        )
-
-    def _places(self, tokens: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:
-        """For each level and token, the place of the run that ends at the token; -1 if it has none."""
-        self._indexes = self._indexes or [pd.Index(level.value["run"]) for level in self._levels]
-        places: list[np.ndarray] = []
-        for index in self._indexes:
-            ends, runs = _longer_runs(places[-1], scored) if places else (slice(None), tokens)
-            places.append(np.full(len(tokens), -1))
-            places[-1][ends] = index.get_indexer(runs)
-        return places
-
-
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, each text between two ends; which are scored (all but each first); how many per text."""
-    words = Words.of(pc.ascii_lower(texts))
-    tokens = np.insert(words.hashes().view(np.int64), np.repeat(offsets_of(words.lengths), 2)[1:-1], END)
-    scored = np.ones(len(tokens), bool)
-    scored[offsets_of(words.lengths + 2)[:-1]] = False
-    return tokens, scored, words.lengths + 2
-
-
-def _longer_runs(places: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two runs of a level overlap inside one text, and the longer run that they form there."""
-    ends = 1 + np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0) & scored[1:])
-    return ends, places[ends - 1] << 32 | places[ends]
+
+
+def _weights(tables: Sequence[DataFrame], levels: Sequence[Level]) -> DataFrame:
+    """Per run, its ``gain``: what it adds to a text's log10 probability wherever it occurs.
+
+    As a context it scales the next token by ``rest``. As a successor it undoes its own context's
+    scaling, and replaces the chance under the suffix by its own.
+    """
+    parts = []
+    for number, (runs, level) in enumerate(zip(tables, levels)):
+        head_of = f"if(count >= {level.head_from}, {number}, NULL) AS head_of"
+        if number == 0:
+            parts.append(runs.selectExpr("key", head_of, "log_count", "0D AS gain"))
+        else:
+            parts.append(runs.selectExpr("key", head_of, "log10(chance / suffix_chance / rest) AS gain"))
+            parts.append(runs.groupBy(*named(key="context_key")).agg(*named(gain="log10(max(rest))")))
+    totals = named(head_of="max(head_of)", log_count="max(log_count)", gain="sum(gain)")
+    return stack_tables(parts).groupBy("key").agg(*totals)
+
+
+def _score_heads(texts: pa.Array, levels: Sequence[Level], weights: Broadcast) -> pa.StructArray:
+    """Per text: the sums over its head runs, and the keys of the others that have to be looked up."""
+    tokens = Tokens(texts)
+    text_of = owners(tokens.lengths)
+    scores, others, other_texts = {"tokens": tokens.lengths - 1}, [], []
+    gain = np.zeros(len(texts))
+    for found, (log_counts, gains) in zip(tokens.walk(levels), weights.value):
+        predicted = tokens.predicted[found.ends]
+        in_head, elsewhere = predicted & (found.places >= 0), predicted & (found.places < 0)
+        total = partial(np.bincount, text_of[found.ends[in_head]], minlength=len(texts))
+        if not others:
+            scores |= {"known": total(), "log_counts": total(log_counts[found.places[in_head]]).astype(float)}
+        gain += total(gains[found.places[in_head]])
+        others.append(found.keys[elsewhere])
+        other_texts.append(text_of[found.ends[elsewhere]])
+
+    others, other_texts = np.concatenate(others), np.concatenate(other_texts)
+    listed = list_array(others[other_texts.argsort(kind="stable")], np.bincount(other_texts, minlength=len(texts)))
+    return struct_array(**scores, gain=gain, others=listed)
