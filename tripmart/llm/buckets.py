@@ -12,12 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.operators.joins import never_broadcast
+from tripmart.operators.joins import never_broadcast, null_safe_join
 
 BLOCK_ROWS = 1024
 _MATRIX_COLUMNS = 2048
 
 
+def join_back(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate of them by ``key``, in a way that lets Spark split a hot key.
+
+    It only splits joins whose sides both have a shuffle of their own, which null-safe keys ensure.
+    """
+    return null_safe_join(rows, never_broadcast(summary), [key])
+
+
 def candidate_groups(keys: DataFrame) -> DataFrame:
     """Rows of ``node`` and ``leader`` in which any two nodes that share a ``key`` share a leader.
 
@@ -25,7 +33,7 @@ def candidate_groups(keys: DataFrame) -> DataFrame:
     """
     buckets = keys.groupBy("key").agg(*named(leader="min(node)", members="count(*)"))
     shared = buckets.where("members > 1").drop("members")
-    return keys.join(never_broadcast(shared), "key").select("node", "leader").distinct()
+    return join_back(keys, shared, "key").select("node", "leader").distinct()
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def in_blocks(members: DataFrame) -> DataFrame:
     )
     lot = "xxhash64(node, leader)"
     blocked = with_columns(
-        members.join(never_broadcast(counts.where("unsettled_blocks > 0")), "leader"),
+        join_back(members, counts.where("unsettled_blocks > 0"), "leader"),
         block=f"if(settled, unsettled_blocks + pmod({lot}, settled_blocks), pmod({lot}, unsettled_blocks))",
         partners="unsettled_blocks + if(settled, 0, settled_blocks)",
     )
@@ -99,6 +107,6 @@ def compare_blocks(
     def run(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         return compare(Tile(members.combine_chunks(), key[1].as_py(), key[2].as_py()))
 
-    meetings = blocked.selectExpr("*", f"{'block' if own_block_only else 'explode(sequence(0, partners - 1))'} AS other")
+    meetings = with_columns(blocked, other="block" if own_block_only else "explode(sequence(0, partners - 1))")
     tiles = with_columns(meetings, low="least(block, other)", high="greatest(block, other)")
     return tiles.groupBy("leader", "low", "high").applyInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import named, with_columns
 from tripmart.llm.batches import list_array, map_pieces
-from tripmart.llm.buckets import BLOCK_ROWS, Tile, candidate_groups, compare_blocks, in_blocks
+from tripmart.llm.buckets import BLOCK_ROWS, Tile, candidate_groups, compare_blocks, in_blocks, join_back
 from tripmart.llm.words import owners, scramble
 from tripmart.operators.components import connected_components
 from tripmart.operators.joins import never_broadcast
@@ -103,7 +103,7 @@ def near_duplicate_vectors(
         described.join(never_broadcast(components), "node", "left"), component="coalesce(component, node)"
     )
     names = described.groupBy("component").agg(*named(smallest_id="min(first_id)"))
-    named_nodes = described.join(never_broadcast(names), "component")
+    named_nodes = join_back(described, names, "component")
     results = rows.join(never_broadcast(named_nodes), "content", "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
@@ -123,8 +123,8 @@ def _links(nodes: DataFrame, min_cosine: float, miss_rate: float, block_rows: in
     leaders = members.groupBy("node").agg(*named(leaders="collect_list(leader)"))  # at most one per table
     payloads = nodes.select("node", "embedding", "copies").join(never_broadcast(leaders), "node")
     blocked = in_blocks(with_columns(members, load=f"1 / {block_rows}", settled="false"))
-    compare = partial(_compare, min_cosine=min_cosine)
-    return compare_blocks(blocked.join(never_broadcast(payloads), "node"), compare, "node long, root long, partners long")
+    loaded = blocked.join(never_broadcast(payloads), "node")
+    return compare_blocks(loaded, partial(_compare, min_cosine=min_cosine), "node long, root long, partners long")
 
 
 def _compare(tile: Tile, min_cosine: float) -> pa.Table:

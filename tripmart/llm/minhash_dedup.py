@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import named, with_columns
 from tripmart.llm.batches import map_pieces
-from tripmart.llm.buckets import BLOCK_ROWS, Tile, candidate_groups, compare_blocks, in_blocks
+from tripmart.llm.buckets import BLOCK_ROWS, Tile, candidate_groups, compare_blocks, in_blocks, join_back
 from tripmart.llm.columns import private_name, row_identity, with_fields
 from tripmart.llm.minhash import SKETCH, HammingIndex, MinHash, hamming_distances, shingle_sets, signature_matrix
 from tripmart.operators.components import connected_components
@@ -80,10 +80,9 @@ def _with_keepers(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataF
     sets = sets.agg(*named(identity="min(identity)")).withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(sets, "shingle-sets")
 
-    components = never_broadcast(_components(nodes, texts, likeness, block_rows))
-    placed = nodes.join(components, "node", "left").selectExpr("digest", "identity", "coalesce(component, node) AS component")
+    placed = _with_component(nodes, _components(nodes, texts, likeness, block_rows))
     keepers = placed.groupBy("component").agg(*named(keeper="min(identity)"))
-    keeper_of_set = placed.join(never_broadcast(keepers), "component").select("digest", "keeper")
+    keeper_of_set = join_back(placed, keepers, "component").select("digest", "keeper")
     return sketches.join(never_broadcast(keeper_of_set), "digest", "left").selectExpr(
         "identity", "n_shingles", "coalesce(keeper, identity) AS keeper"
     )
@@ -105,7 +104,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, block_ro
     crowds = blocked.where("partners > 1").select("node", "leader", "load")
     if crowds.isEmpty():
         return components
-    other_links = compare_blocks(in_blocks(_settle(crowds, components)).join(payloads, "node"), confirm, "a long, b long")
+    reblocked = in_blocks(_settle(crowds, components))
+    other_links = compare_blocks(reblocked.join(payloads, "node"), confirm, "a long, b long")
     return connected_components(other_links.union(components.select("node", "component")))
 
 
@@ -117,12 +117,16 @@ def _payloads(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(found.join(never_broadcast(candidates.drop("identity")), "node"), "candidate-texts")
 
 
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    return with_columns(nodes.join(never_broadcast(components), "node", "left"), component="coalesce(component, node)")
+
+
 def _settle(crowds: DataFrame, components: DataFrame) -> DataFrame:
     """Mark as ``settled`` the members that belong to the largest component of their group."""
-    placed = with_columns(crowds.join(never_broadcast(components), "node", "left"), component="coalesce(component, node)")
+    placed = _with_component(crowds, components)
     sizes = placed.groupBy("leader", "component").count()
     largest = sizes.groupBy("leader").agg(*named(largest="max(struct(count, component)).component"))
-    marked = placed.join(never_broadcast(largest), "leader")
+    marked = join_back(placed, largest, "leader")
     return materialize(marked.selectExpr("node", "leader", "load", "component = largest AS settled"), "crowds")
 
 
