@@ -81,7 +81,8 @@ def test_reports_follow_every_change_and_answer_the_dashboard(spark, run, wareho
     unused = set(map(Path, warehouse.unused_folders()))
     needed = {path.name for path in Path(warehouse.folder).rglob("*.parquet") if path.parent not in unused}
     tables = [table.read() for table in (warehouse.raw, warehouse.cleaned, warehouse.fact, warehouse.check_results)]
-    assert needed == {Path(file).name for df in (*tables, *read_reports(warehouse).values()) for file in df.inputFiles()}
+    current = [*tables, *read_reports(warehouse).values()]
+    assert needed == {Path(file).name for table in current for file in table.inputFiles()}
 
 
 def test_a_future_mark_and_an_unfit_file_are_reported_by_ingest(run, warehouse, tmp_path, caplog):

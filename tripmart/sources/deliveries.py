@@ -96,7 +96,7 @@ def inspect_files(spark: SparkSession, paths: Sequence[str], file_month: date |
         footers = list(pool.map(partial(parquet_footer, spark), files))
     examples = {footer.schema: file for file, footer in zip(files, footers) if footer.schema}
     layouts = {schema: _layout_of(spark, file) for schema, file in examples.items()}
-    return [_judge(file, footer.rows, layouts.get(footer.schema, {}), file_month) for file, footer in zip(files, footers)]
+    return [_judge(file, rows, layouts.get(schema, {}), file_month) for file, (schema, rows) in zip(files, footers)]
 
 
 def _layout_of(spark: SparkSession, file: str) -> Layout:
