@@ -13,6 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a
     constant factor each time, so even a long chain needs few passes and no node gathers all edges.
+    Every other pass goes by the nodes themselves, which folds a star around its smallest node at once.
     """
     edges = materialize(edges.selectExpr("a", "b"), "edges")
     merges: list[DataFrame] = []
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> str:
-        return f"struct(xxhash64({node}, {seed}) AS hash, {node} AS node)"
+        return f"struct({seed % 2} * xxhash64({node}, {seed}) AS hash, {node} AS node)"
 
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({lot('a')}, {lot('b')}) AS lot")
     return ends.groupBy("node").agg(*named(component="min(lot).node"))
