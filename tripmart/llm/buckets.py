@@ -86,7 +86,7 @@ class Tile:
         return counts.astype(np.int64)
 
     def roots(self, linked: np.ndarray) -> np.ndarray:
-        """For each member, one node that stands for all members connected to it by the links."""
+        """For each member, the first node of all members that are connected to it by the links."""
         rows, columns = np.nonzero(linked)
         a, b = self.left[rows], self.right[columns]
         root = np.arange(len(self.nodes))
@@ -105,7 +105,7 @@ def compare_blocks(
     """Call ``compare`` for each two blocks that must meet, or only for each block with itself."""
 
     def run(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return compare(Tile(members.combine_chunks(), key[1].as_py(), key[2].as_py()))
+        return compare(Tile(members.sort_by("node").combine_chunks(), key[1].as_py(), key[2].as_py()))
 
     meetings = with_columns(blocked, other="block" if own_block_only else "explode(sequence(0, partners - 1))")
     tiles = with_columns(meetings, low="least(block, other)", high="greatest(block, other)")

@@ -80,7 +80,9 @@ def _with_keepers(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataF
     sets = sets.agg(*named(identity="min(identity)")).withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(sets, "shingle-sets")
 
-    placed = _with_component(nodes, _components(nodes, texts, likeness, block_rows))
+    placed = nodes.selectExpr("digest", "identity", "node AS component")
+    for merges in _sweeps(nodes, texts, likeness, block_rows):
+        placed = _merge_components(placed, merges)
     keepers = placed.groupBy("component").agg(*named(keeper="min(identity)"))
     keeper_of_set = join_back(placed, keepers, "component").select("digest", "keeper")
     return sketches.join(never_broadcast(keeper_of_set), "digest", "left").selectExpr(
@@ -88,8 +90,8 @@ def _with_keepers(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataF
     )
 
 
-def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, block_rows: int) -> DataFrame:
-    """The ``component`` of every ``node`` that has a link."""
+def _sweeps(nodes: DataFrame, texts: DataFrame, likeness: Likeness, block_rows: int) -> list[DataFrame]:
+    """Tables of ``node`` and ``component``: of linked nodes, and perhaps one of linked components."""
     minhash = likeness.minhash
     index = HammingIndex(minhash.positions, minhash.radius(likeness.threshold, BEYOND_INDEX_RADIUS))
     keys = nodes.select("node", map_pieces(F.col("signature"), index.keys, "array<bigint>").alias("keys"))
@@ -103,10 +105,9 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, block_ro
     components = connected_components(inner_links)
     crowds = blocked.where("partners > 1").select("node", "leader", "load")
     if crowds.isEmpty():
-        return components
-    reblocked = in_blocks(_settle(crowds, components))
-    other_links = compare_blocks(reblocked.join(payloads, "node"), confirm, "a long, b long")
-    return connected_components(other_links.union(components.select("node", "component")))
+        return [components]
+    reblocked = with_columns(in_blocks(_settle(crowds, components)).join(payloads, "node"), node="component")
+    return [components, connected_components(compare_blocks(reblocked, confirm, "a long, b long"))]
 
 
 def _payloads(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -117,17 +118,18 @@ def _payloads(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(found.join(never_broadcast(candidates.drop("identity")), "node"), "candidate-texts")
 
 
-def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return with_columns(nodes.join(never_broadcast(components), "node", "left"), component="coalesce(component, node)")
+def _merge_components(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    renames = never_broadcast(merges.selectExpr("node AS component", "component AS merged"))
+    return with_columns(rows.join(renames, "component", "left"), component="coalesce(merged, component)").drop("merged")
 
 
 def _settle(crowds: DataFrame, components: DataFrame) -> DataFrame:
     """Mark as ``settled`` the members that belong to the largest component of their group."""
-    placed = _with_component(crowds, components)
+    placed = _merge_components(with_columns(crowds, component="node"), components)
     sizes = placed.groupBy("leader", "component").count()
     largest = sizes.groupBy("leader").agg(*named(largest="max(struct(count, component)).component"))
-    marked = join_back(placed, largest, "leader")
-    return materialize(marked.selectExpr("node", "leader", "load", "component = largest AS settled"), "crowds")
+    marked = with_columns(join_back(placed, largest, "leader"), settled="component = largest")
+    return materialize(marked.drop("largest"), "crowds")
 
 
 def _confirm(tile: Tile, likeness: Likeness, cutoff: int) -> pa.Table:
