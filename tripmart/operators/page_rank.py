@@ -1,8 +1,9 @@
 """Where a random walk over a weighted graph spends its time.
 
-Scores are proportional to the visits of one walker who starts at every node and stops instead of
-jumping. These are summed wave by wave: wave k is where the walkers are after k moves. Soon each wave
-is just a shrunken copy of the one before, and all later ones add up to a geometric series.
+Scores are proportional to the time spent at each node by walkers who start at every node, and stop
+instead of jumping. Their arrivals are summed wave by wave: wave k is where they are after changing
+node k times. Soon each wave is just a shrunken copy of the one before, and all later ones add up to
+a geometric series.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tripmart.sources.scratch import materialize
 # The errors of all scores add up to less than this.
 TOLERANCE = 1e-12
 
-_STEPS_PER_WRITE = 12
+_STEPS_PER_WRITE = 8
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -28,38 +29,51 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
         raise ValueError("damping must lie between 0 and 0.95")
     stored = materialize(_moves(edges, damping), "moves")
     moves = stored.repartition("node").sortWithinPartitions("node").persist()
-    walk = stored.where("node = target").selectExpr("node", "1D AS wave", "0D AS visits")
+    walk = stored.where("node = target").selectExpr("node", "1D AS wave", "0D AS arrivals")
     try:
         while True:
             for _ in range(_STEPS_PER_WRITE):
                 walk = _step(walk, moves)
             walk = materialize(walk, "walk")
-            visits, wave, previous = (total or 0.0 for total in walk.groupBy().sum("visits", "wave", "previous").first())
-            shrinkage = wave / previous if previous else 0.0
-            total = visits + wave / (1 - shrinkage)
-            misfit = walk.selectExpr(f"sum(abs(wave - {literal(shrinkage)} * previous))").first()[0] or 0.0
-            if 2 * misfit <= TOLERANCE * total * (1 - shrinkage) * (1 - damping):
-                return walk.selectExpr("node", f"(visits + wave / {literal(1 - shrinkage)}) / {literal(total)} AS score")
+            if (scores := _settled_scores(walk, damping)) is not None:
+                return scores
     finally:
         moves.unpersist()
 
 
+def _settled_scores(walk: DataFrame, damping: float) -> DataFrame | None:
+    """The scores if all later waves shrink as the last one did; None while that could err too much."""
+    shrinkage = walk.selectExpr("try_divide(sum(wave), sum(previous))").first()[0] or 0.0
+    time_spent = f"dwell * (arrivals + wave / {literal(1 - shrinkage)})"
+    total, misfit = walk.selectExpr(f"sum({time_spent})", f"sum(abs(wave - {literal(shrinkage)} * previous))").first()
+    if total and 2 * misfit > TOLERANCE * total * (1 - shrinkage) * (1 - damping):
+        return None
+    return walk.selectExpr("node", f"{time_spent} / {literal(total)} AS score")
+
+
 def _moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The chance of each move. Every node has one to itself, if only with chance 0."""
-    ends = edges.selectExpr(stack(["source", "weight"], [("source", "double(weight)"), ("target", "0D")]))
-    nodes = ends.groupBy("source").agg(*named(outflow="sum(weight)"))
-    along_edges = null_safe_join(edges, nodes, ["source"]).selectExpr(
-        "source AS node", "target", f"{literal(float(damping))} * weight / outflow AS chance"
+    """The chance that a walker goes on to each other node.
+
+    Every node also has a move to itself, of chance 0, with ``dwell``: how long an arrival stays there.
+    """
+    follows = literal(float(damping))
+    sides = [("source", "double(weight)", "source = target"), ("target", "0D", "false")]
+    ends = edges.selectExpr(stack(["source", "weight", "is_loop"], sides))
+    staying = f"coalesce({follows} * sum(weight) FILTER (WHERE is_loop) / sum(weight), 0)"
+    nodes = ends.groupBy("source").agg(*named(outflow="sum(weight)", dwell=f"1 / (1 - {staying})"))
+    onward = null_safe_join(edges.where("source <> target"), nodes, ["source"]).selectExpr(
+        "source AS node", "target", f"{follows} * dwell * weight / outflow AS chance", "NULL AS dwell"
     )
-    staying = nodes.selectExpr("source AS node", "source AS target", "0D AS chance")
-    return along_edges.union(staying).groupBy("node", "target").agg(*named(chance="sum(chance)"))
+    return onward.union(nodes.selectExpr("source AS node", "source AS target", "0D", "dwell"))
 
 
 def _step(walk: DataFrame, moves: DataFrame) -> DataFrame:
     # A node's move to itself hands on its own figures.
-    arrivals = named(
+    figures = named(
         wave="sum(wave * chance)",
         previous="max(if(node = target, wave, NULL))",
-        visits="max(if(node = target, visits + wave, NULL))",
+        arrivals="max(if(node = target, arrivals + wave, NULL))",
+        dwell="max(dwell)",
     )
-    return moves.join(never_broadcast(walk), "node").groupBy("target").agg(*arrivals).withColumnRenamed("target", "node")
+    flows = moves.join(never_broadcast(walk.drop("dwell")), "node")
+    return flows.groupBy("target").agg(*figures).withColumnRenamed("target", "node")
