@@ -23,6 +23,7 @@ TRICKY_TEXTS = [
     "café ́x Å ǅ ẞ ﬁ 한글 한",
     "a b c\u0085d\x1ce​f﻿g",
     "a" * 20_001,
+    " ".join(f"É{chr(first)}{chr(second)}" for first in range(33, 256) for second in (39, 60, 115, 223, 0x301, 0x338)),
     " ".join(f"a{chr(point)}b" for point in range(1, 0x20000, 7) if not 0xD800 <= point < 0xE000),
 ]
 

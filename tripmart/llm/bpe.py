@@ -29,6 +29,11 @@ from tripmart.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 300_000  # per task
 
+# Most words are Latin-1 letters with perhaps some ASCII after them. Nothing can combine with such
+# letters, so the Unicode rules need only be asked about each letter once.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_LEADING_LETTERS = re.compile(rf"[{_LETTERS}]++(?![^\x00-\x7f])")
+
 _GONE = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -133,22 +138,38 @@ class _Encoder:
         packed = pa.array([self._words.get(word) or self._encode_word(word) for word in spellings], pa.binary())
         return pc.binary_join(list_array(packed.take(words.codes), words.lengths), b"")
 
-    @cached_property
-    def _rules(self) -> tuple:
-        rules = Tokenizer.from_str(self._rules_json)
-        return rules.normalizer.normalize_str if rules.normalizer else str, rules.pre_tokenizer.pre_tokenize_str
-
     def _encode_word(self, word: str) -> bytes:
-        normalize, split = self._rules
-        parts = []
-        for stretch in self._added_pattern.split(word):
-            if stretch in self._added:
-                parts.append(pack("<I", self._added[stretch]))
-            else:
-                parts += [self._pieces.get(piece) or self._encode_piece(piece) for piece, _ in split(normalize(stretch))]
-        return self._words.setdefault(word, b"".join(parts))
+        if (letters := _LEADING_LETTERS.match(word)) and self._letter_pieces:
+            piece, rest = letters[0].translate(self._letter_pieces), word[letters.end() :]
+            ids = self._pieces.get(piece) or self._encode_piece(piece)
+            if rest:
+                ids += self._words.get(rest) or self._encode_word(rest)
+        else:
+            ids = b"".join(map(self._encode_stretch, self._added_pattern.split(word)))
+        self._words[word] = ids
+        return ids
+
+    def _encode_stretch(self, stretch: str) -> bytes:
+        if stretch in self._added:
+            return pack("<I", self._added[stretch])
+        return b"".join(self._pieces.get(piece) or self._encode_piece(piece) for piece in self._split(stretch))
 
     def _encode_piece(self, piece: str) -> bytes:
-        letters = map(self._ids.get, [*piece[:-1], piece[-1] + self._word_end])
-        ids = self._merges.apply([letter for letter in letters if letter is not None])
+        symbols = [*map(self._ids.get, piece[:-1]), self._ids.get(piece[-1] + self._word_end)]
+        ids = self._merges.apply([symbol for symbol in symbols if symbol is not None])
         return self._pieces.setdefault(piece, pack(f"<{len(ids)}I", *ids))
+
+    def _split(self, text: str) -> list[str]:
+        normalized = self._rules.normalizer.normalize_str(text) if self._rules.normalizer else text
+        return [piece for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    @cached_property
+    def _rules(self) -> Tokenizer:
+        return Tokenizer.from_str(self._rules_json)
+
+    @cached_property
+    def _letter_pieces(self) -> dict[int, str]:
+        """What the rules make of each letter, provided that they keep a run of letters in one piece."""
+        images = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
+        unbroken = self._split(_LETTERS) == [_LETTERS.translate(images)]
+        return images if unbroken and not any(token[0] in _LETTERS for token in self._added) else {}
