@@ -68,6 +68,14 @@ def test_odd_rows_are_documents_of_their_own(spark):
     assert Counter(mixed.collect()) == Counter(2 * [row for row in docs.collect() if lower_words(row.text)])
 
 
+def test_sources_may_have_any_name_and_go_by_code_point(spark):
+    names = ["", "${spark.app.name}", "Z", "a'\\\n\x00", "\uffff", "😀", None]
+    docs = documents(spark, [document(i, "one two", name) for i, name in enumerate(names)])
+    weights = repeating_weights(docs, (5, 2, 1))
+    assert list(weights.items()) == list(zip(names, (5, 2, 1, 5, 2, 1, 5)))
+    assert rows(mix_sources(docs, weights, budget=2).documents, "doc_id", "taken") == [(i, 4) for i in range(7)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = mix_sources(documents(spark, []), WEIGHTS)
     assert mix.documents.isEmpty() and mix.spans.isEmpty()

@@ -14,28 +14,21 @@ from itertools import accumulate, cycle
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.llm.columns import private_name, row_identity
+from tripmart.llm.columns import literal_array, private_name, row_identity
 from tripmart.llm.ordering import range_number, with_preceding_total
 from tripmart.llm.words import word_count
-from tripmart.operators.joins import broadcast_if_small, never_broadcast, null_safe_join
+from tripmart.operators.joins import never_broadcast, null_safe_join
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import inline_table
 
 Source = str | None
 
 SLOTS_PER_SECTION = 4096
-_SOURCES = {
-    "source": "string",
-    "stream": "int",
-    "source_size": "bigint",
-    "target": "double",
-    "quota": "bigint",
-    "sections": "bigint",
-}
+MAX_SOURCES = 100_000  # their totals are fetched and broadcast, so more are refused
+_SOURCES = "source string, stream int, source_size bigint, target double, quota bigint, sections bigint"
 
 
 class Mix(NamedTuple):
@@ -77,13 +70,15 @@ def mix_sources(
     )
     measured = materialize(measured, "mix-sizes")
     by_source = measured.groupBy("source").agg(*named(size="sum(size)", rows="count(*)"))
-    totals = {row.source: row for row in by_source.collect()}
-    targets = source_targets({source: totals[source].size for source in _in_order(totals)}, weights, budget, max_epochs)
+    totals = {row.source: row for row in _fetch_sources(by_source)}
+    targets = source_targets({source: row.size for source, row in totals.items()}, weights, budget, max_epochs)
     sources = [
-        (source, stream, totals[source].size, target, round(target), ceil(totals[source].rows ** 0.5))
+        {"source": source, "stream": stream, "source_size": totals[source].size, "target": target}
+        | {"quota": round(target), "sections": ceil(totals[source].rows ** 0.5)}
         for stream, (source, target) in enumerate(targets.items())
     ]
-    documents = null_safe_join(measured, broadcast_if_small(inline_table(spark, sources, _SOURCES)), ["source"])
+    listed = spark.range(1).select(F.inline(literal_array(sources, f"struct<{_SOURCES}>")))
+    documents = null_safe_join(measured, F.broadcast(listed), ["source"])
 
     schedule = source_schedule(spark, [ceil(round(target) / block_words) for target in targets.values()])
     spans = _cut_into_blocks(documents, block_words, seed).join(never_broadcast(schedule), ["stream", "block"])
@@ -111,8 +106,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
     """Weights that repeat a pattern over the sources, in code point order with null last."""
-    sources = [row.source for row in docs.select(F.col("source").cast("string")).distinct().collect()]
-    return dict(zip(_in_order(sources), cycle(pattern)))
+    sources = [row.source for row in _fetch_sources(docs.select(F.col("source").cast("string")).distinct())]
+    return dict(zip(sources, cycle(pattern)))
 
 
 def source_targets(
@@ -150,8 +145,11 @@ def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
     return with_preceding_total(dealt, "block", amount="1", groups=["stream"], section=section, order=["slot"])
 
 
-def _in_order(sources: Sequence[Source] | Mapping[Source, object]) -> list[Source]:
-    return sorted(sources, key=lambda source: (source is None, source))
+def _fetch_sources(one_row_each: DataFrame) -> list[Row]:
+    rows = one_row_each.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
+    if len(rows) > MAX_SOURCES:
+        raise ValueError(f"there are over {MAX_SOURCES} sources; group them before mixing")
+    return rows
 
 
 def _cut_into_blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
