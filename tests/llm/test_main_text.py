@@ -24,7 +24,7 @@ def extracted(page):
 
 def test_without_any_hints_densities_and_neighbours_decide():
     page = f"""<div>{MENU}</div><div>Sale ends Friday</div>
-        <div><h1>Ferries</h1><p>By Kim</p><p>{FIRST}</p><p>Why?</p><p>{SECOND}</p><p>The end.</p></div>
+        <div><h2>Ferries</h2><p>By Kim</p><p>{FIRST}</p><p>Why?</p><p>{SECOND}</p><p>The end.</p></div>
         <div>{"boats piers tickets harbours islands " * 9}</div><div>© 2025 Example</div>"""
     assert extracted(page) == ["Ferries", "By Kim", FIRST, "Why?", SECOND, "The end."]
 
@@ -68,6 +68,13 @@ def test_an_article_outranks_the_rest_of_the_main_region():
     assert extracted(f"<main><p>Hm</p><p>{FIRST}</p></main><p>{REMARK}</p>") == ["Hm", FIRST]
 
 
+def test_the_element_around_the_title_keeps_unmarked_comments_out_unless_it_is_only_a_lead():
+    comments = f"<div><p>{REMARK}</p></div>"
+    assert extracted(f"<div><h1>Ferries</h1><p>{FIRST}</p></div>{comments}") == ["Ferries", FIRST]
+    lead = "<div><h1>Ferries</h1><p>Late again.</p></div>"
+    assert extracted(f"{lead}<div><p>{FIRST}</p><p>{SECOND}</p></div>") == ["Ferries", "Late again.", FIRST, SECOND]
+
+
 def test_a_teaser_does_not_displace_the_real_text():
     assert extracted(f"<div><p>{FIRST}</p><p>{SECOND}</p></div>{MENU}<article>Next: piers</article>") == [FIRST, SECOND]
 

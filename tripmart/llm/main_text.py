@@ -5,7 +5,7 @@ what the markup declares it to be. The second gives each undecided block the lab
 decided neighbours. Pages are independent, so nothing is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from math import inf
@@ -99,19 +99,32 @@ def content_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) ->
 
 def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
     labels = [rules.judge(block) for block in blocks]
-    prose = [block for block, label in zip(blocks, labels) if label in (Label.CONTENT, Label.LIKELY)]
-    candidates = [i for i, label in enumerate(labels) if label is not Label.BOILERPLATE]
-    for region in (Region.ARTICLE, Region.MAIN):
-        declared = {i for i in candidates if blocks[i].region >= region}
-        outside = sum(len(block.text) for block in prose if block.region < region)
-        # A declared region is believed unless the prose around it dwarfs it, as it would a teaser.
-        if declared and 4 * sum(len(blocks[i].text) for i in declared) >= outside - rules.long_length:
-            return _within_article(labels, declared)
+    prose = {i: len(block.text) for i, block in enumerate(blocks) if labels[i] in (Label.CONTENT, Label.LIKELY)}
+    for region, trust in _possible_articles(blocks, prose):
+        inside = {i for i in region if labels[i] is not Label.BOILERPLATE}
+        outside = sum(length for i, length in prose.items() if i not in inside)
+        # A region is believed unless the prose around it dwarfs it, as it would a teaser.
+        if inside and trust * sum(len(blocks[i].text) for i in inside) >= outside - rules.long_length:
+            return _within_article(labels, inside)
     if Label.CONTENT not in labels and prose:
-        labels[blocks.index(max(prose, key=lambda block: len(block.text)))] = Label.CONTENT
+        labels[max(prose, key=prose.get)] = Label.CONTENT
     return labels
 
 
+def _possible_articles(blocks: Sequence[Block], prose: Iterable[int]) -> Iterator[tuple[Iterable[int], int]]:
+    """What the markup suggests as the article, each with how many times more prose may lie outside it."""
+    for region in (Region.ARTICLE, Region.MAIN):
+        yield [i for i, block in enumerate(blocks) if block.region >= region], 4
+
+    # Failing those: the smallest element around the title and the first prose after it, unless that is the page.
+    title = next((i for i, block in enumerate(blocks) if block.tag == "h1" and not block.furniture_depth), len(blocks))
+    if opening := next((i for i in prose if i > title), None):
+        depth = min(block.shared_depth for block in blocks[title + 1 : opening + 1])
+        edges = [i for i, block in enumerate(blocks) if block.shared_depth < depth] + [len(blocks)]
+        if len(edges) > 2:
+            yield range(max(i for i in edges if i <= title), min(i for i in edges if i > title)), 1
+
+
 def _within_article(labels: Sequence[Label], declared: set[int]) -> list[Label]:
     """Nothing outside the article is content, and each stretch of it begins and ends with content."""
 
