@@ -1,8 +1,8 @@
 """Operators that prepare text corpora for training language models. No other package imports this one."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Functions of this package travel with their tasks, so executors need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tripmart
+
+# Functions of the library travel with their tasks, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(tripmart)
