@@ -33,6 +33,7 @@ from tripmart.sources.scratch import materialize
 DISCOUNT = 0.9  # taken off every count in a context
 PRIOR = 2.0  # imagined occurrences of a context that follow the distribution of its suffix
 
+_LOW_BITS = (1 << 20) - 1
 _PIECE_BYTES = 2 * 1024 * 1024
 _PARTIAL_SCORES = "struct<tokens: bigint, known: bigint, log_counts: double, gain: double, others: array<bigint>>"
 
@@ -93,7 +94,7 @@ def train_suffix_tree(
     all, every token is unknown and has probability 1.
     """
     texts = docs.select(F.col(text_column).alias("text"))
-    vocabulary = materialize(_count_runs(texts, []), "vocabulary")
+    vocabulary = materialize(_count_tokens(texts), "vocabulary")
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     root = with_columns(vocabulary, log_count="log10(count + 1)", chance=f"(count + 1) / {tokens + distinct + 1}")
 
@@ -112,21 +113,38 @@ def train_suffix_tree(
     return SuffixTree(tokens, distinct, levels, broadcast, others.select("key", "log_count", "gain"))
 
 
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tokenized(batches):
+            yield pa.record_batch({"key": tokens.keys[tokens.predicted]})
+
+    return texts.mapInArrow(occurrences, "key long").groupBy("key").count()
+
+
 def _count_runs(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Count all tokens, or else the runs whose context and suffix may both be in the last level."""
-    layout = ["context", "suffix"] if levels else ["key"]
+    """Count the runs whose ``context`` and ``suffix`` may both be in the last level.
+
+    This is the largest shuffle. The low 20 bits of both names travel in one number, which for names
+    from the head leaves two zeros that compress to nothing.
+    """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, _PIECE_BYTES):
-            tokens = Tokens(piece["text"])
-            if levels:
-                *_, found = tokens.walk(levels)
-                _, contexts, suffixes = tokens.overlaps(levels[-1].sift(found))
-                yield pa.record_batch([contexts, suffixes], names=layout)
-            else:
-                yield pa.record_batch([tokens.keys[tokens.predicted]], names=layout)
-
-    return texts.mapInArrow(occurrences, ", ".join(f"{name} long" for name in layout)).groupBy(*layout).count()
+        for tokens in _tokenized(batches):
+            *_, found = tokens.walk(levels)
+            _, contexts, suffixes = tokens.overlaps(levels[-1].sift(found))
+            low = (contexts & _LOW_BITS) << 20 | suffixes & _LOW_BITS
+            yield pa.record_batch({"low": low, "context": contexts >> 20, "suffix": suffixes >> 20})
+
+    counts = texts.mapInArrow(occurrences, "low long, context long, suffix long").groupBy("low", "context", "suffix")
+    return counts.count().selectExpr(
+        "shiftleft(context, 20) | shiftright(low, 20) AS context",
+        f"shiftleft(suffix, 20) | (low & {_LOW_BITS}) AS suffix",
+        "count",
+    )
+
+
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    return (Tokens(piece["text"]) for piece in pieces(batches, _PIECE_BYTES))
 
 
 def _next_level(runs: DataFrame, shorter: DataFrame, levels: Sequence[Level], min_divergence: float) -> DataFrame:
