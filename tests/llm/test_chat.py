@@ -17,13 +17,13 @@ TEXTS = st.lists(st.one_of(FRAGMENTS, st.text(max_size=4)), max_size=8).map("".j
 
 
 @pytest.fixture(scope="module")
-def tokenizer_json():
-    return read_tokenizer_file("byte_bpe_50k.json")
+def rank_file():
+    return read_tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
-def template(tokenizer_json):
-    return ChatTemplate(tokenizer_json)
+def template(rank_file):
+    return ChatTemplate(rank_file)
 
 
 @given(TEXTS)
@@ -37,19 +37,19 @@ def test_escaping_is_reversible_and_leaves_no_marker(text):
 def test_the_mask_covers_exactly_what_the_assistant_said(template, turns):
     formatted, ids, mask = template.format(turns)
     assert parse_turns(formatted) == turns
-    assert template.tokenizer.decode(ids.tolist(), skip_special_tokens=False) == formatted
-    assert (ids == template.tokenizer.token_to_id(START)).sum() == len(turns)
+    assert template.tokenizer.decode(ids.tolist()) == formatted
+    assert (ids == template.tokenizer.encode_single_token(START)).sum() == len(turns)
     assert template.learned_texts(ids, mask) == [text for role, text in turns if role == "assistant" and text]
 
 
-def test_the_end_marker_can_be_learned_too(tokenizer_json):
-    template = ChatTemplate(tokenizer_json, learn_end=True)
+def test_the_end_marker_can_be_learned_too(rank_file):
+    template = ChatTemplate(rank_file, learn_end=True)
     _, ids, mask = template.format([("user", "hi"), ("assistant", "hello")])
     assert template.learned_texts(ids, mask) == [f"hello{END}"]
 
 
 def test_odd_rows_have_a_fixed_order_and_none_is_lost(spark, template):
-    long = prose(0, 30_000)
+    long = prose(0, 30_000) + " " * 1_100_000 + "end"
     records = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
     records += [(2, 0, "assistant", long)] * 2 + [(None, None, None, "stray")]
     turns = with_clashing_columns(table(spark, records, TURNS))

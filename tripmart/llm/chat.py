@@ -1,7 +1,7 @@
 """Format conversations for fine-tuning, with a loss mask that is aligned to the tokens by offsets.
 
 A conversation is rendered whole and encoded once, so its tokens are those that a model sees in use.
-The character spans of the assistant's texts are then found among the token spans by binary search.
+The spans of the assistant's texts are then found among the token spans by binary search.
 
 Each turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>``. The three markers are special tokens,
 so no token straddles the edge of a text. Inside roles and texts ``<|`` is escaped, so they cannot
@@ -9,17 +9,19 @@ spell a marker and forge a turn.
 """
 
 import re
+from base64 import b64decode
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, processors
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.llm.batches import map_pieces, struct_array
+from tripmart.llm.batches import map_pieces, offsets_of, struct_array
 from tripmart.llm.columns import text_or_empty, with_fields
 from tripmart.llm.ordering import with_preceding_total
 from tripmart.operators.joins import broadcast_if_small
@@ -27,6 +29,10 @@ from tripmart.sources.scratch import materialize
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
+# The usual split for byte-level BPE: contractions, letters, digits, other signs and white space. The
+# last is taken 1,000 characters at a time, as a far longer run would overflow the regex engine's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,1000}(?!\S)|\s+"""
+
 _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}", re.DOTALL)
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _FORMATTED = "struct<formatted: string, token_ids: array<int>, loss_mask: array<boolean>>"
@@ -47,54 +53,59 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+@dataclass(frozen=True)
 class ChatTemplate:
-    """A tokenizer with the markers added to it, and the rule for what is learned.
+    """A byte-level vocabulary, as the text of a tiktoken rank file, and the rule for what is learned.
 
     The loss covers the texts of ``learned_roles`` and, with ``learn_end``, the marker after each.
     """
 
-    def __init__(self, tokenizer_json: str, learned_roles: Collection[str] = ("assistant",), learn_end: bool = False):
-        self.tokenizer_json = tokenizer_json
-        self.learned_roles = learned_roles
-        self.learn_end = learn_end
+    rank_file: str = field(repr=False)
+    learned_roles: Collection[str] = ("assistant",)
+    learn_end: bool = False
+    split_pattern: str = SPLIT_PATTERN
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The tokenizer, set never to truncate, pad or trim offsets."""
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        tokenizer.add_special_tokens(list(MARKERS))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = processors.Sequence([])
-        return tokenizer
+    def tokenizer(self) -> tiktoken.Encoding:
+        """The vocabulary with the markers as its last three tokens."""
+        ranks = {b64decode(token): int(rank) for token, rank in map(str.split, self.rank_file.splitlines())}
+        markers = {marker: number for number, marker in enumerate(MARKERS, start=len(ranks))}
+        return tiktoken.Encoding("chat", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens=markers)
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The formatted conversation, and the ascending character spans that are learned."""
-        parts, spans, length = [], [], 0
+        """The formatted conversation, and the ascending spans of its UTF-8 bytes that are learned."""
+        rendered, spans = bytearray(), []
         for role, text in turns:
-            opening, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
-            start = length + len(opening)
-            length = start + len(body) + len(END)
+            rendered += f"{START}{escape(role)}{SEPARATOR}".encode()
+            start = len(rendered)
+            rendered += f"{escape(text)}{END}".encode()
             if role in self.learned_roles:
-                spans.append((start, length if self.learn_end else start + len(body)))
-            parts += [opening, body, END]
-        return "".join(parts), spans
+                spans.append((start, len(rendered) if self.learn_end else len(rendered) - len(END)))
+        return rendered.decode(), spans
+
+    def encode(self, formatted: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids and their byte offsets: token i spans ``offsets[i]`` to ``offsets[i + 1]``."""
+        ids = np.array(self.tokenizer.encode(formatted, allowed_special="all"), np.int32)
+        return ids, offsets_of(self._token_bytes[ids])
 
     def format(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """The formatted conversation, its token ids, and for each token whether it is learned."""
         formatted, spans = self.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).reshape(-1, 2).T.copy()
-        mask = np.zeros(len(encoding), bool)
+        ids, offsets = self.encode(formatted)
+        token_starts, token_ends = offsets[:-1], offsets[1:]
+        mask = np.zeros(len(ids), bool)
         for start, end in spans:
             mask[token_ends.searchsorted(start, "right") : token_starts.searchsorted(end, "left")] = True
-        return formatted, np.array(encoding.ids, np.int32), mask
+        return formatted, ids, mask
 
     def learned_texts(self, token_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """What each run of masked tokens says, decoded and unescaped."""
         edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-        runs = (token_ids[start:end].tolist() for start, end in edges)
-        return [unescape(self.tokenizer.decode(run, skip_special_tokens=False)) for run in runs]
+        return [unescape(self.tokenizer.decode(token_ids[start:end].tolist(), "strict")) for start, end in edges]
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.array([len(token) for token in self.tokenizer.decode_tokens_bytes(range(self.tokenizer.n_vocab))])
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, *, max_turns: int = 1024) -> DataFrame:
