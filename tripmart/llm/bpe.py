@@ -10,7 +10,7 @@ reads with ``numpy.frombuffer(ids, ID_TYPE)``.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from struct import pack
@@ -22,18 +22,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmart.llm.batches import list_array, map_pieces
+from tripmart.llm.batches import list_array, map_pieces, struct_array
 from tripmart.llm.columns import text_or_empty
 from tripmart.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 300_000  # per task
+CACHED_WORDS = 200_000  # per task
 
 # Most words are Latin-1 letters with perhaps some ASCII after them. Nothing can combine with such
 # letters, so the Unicode rules need only be asked about each letter once.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _LEADING_LETTERS = re.compile(rf"[{_LETTERS}]++(?![^\x00-\x7f])")
 
+_PIECE_BYTES = 1024 * 1024
 _GONE = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -43,7 +44,7 @@ def encode(text: Column | str, tokenizer_json: str) -> Column:
 
     A null, empty or blank text has no ids. The spelling of a special token gives that token.
     """
-    return map_pieces(text_or_empty(text), _Encoder(tokenizer_json).encode, "binary")
+    return map_pieces(text_or_empty(text), _Encoder(tokenizer_json).encode, "binary", _PIECE_BYTES)
 
 
 def decode(ids: Column | str, tokenizer_json: str, separator: str = " ") -> Column:
@@ -52,17 +53,21 @@ def decode(ids: Column | str, tokenizer_json: str, separator: str = " ") -> Colu
     With a space this is what ``tokenizers`` gives for a file without a decoder. Ids outside the
     vocabulary are skipped, and null or no ids give the empty text.
     """
-    definition = json.loads(tokenizer_json)
-    by_id = {number: token for token, number in (definition["model"]["vocab"] | _added_ids(definition)).items()}
-    spellings = pa.array([by_id[number] for number in range(len(by_id))])
+    return map_pieces(F.coalesce(ids, F.lit(b"")), _decoder(tokenizer_json, separator), "string", _PIECE_BYTES)
 
-    def concatenate(packed: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(row, ID_TYPE) for row in packed.to_pylist()]
-        rows = [row[row < len(spellings)] for row in rows]
-        tokens = list_array(spellings.take(np.concatenate(rows)), np.array([len(row) for row in rows]))
-        return pc.binary_join(tokens, separator)
 
-    return map_pieces(F.coalesce(ids, F.lit(b"")), concatenate, "string")
+def round_trip(text: Column | str, tokenizer_json: str, separator: str = " ") -> Column:
+    """A struct of ``token_ids`` as from ``encode``, and ``decoded`` as from ``decode`` of those.
+
+    Nesting the two calls gives the same, but takes two Python processes per task.
+    """
+    encoder, decoder = _Encoder(tokenizer_json), _decoder(tokenizer_json, separator)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return struct_array(token_ids=ids, decoded=decoder(ids))
+
+    return map_pieces(text_or_empty(text), there_and_back, "struct<token_ids: binary, decoded: string>", _PIECE_BYTES)
 
 
 def token_count(ids: Column | str) -> Column:
@@ -109,6 +114,20 @@ def _added_ids(definition: dict) -> dict[str, int]:
     return {token["content"]: token["id"] for token in definition["added_tokens"]}
 
 
+def _decoder(tokenizer_json: str, separator: str) -> Callable[[pa.Array], pa.Array]:
+    definition = json.loads(tokenizer_json)
+    by_id = {number: token for token, number in (definition["model"]["vocab"] | _added_ids(definition)).items()}
+    spellings = pa.array([by_id[number] for number in range(len(by_id))])
+
+    def concatenate(packed: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(row, ID_TYPE) for row in packed.to_pylist()]
+        rows = [row[row < len(spellings)] for row in rows]
+        tokens = list_array(spellings.take(np.concatenate(rows)), np.array([len(row) for row in rows]))
+        return pc.binary_join(tokens, separator)
+
+    return concatenate
+
+
 class _Encoder:
     """Encodes each different word once. Such vocabularies drop white space, so words are independent."""
 

@@ -70,11 +70,12 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, SHA-256 digests of the ids and of their decoding, and the packed ids."""
     tokenizer = read_tokenizer_file(WORD_TOKENIZER, tokenizer_folder)
-    return docs.select("doc_id", bpe.encode("text", tokenizer).alias("token_ids")).select(
+    both = docs.select("doc_id", bpe.round_trip("text", tokenizer).alias("both")).select("doc_id", "both.*")
+    return both.select(
         "doc_id",
         bpe.token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

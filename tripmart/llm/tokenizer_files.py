@@ -7,7 +7,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The JSON text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    """The text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get(FOLDER_VARIABLE)
     if not folder:
         raise ValueError(f"pass the folder that holds {name}, or set {FOLDER_VARIABLE}")
