@@ -1,10 +1,11 @@
 """Run Python over Arrow batches in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 4 * 1024 * 1024
@@ -34,6 +35,24 @@ def map_pieces(
     return F.arrow_udf(run, result_type).asNondeterministic()(column)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send smaller Arrow batches in the jobs that run meanwhile. No result depends on their size.
+
+    A batch is buffered several times outside the JVM's heap, and again in Python.
+    """
+    limits = {"maxBytesPerBatch": PIECE_BYTES, "maxRecordsPerBatch": 1000}
+    limits = {f"spark.sql.execution.arrow.{name}": limit for name, limit in limits.items()}
+    originals = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, limit in limits.items():
+            spark.conf.set(name, limit)
+        yield
+    finally:
+        for name, original in originals.items():
+            spark.conf.set(name, original)
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import named, with_columns
-from tripmart.llm.batches import list_array, map_pieces, pieces, struct_array
+from tripmart.llm.batches import list_array, map_pieces, pieces, small_batches, struct_array
 from tripmart.llm.columns import private_name, with_fields
 from tripmart.llm.runs import Level, Tokens, run_keys
 from tripmart.llm.words import owners
@@ -59,7 +59,7 @@ class SuffixTree:
         score_heads = partial(_score_heads, levels=self.levels, weights=self.head_weights)
         walked = map_pieces(F.col(text_column), score_heads, _PARTIAL_SCORES, _PIECE_BYTES)
         rows = docs.withColumns({near: walked, row: F.monotonically_increasing_id()}).drop(text_column)
-        rows = materialize(rows, "partial-scores")
+        rows = _store_text_pass(rows, "partial-scores")
 
         wanted = rows.selectExpr(row, f"explode({near}.others) AS key")
         sums = "struct(count(log_count) AS known, sum(log_count) AS log_counts, sum(gain) AS gain)"
@@ -94,7 +94,7 @@ def train_suffix_tree(
     all, every token is unknown and has probability 1.
     """
     texts = docs.select(F.col(text_column).alias("text"))
-    vocabulary = materialize(_count_tokens(texts), "vocabulary")
+    vocabulary = _store_text_pass(_count_tokens(texts), "vocabulary")
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     root = with_columns(vocabulary, log_count="log10(count + 1)", chance=f"(count + 1) / {tokens + distinct + 1}")
 
@@ -113,6 +113,12 @@ def train_suffix_tree(
     return SuffixTree(tokens, distinct, levels, broadcast, others.select("key", "log_count", "gain"))
 
 
+def _store_text_pass(rows: DataFrame, purpose: str) -> DataFrame:
+    # Counting fills the heap, which leaves an executor little memory beside it.
+    with small_batches(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokenized(batches):
@@ -165,7 +171,7 @@ def _next_level(runs: DataFrame, shorter: DataFrame, levels: Sequence[Level], mi
     suffixes = shorter.selectExpr("name AS suffix", "chance AS suffix_chance")
     runs = runs.join(never_broadcast(suffixes), "suffix").join(never_broadcast(contexts), "context")
     smoothed = f"(count - {DISCOUNT}D + {PRIOR}D * suffix_chance) / (context_count + {PRIOR}D)"
-    runs = materialize(with_columns(runs, smoothed=smoothed), "successors")
+    runs = _store_text_pass(with_columns(runs, smoothed=smoothed), "successors")
 
     rest = "(1 - sum(smoothed)) / (1 - sum(suffix_chance))"
     divergence = f"sum(smoothed * ln(smoothed / suffix_chance)) + (1 - sum(smoothed)) * ln({rest})"
