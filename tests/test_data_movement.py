@@ -87,3 +87,15 @@ def test_repeated_and_null_keys_are_compared_as_in_a_full_join(spark):
     state = table(spark, [(1, 1), (1, 2), (2, 1), (2, 1), (None, 1)], {"id": "bigint", "shown": "bigint"})
     changes = changed_rows(state, state, ["shown"], key="id")
     assert rows(changes, "id", "change") == [(None, "added"), (None, "removed"), (1, "changed"), (1, "changed")]
+
+
+def test_checking_trip_ids_shuffles_only_their_hashes(spark, built):
+    with shuffling_under(spark, 25):
+        assert set(values(checks.assert_recent(built.raw, built), "status")) == {"pass"}
+
+
+def test_keys_that_only_share_a_hash_are_no_violation(spark, monkeypatch):
+    monkeypatch.setattr(report, "fingerprint", lambda key: f"length({key})")
+    ids = table(spark, [(key,) for key in ("a", "b", "cc", "cc", "dd", "dd", None, None)], {"id": "string"})
+    result = report.quality_report({"ids": ids}, {"ids": [check_unique("id", hash_first=True)]})
+    assert rows(result, "checked_rows", "violations") == [(8, 2)]
