@@ -99,3 +99,9 @@ def test_keys_that_only_share_a_hash_are_no_violation(spark, monkeypatch):
     ids = table(spark, [(key,) for key in ("a", "b", "cc", "cc", "dd", "dd", None, None)], {"id": "string"})
     result = report.quality_report({"ids": ids}, {"ids": [check_unique("id", hash_first=True)]})
     assert rows(result, "checked_rows", "violations") == [(8, 2)]
+
+
+def test_a_load_matches_its_lookback_by_digests(spark, built):
+    with shuffling_under(spark, 120):
+        build.load_deliveries(raw(spark, trip(after(days=20))), lookups(spark), built, refresh.Lookback())
+    assert built.fact.read().count() == TRIPS + 1
