@@ -105,3 +105,11 @@ def test_a_load_matches_its_lookback_by_digests(spark, built):
     with shuffling_under(spark, 120):
         build.load_deliveries(raw(spark, trip(after(days=20))), lookups(spark), built, refresh.Lookback())
     assert built.fact.read().count() == TRIPS + 1
+
+
+def test_rebuilding_a_month_shuffles_no_whole_trips(spark, history, warehouse):
+    months = warehouse.raw.append(history)
+    with shuffling_under(spark, 20):
+        refresh.rebuild_cleaned_months(warehouse, months)
+        refresh.rebuild_fact_months(warehouse, lookups(spark), months)
+    assert warehouse.fact.read().count() == TRIPS

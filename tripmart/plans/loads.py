@@ -159,7 +159,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox by rebuilding the months it touches, missing no late row; the months afterwards."""
     warehouse = built_warehouse(spark, data_dir)
-    months = warehouse.raw.append(_inbox(spark, data_dir))
+    months = warehouse.raw.append(_inbox(spark, data_dir), rebalance=False)
     refresh.rebuild_cleaned_months(warehouse, months)
     refresh.rebuild_fact_months(warehouse, read_lookups(spark, data_dir), months)
     return audit.stored_months(warehouse)
