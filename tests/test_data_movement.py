@@ -113,3 +113,11 @@ def test_rebuilding_a_month_shuffles_no_whole_trips(spark, history, warehouse):
         refresh.rebuild_cleaned_months(warehouse, months)
         refresh.rebuild_fact_months(warehouse, lookups(spark), months)
     assert warehouse.fact.read().count() == TRIPS
+
+
+def test_finishing_a_stopped_load_shuffles_no_whole_trips(spark, history, warehouse):
+    warehouse.raw.append(history)
+    refresh.refresh_cleaned(warehouse.raw, warehouse.cleaned)
+    with shuffling_under(spark, 70):
+        refresh.incremental_refresh(warehouse, lookups(spark))
+    assert warehouse.fact.read().count() == TRIPS

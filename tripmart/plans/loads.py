@@ -179,7 +179,7 @@ def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lookups = read_lookups(spark, data_dir)
     warehouse = built_warehouse(spark, data_dir)
-    warehouse.raw.append(_inbox(spark, data_dir))
+    warehouse.raw.append(_inbox(spark, data_dir), rebalance=False)
     with suppress(InterruptedError):
         failing = replace(warehouse, fact=_StopsBeforeCommit(**vars(warehouse.fact)))
         refresh.incremental_refresh(failing, lookups)
