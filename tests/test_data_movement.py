@@ -121,3 +121,8 @@ def test_finishing_a_stopped_load_shuffles_no_whole_trips(spark, history, wareho
     with shuffling_under(spark, 70):
         refresh.incremental_refresh(warehouse, lookups(spark))
     assert warehouse.fact.read().count() == TRIPS
+
+
+def test_a_monthly_run_shuffles_no_whole_trips(spark, history, warehouse):
+    with shuffling_under(spark, 60):
+        assert build.monthly_run(history, lookups(spark), warehouse).models["trip_fact"].count() == TRIPS
