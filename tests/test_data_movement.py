@@ -126,3 +126,12 @@ def test_finishing_a_stopped_load_shuffles_no_whole_trips(spark, history, wareho
 def test_a_monthly_run_shuffles_no_whole_trips(spark, history, warehouse):
     with shuffling_under(spark, 60):
         assert build.monthly_run(history, lookups(spark), warehouse).models["trip_fact"].count() == TRIPS
+
+
+def test_a_withdrawal_and_its_list_of_changes_shuffle_no_whole_trips(spark, history, warehouse):
+    april = date(2025, 4, 1)
+    build.load_deliveries(history.union(raw(spark, trip(file_month=april))), lookups(spark), warehouse, None)
+    before = warehouse.fact.read()
+    with shuffling_under(spark, 70):
+        refresh.withdraw_delivery(warehouse, lookups(spark), april)
+        assert values(audit.withdrawn_trips(before, warehouse.fact.read()), "change") == ["removed"]
