@@ -135,3 +135,10 @@ def test_a_withdrawal_and_its_list_of_changes_shuffle_no_whole_trips(spark, hist
     with shuffling_under(spark, 70):
         refresh.withdraw_delivery(warehouse, lookups(spark), april)
         assert values(audit.withdrawn_trips(before, warehouse.fact.read()), "change") == ["removed"]
+
+
+def test_filling_the_fact_shuffles_only_rides_that_may_be_reversed(spark, history, warehouse):
+    warehouse.cleaned.replace(clean_trips(history.union(raw(spark, trip(seconds=600, fare=-5.0)))))
+    with shuffling_under(spark, 1):
+        refresh.refresh_fact(warehouse.cleaned, lookups(spark), warehouse.fact)
+    assert values(warehouse.fact.read().where("is_returned"), "fare_amount") == [-5, 5]
