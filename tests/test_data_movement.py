@@ -142,3 +142,8 @@ def test_filling_the_fact_shuffles_only_rides_that_may_be_reversed(spark, histor
     with shuffling_under(spark, 1):
         refresh.refresh_fact(warehouse.cleaned, lookups(spark), warehouse.fact)
     assert values(warehouse.fact.read().where("is_returned"), "fare_amount") == [-5, 5]
+
+
+def test_a_build_from_files_shuffles_no_whole_trips(spark, folder, warehouse):
+    with shuffling_under(spark, 60):
+        assert build.build_from_files(folder, lookups(spark), warehouse).models["trip_fact"].count() == TRIPS
