@@ -147,3 +147,8 @@ def test_filling_the_fact_shuffles_only_rides_that_may_be_reversed(spark, histor
 def test_a_build_from_files_shuffles_no_whole_trips(spark, folder, warehouse):
     with shuffling_under(spark, 60):
         assert build.build_from_files(folder, lookups(spark), warehouse).models["trip_fact"].count() == TRIPS
+
+
+def test_matching_reversals_in_a_stream_shuffles_each_trip_once(spark, folder, tmp_path):
+    with shuffling_under(spark, 100):
+        ReversalFlags(spark, str(tmp_path)).catch_up(read_inbox(spark, folder))

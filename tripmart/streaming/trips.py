@@ -6,8 +6,6 @@ that is stored by pickup day instead, and open only the days that the batch has.
 merge depends neither on order nor on repeats.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import named, with_columns
@@ -15,9 +13,10 @@ from tripmart.functions.keys import fingerprint
 from tripmart.functions.numbers import MONEY_SUM
 from tripmart.operators.cleaning import as_trips, best_copies, valid_copies
 from tripmart.operators.fact import lookup_pickup_zone
-from tripmart.operators.flags import flag_reversals
+from tripmart.operators.flags import flag_reversals, sift_reversals
 from tripmart.operators.joins import broadcast_if_few, never_broadcast
 from tripmart.operators.marts import trip_totals
+from tripmart.operators.sieve import Sieve
 from tripmart.operators.zones import enrich_zones
 from tripmart.schemas import CLEANED_TRIPS, RIDE, STAGED_TRIPS, Lookups
 from tripmart.sources.scratch import materialize
@@ -26,20 +25,21 @@ from tripmart.streaming.job import StreamingJob
 
 _CONTENTS = fingerprint(*STAGED_TRIPS)
 
+# What all copies of a trip share, both as they arrive and as they are stored.
+_METER_RUN = ("vendor_id", "meter_on", "meter_off")
 
-class _Merged(NamedTuple):
-    """The trips that a batch brought, whether or not they changed anything, and their days."""
-
-    trips: DataFrame
-    days: set[int]
 
+def _merge_best_copies(copies: DataFrame, table: StoredTable) -> set[int]:
+    """Append a batch's new trips, and rewrite a day only if a better copy displaces one of its trips.
 
-def _merge_best_copies(copies: DataFrame, table: StoredTable) -> _Merged:
-    """Append a batch's new trips, and rewrite a day only if a better copy displaces one of its trips."""
+    Returns all days of the batch, whether or not they changed.
+    """
     days = table.periods_of(copies)
-    held = table.read_periods(days).selectExpr("trip_id", f"{_CONTENTS} AS held")
-    arrived = best_copies(as_trips(copies, table.layout)).join(never_broadcast(held), "trip_id", "left")
-    arrived = materialize(arrived, "batch")
+    stored = table.read_periods(days)
+    resent, single = Sieve.of_repeated(_METER_RUN, copies, stored).sift(copies)
+    resent = materialize(best_copies(as_trips(resent, table.layout)), "resent")
+    held = Sieve.of(["trip_id"], resent).sift(stored).candidates.selectExpr("trip_id", f"{_CONTENTS} AS held")
+    arrived = materialize(resent.join(never_broadcast(held), "trip_id", "left"), "batch")
 
     challengers = arrived.where(f"held <> {_CONTENTS}").drop("held")
     if contested_days := table.periods_of(challengers):
@@ -47,8 +47,9 @@ def _merge_best_copies(copies: DataFrame, table: StoredTable) -> _Merged:
         holders = table.read_periods(contested_days).join(contested, "trip_id", "left_semi")
         contest = with_columns(holders, is_new="false").unionByName(with_columns(challengers, is_new="true"))
         table.upsert(best_copies(contest).where("is_new"), ["trip_id"])
-    table.append(arrived.where("held IS NULL"))
-    return _Merged(arrived, days)
+    unseen = table.arranged(arrived.where("held IS NULL").drop("held"))
+    table.append(as_trips(table.arranged(single), table.layout).unionByName(unseen), rebalance=False)
+    return days
 
 
 class CleanTrips(StreamingJob):
@@ -89,12 +90,9 @@ class ReversalFlags(_DerivedFromTrips):
     time_column = "meter_on"
 
     def store(self, batch: DataFrame) -> None:
-        arrived, days = _merge_best_copies(batch, self._trips)
-        rides = broadcast_if_few(arrived.select(*RIDE).distinct())
-        touched = self._trips.read_periods(days).select(*self.layout).join(rides, list(RIDE), "left_semi")
-        returned = flag_reversals(touched).where("is_returned").drop("is_returned")
-        others = self.result.read_periods(days).join(rides, list(RIDE), "left_anti")
-        self.result.replace_periods(others.unionByName(returned), days)
+        days = _merge_best_copies(batch, self._trips)
+        doubtful = sift_reversals(self._trips.read_periods(days).select(*self.layout)).candidates
+        self.result.replace_periods(flag_reversals(doubtful).where("is_returned").drop("is_returned"), days)
 
 
 class DailyTotals(_DerivedFromTrips):
@@ -113,7 +111,7 @@ class DailyTotals(_DerivedFromTrips):
         self._zones = enrich_zones(lookups["zone_lookup"])
 
     def store(self, batch: DataFrame) -> None:
-        days = _merge_best_copies(batch, self._trips).days
+        days = _merge_best_copies(batch, self._trips)
         trips = lookup_pickup_zone(self._trips.read_periods(days), self._zones)
         groups = [*named(date="date(meter_on)"), "pickup_borough"]
         self.result.replace_periods(trip_totals(trips, groups, ["total_amount"]), days)
