@@ -152,3 +152,10 @@ def test_a_build_from_files_shuffles_no_whole_trips(spark, folder, warehouse):
 def test_matching_reversals_in_a_stream_shuffles_each_trip_once(spark, folder, tmp_path):
     with shuffling_under(spark, 100):
         ReversalFlags(spark, str(tmp_path)).catch_up(read_inbox(spark, folder))
+
+
+def test_only_months_with_other_files_count_as_changed(spark, warehouse):
+    warehouse.raw.append(raw(spark, *(trip(after(days=days)) for days in (-60, -30, 0))))
+    earlier = warehouse.raw.version()
+    warehouse.raw.replace_periods(raw(spark, trip(), trip(after(days=30))), [202502, 202503, 202504])
+    assert warehouse.raw.periods_changed_since(earlier) == {202502, 202503, 202504}
