@@ -159,3 +159,10 @@ def test_only_months_with_other_files_count_as_changed(spark, warehouse):
     earlier = warehouse.raw.version()
     warehouse.raw.replace_periods(raw(spark, trip(), trip(after(days=30))), [202502, 202503, 202504])
     assert warehouse.raw.periods_changed_since(earlier) == {202502, 202503, 202504}
+
+
+def test_reports_are_built_from_raw_rows_without_shuffling_whole_trips(spark, history, warehouse):
+    with shuffling_under(spark, 25):
+        refresh.full_refresh(history, lookups(spark), warehouse)
+        exported = reports.export_reports(warehouse)
+    assert values(exported["daily_totals_by_zone"], "sum(total_trips)") == [TRIPS]
