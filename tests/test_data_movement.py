@@ -166,3 +166,9 @@ def test_reports_are_built_from_raw_rows_without_shuffling_whole_trips(spark, hi
         refresh.full_refresh(history, lookups(spark), warehouse)
         exported = reports.export_reports(warehouse)
     assert values(exported["daily_totals_by_zone"], "sum(total_trips)") == [TRIPS]
+
+
+def test_a_load_with_new_labels_shuffles_no_whole_trips(spark, built):
+    with shuffling_under(spark, 55):
+        refresh.refresh_fact(built.cleaned, lookups(spark, vendor_codes=[(1, "Renamed")]), built.fact)
+    assert built.fact.read().where("vendor_name = 'Renamed'").count() == TRIPS
