@@ -172,3 +172,11 @@ def test_a_load_with_new_labels_shuffles_no_whole_trips(spark, built):
     with shuffling_under(spark, 55):
         refresh.refresh_fact(built.cleaned, lookups(spark, vendor_codes=[(1, "Renamed")]), built.fact)
     assert built.fact.read().where("vendor_name = 'Renamed'").count() == TRIPS
+
+
+def test_relabelling_sorts_nothing_and_leaves_the_session_as_it_was(spark, built):
+    earlier, settings = plans_run_so_far(spark), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    refresh.relabel_fact(built.fact, lookups(spark))
+    plans = "".join(run.physicalPlanDescription() for i, run in plans_run_so_far(spark).items() if i not in earlier)
+    assert "WriteFiles" in plans and "Sort" not in plans
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
