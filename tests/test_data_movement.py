@@ -180,3 +180,12 @@ def test_relabelling_sorts_nothing_and_leaves_the_session_as_it_was(spark, built
     plans = "".join(run.physicalPlanDescription() for i, run in plans_run_so_far(spark).items() if i not in earlier)
     assert "WriteFiles" in plans and "Sort" not in plans
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
+
+
+def test_an_upsert_and_its_outcomes_shuffle_no_kept_trips(spark, history, warehouse):
+    warehouse.cleaned.replace(clean_trips(history))
+    before = warehouse.cleaned.read()
+    batch = clean_trips(raw(spark, trip(seconds=600, fare=5.0), trip(after(days=-1))))
+    with shuffling_under(spark, 35):
+        outcomes = audit.upsert_outcomes(before, warehouse.cleaned.upsert(batch, ["trip_id"])).toPandas()
+    assert outcomes["outcome"].value_counts().to_dict() == {"kept": TRIPS - 1, "replaced": 1, "inserted": 1}
