@@ -189,3 +189,10 @@ def test_an_upsert_and_its_outcomes_shuffle_no_kept_trips(spark, history, wareho
     with shuffling_under(spark, 35):
         outcomes = audit.upsert_outcomes(before, warehouse.cleaned.upsert(batch, ["trip_id"])).toPandas()
     assert outcomes["outcome"].value_counts().to_dict() == {"kept": TRIPS - 1, "replaced": 1, "inserted": 1}
+
+
+def test_cleaning_a_stream_shuffles_each_trip_once(spark, folder, tmp_path):
+    job = CleanTrips(spark, str(tmp_path))
+    with shuffling_under(spark, 100):
+        job.catch_up(read_inbox(spark, folder))
+    assert job.result.read().count() == TRIPS
