@@ -196,3 +196,8 @@ def test_cleaning_a_stream_shuffles_each_trip_once(spark, folder, tmp_path):
     with shuffling_under(spark, 100):
         job.catch_up(read_inbox(spark, folder))
     assert job.result.read().count() == TRIPS
+
+
+def test_a_backlog_is_loaded_without_shuffling_whole_trips(spark, history, warehouse):
+    with shuffling_under(spark, 20):
+        assert rows(backlog.load_backlog(history, warehouse), "file_month", "stored_rows") == [(MARCH, TRIPS)]
