@@ -201,3 +201,8 @@ def test_cleaning_a_stream_shuffles_each_trip_once(spark, folder, tmp_path):
 def test_a_backlog_is_loaded_without_shuffling_whole_trips(spark, history, warehouse):
     with shuffling_under(spark, 20):
         assert rows(backlog.load_backlog(history, warehouse), "file_month", "stored_rows") == [(MARCH, TRIPS)]
+
+
+def test_a_full_build_shuffles_no_whole_trips(spark, history, warehouse):
+    with shuffling_under(spark, 60):
+        assert build.full_build(history, lookups(spark), warehouse).models["trip_fact"].count() == TRIPS
