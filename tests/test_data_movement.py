@@ -206,3 +206,10 @@ def test_a_backlog_is_loaded_without_shuffling_whole_trips(spark, history, wareh
 def test_a_full_build_shuffles_no_whole_trips(spark, history, warehouse):
     with shuffling_under(spark, 60):
         assert build.full_build(history, lookups(spark), warehouse).models["trip_fact"].count() == TRIPS
+
+
+def test_daily_totals_of_a_stream_shuffle_each_trip_once(spark, folder, tmp_path):
+    job = DailyTotals(spark, str(tmp_path), lookups(spark))
+    with shuffling_under(spark, 100):
+        job.catch_up(read_inbox(spark, folder))
+    assert values(job.result.read(), "sum(total_trips)") == [TRIPS]
