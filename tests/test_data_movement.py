@@ -213,3 +213,9 @@ def test_daily_totals_of_a_stream_shuffle_each_trip_once(spark, folder, tmp_path
     with shuffling_under(spark, 100):
         job.catch_up(read_inbox(spark, folder))
     assert values(job.result.read(), "sum(total_trips)") == [TRIPS]
+
+
+def test_a_load_with_a_capped_mark_shuffles_no_whole_trips(spark, history, warehouse):
+    backlog.load_backlog(raw(spark, trip(after(days=900))), warehouse)
+    with shuffling_under(spark, 20):
+        assert values(backlog.load_backlog(history, warehouse, cap_mark=True), "inserted_rows") == [TRIPS]
