@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import isfinite, log, log10
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import rows
@@ -10,7 +11,7 @@ from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_DOCUMENTS, documents, lower_words, numbered, prose, with_clashing_columns
 from tripmart.llm.expected import UNIGRAM_SCORES_SQL
 from tripmart.llm.queries import score_document_likelihood
-from tripmart.llm.suffix_tree import DISCOUNT, PRIOR, train_suffix_tree
+from tripmart.llm.suffix_tree import DISCOUNT, PRIOR, _piece_counts, train_suffix_tree
 
 END = None
 PHRASES = ["New York city", "old york minster", "in new york state", "of the"]
@@ -90,3 +91,8 @@ def test_the_query_has_the_stated_base_and_beats_it_on_held_out_texts(spark, med
     assert_matches_sql(result.drop("score"), medium_dir, UNIGRAM_SCORES_SQL)
     gains = [gain for (gain,) in rows(result.where("held_out"), "score - base_score")]
     assert sum(gains) > 0 and sum(gain > 0 for gain in gains) > 0.5 * len(gains)
+
+
+def test_a_frequent_token_leaves_python_as_one_counted_row():
+    (counts,) = _piece_counts(iter([pa.record_batch({"text": ["the THE " * 500 + "cab", None]})]))
+    assert sorted(counts["count"].to_pylist()) == [1, 2, 1000]

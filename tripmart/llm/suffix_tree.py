@@ -120,11 +120,15 @@ def _store_text_pass(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _tokenized(batches):
-            yield pa.record_batch({"key": tokens.keys[tokens.predicted]})
+    counts = texts.mapInArrow(_piece_counts, "key long, count long")
+    return counts.groupBy("key").agg(*named(count="sum(count)"))
+
 
-    return texts.mapInArrow(occurrences, "key long").groupBy("key").count()
+def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per different token in each piece of the texts, which is far fewer than one per occurrence."""
+    for tokens in _tokenized(batches):
+        keys, counts = np.unique(tokens.keys[tokens.predicted], return_counts=True)
+        yield pa.record_batch({"key": keys, "count": counts})
 
 
 def _count_runs(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
