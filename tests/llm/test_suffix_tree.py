@@ -9,6 +9,7 @@ import pytest
 from tests.builders import rows
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_DOCUMENTS, documents, lower_words, numbered, prose, with_clashing_columns
+from tripmart.llm import suffix_tree
 from tripmart.llm.expected import UNIGRAM_SCORES_SQL
 from tripmart.llm.queries import score_document_likelihood
 from tripmart.llm.suffix_tree import DISCOUNT, PRIOR, _piece_counts, train_suffix_tree
@@ -96,3 +97,26 @@ def test_the_query_has_the_stated_base_and_beats_it_on_held_out_texts(spark, med
 def test_a_frequent_token_leaves_python_as_one_counted_row():
     (counts,) = _piece_counts(iter([pa.record_batch({"text": ["the THE " * 500 + "cab", None]})]))
     assert sorted(counts["count"].to_pylist()) == [1, 2, 1000]
+
+
+def shuffled_rows(spark, job_group):
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = (context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
+def test_rare_runs_are_no_rows_of_their_own_and_buckets_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TOKENS", 5_000)
+    generator, words = random.Random(1), [f"w{n}" for n in range(400)]
+    training = [" ".join([phrased(seed), *generator.choices(words, k=100)]) for seed in range(400)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "training")
+    try:
+        tree = train_suffix_tree(numbered(spark, training).coalesce(2), min_count=5)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < shuffled_rows(spark, "training") < tree.tokens / 4
+
+    plain, scored = PlainTree(training, min_count=5), tree.score(numbered(spark, training))
+    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(list(map(plain.score, training)))

@@ -11,13 +11,14 @@ corrections of all runs in a text. The tree is a distributed table that grows wi
 most frequent runs, which would be hot join keys, are broadcast; all the others are joined.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tripmart.functions.expressions import named, with_columns
 from tripmart.llm.batches import list_array, map_pieces, pieces, small_batches, struct_array
 from tripmart.llm.columns import private_name, with_fields
 from tripmart.llm.runs import Level, Tokens, run_keys
-from tripmart.llm.words import owners
+from tripmart.llm.words import owners, scramble
 from tripmart.operators.joins import never_broadcast, null_safe_join, stack_tables
 from tripmart.sources.scratch import materialize
 
@@ -35,6 +36,9 @@ PRIOR = 2.0  # imagined occurrences of a context that follow the distribution of
 
 _LOW_BITS = (1 << 20) - 1
 _PIECE_BYTES = 2 * 1024 * 1024
+_BUCKET_TOKENS = 400_000
+_RUN = ["low", "context", "suffix"]
+_RUN_COUNTS = [*_RUN, "count"]
 _PARTIAL_SCORES = "struct<tokens: bigint, known: bigint, log_counts: double, gain: double, others: array<bigint>>"
 
 
@@ -101,7 +105,7 @@ def train_suffix_tree(
     tables = [root.where(f"count >= {min_count}")]
     levels = [Level.of(tables[0], head_size)]
     while len(levels) <= max_context:
-        longer = _count_runs(texts, levels).where(f"count >= {min_count}")
+        longer = _count_runs(texts, levels, 1 + tokens // _BUCKET_TOKENS, min_count)
         tables.append(materialize(_next_level(longer, tables[-1], levels, min_divergence), "tree-level"))
         levels.append(Level.of(tables[-1], head_size))
 
@@ -114,7 +118,7 @@ def train_suffix_tree(
 
 
 def _store_text_pass(rows: DataFrame, purpose: str) -> DataFrame:
-    # Counting fills the heap, which leaves an executor little memory beside it.
+    # Arrow batches are held outside the heap, where an executor has little memory.
     with small_batches(rows.sparkSession):
         return materialize(rows, purpose)
 
@@ -131,28 +135,51 @@ def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"key": keys, "count": counts})
 
 
-def _count_runs(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Count the runs whose ``context`` and ``suffix`` may both be in the last level.
+def _count_runs(texts: DataFrame, levels: Sequence[Level], buckets: int, min_count: int) -> DataFrame:
+    """The runs that occur ``min_count`` times, of those whose ``context`` and ``suffix`` may be in the last level.
 
-    This is the largest shuffle. The low 20 bits of both names travel in one number, which for names
-    from the head leaves two zeros that compress to nothing.
+    Most runs are rare, so an aggregate with a row for each would fill the executors' heaps. They are
+    counted per piece of text instead, shuffled in arrays by a hash bucket, and summed a bucket at a time.
     """
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _tokenized(batches):
-            *_, found = tokens.walk(levels)
-            _, contexts, suffixes = tokens.overlaps(levels[-1].sift(found))
-            low = (contexts & _LOW_BITS) << 20 | suffixes & _LOW_BITS
-            yield pa.record_batch({"low": low, "context": contexts >> 20, "suffix": suffixes >> 20})
+    def per_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_bucketed_runs(tokens, levels, buckets) for tokens in _tokenized(batches))
+
+    def per_bucket(parts: pa.Table) -> pa.Table:
+        runs = _summed({name: pc.list_flatten(parts[name]) for name in _RUN_COUNTS})
+        return runs.filter(pc.greater_equal(runs["count"], min_count))
 
-    counts = texts.mapInArrow(occurrences, "low long, context long, suffix long").groupBy("low", "context", "suffix")
-    return counts.count().selectExpr(
+    parts = texts.mapInArrow(per_piece, "bucket long, " + ", ".join(f"{name} array<long>" for name in _RUN_COUNTS))
+    counts = parts.groupBy("bucket").applyInArrow(per_bucket, ", ".join(f"{name} long" for name in _RUN_COUNTS))
+    return counts.selectExpr(
         "shiftleft(context, 20) | shiftright(low, 20) AS context",
         f"shiftleft(suffix, 20) | (low & {_LOW_BITS}) AS suffix",
         "count",
     )
 
 
+def _bucketed_runs(tokens: Tokens, levels: Sequence[Level], buckets: int) -> pa.RecordBatch:
+    """One row per bucket, with the different runs that the tokens have in it and their counts.
+
+    This is the largest shuffle. The low 20 bits of both names travel in one number, which for names
+    from the head leaves two zeros that compress to nothing.
+    """
+    *_, found = tokens.walk(levels)
+    _, contexts, suffixes = tokens.overlaps(levels[-1].sift(found))
+    low = (contexts & _LOW_BITS) << 20 | suffixes & _LOW_BITS
+    runs = _summed({"low": low, "context": contexts >> 20, "suffix": suffixes >> 20, "count": np.ones_like(low)})
+
+    bucket = (scramble(runs["low"].to_numpy().view(np.uint64)) % buckets).view(np.int64)
+    order, (filled, sizes) = bucket.argsort(), np.unique(bucket, return_counts=True)
+    arrays = {name: list_array(runs[name].to_numpy()[order], sizes) for name in _RUN_COUNTS}
+    return pa.record_batch({"bucket": filled, **arrays})
+
+
+def _summed(runs: Mapping[str, np.ndarray | pa.ChunkedArray]) -> pa.Table:
+    sums = pa.table(runs).group_by(_RUN, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     return (Tokens(piece["text"]) for piece in pieces(batches, _PIECE_BYTES))
 
