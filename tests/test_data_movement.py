@@ -219,3 +219,11 @@ def test_a_load_with_a_capped_mark_shuffles_no_whole_trips(spark, history, wareh
     backlog.load_backlog(raw(spark, trip(after(days=900))), warehouse)
     with shuffling_under(spark, 20):
         assert values(backlog.load_backlog(history, warehouse, cap_mark=True), "inserted_rows") == [TRIPS]
+
+
+def test_the_flagged_trips_that_a_monthly_run_publishes_are_read_without_shuffling_them_all(spark, built):
+    models = build.monthly_run(raw(spark, trip(seconds=600, fare=-5.0)), lookups(spark), built).models
+    with shuffling_under(spark, 1):
+        models["flag_trips"].write.format("noop").mode("overwrite").save()
+    assert values(models["flag_trips"].where("is_returned"), "fare_amount") == [-5, 5]
+    assert_same_rows(models["flag_trips"], flag_trips(built.cleaned.read()))
