@@ -227,3 +227,18 @@ def test_the_flagged_trips_that_a_monthly_run_publishes_are_read_without_shuffli
         models["flag_trips"].write.format("noop").mode("overwrite").save()
     assert values(models["flag_trips"].where("is_returned"), "fare_amount") == [-5, 5]
     assert_same_rows(models["flag_trips"], flag_trips(built.cleaned.read()))
+
+
+def test_trips_that_left_with_their_delivery_are_listed_without_being_shuffled(spark, built):
+    before = built.fact.read()
+    refresh.withdraw_delivery(built, lookups(spark), MARCH)
+    with shuffling_under(spark, 45):
+        changes = audit.withdrawn_trips(before, built.fact.read()).toPandas()
+    assert changes["change"].value_counts().to_dict() == {"removed": TRIPS}
+
+
+def test_changes_are_exact_when_all_keys_share_a_hash(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_HASH_MASK", 0)
+    states = [(1, 1), (2, 1), (3, 1)], [(2, 1), (3, 2), (4, 1)]
+    changes = changed_rows(*(table(spark, state, {"id": "bigint", "n": "bigint"}) for state in states), ["n"], key="id")
+    assert rows(changes, "id", "change") == [(1, "removed"), (3, "changed"), (4, "added")]
