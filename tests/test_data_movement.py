@@ -242,3 +242,11 @@ def test_changes_are_exact_when_all_keys_share_a_hash(spark, monkeypatch):
     states = [(1, 1), (2, 1), (3, 1)], [(2, 1), (3, 2), (4, 1)]
     changes = changed_rows(*(table(spark, state, {"id": "bigint", "n": "bigint"}) for state in states), ["n"], key="id")
     assert rows(changes, "id", "change") == [(1, "removed"), (3, "changed"), (4, "added")]
+
+
+def test_refreshing_the_fact_shuffles_no_keys_of_trips_newer_than_all_stored_ones(spark, history, warehouse):
+    refresh.full_refresh(raw(spark, trip(seconds=600, fare=5.0)), lookups(spark), warehouse)
+    warehouse.cleaned.replace(clean_trips(history))
+    with shuffling_under(spark, 1):
+        refresh.refresh_fact(warehouse.cleaned, lookups(spark), warehouse.fact)
+    assert warehouse.fact.read().count() == TRIPS

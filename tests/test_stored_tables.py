@@ -48,6 +48,11 @@ def test_upsert_from_a_date_keeps_older_rows_and_newer_ones_that_the_batch_lacks
     assert rows(stored.read_periods([202502]), "id", "note") == [(2, "new"), (3, "old"), (5, "old")]
 
 
+def test_upsert_from_a_date_replaces_a_key_whose_time_moved_past_all_stored_rows(stored, notes):
+    stored.upsert(notes((2, datetime(2025, 2, 27), "new")), ["id"], since=FEBRUARY.date())
+    assert rows(stored.read_periods([202502]), "id", "note") == [(2, "new"), (3, "old")]
+
+
 def test_replace_leaves_nothing_of_the_table_but_earlier_readers_keep_their_version(stored, notes):
     earlier = stored.read()
     stored.replace(notes((9, MARCH, "new")))
