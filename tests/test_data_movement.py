@@ -250,3 +250,10 @@ def test_refreshing_the_fact_shuffles_no_keys_of_trips_newer_than_all_stored_one
     with shuffling_under(spark, 1):
         refresh.refresh_fact(warehouse.cleaned, lookups(spark), warehouse.fact)
     assert warehouse.fact.read().count() == TRIPS
+
+
+def test_cleaning_a_stream_shuffles_no_whole_trips_that_came_in_their_own_month(spark, folder, history, tmp_path):
+    job = CleanTrips(spark, str(tmp_path))
+    with shuffling_under(spark, 20):
+        job.catch_up(read_inbox(spark, folder))
+    assert_same_rows(job.result.read(), clean_trips(history))

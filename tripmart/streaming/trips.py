@@ -28,11 +28,15 @@ _CONTENTS = fingerprint(*STAGED_TRIPS)
 # What all copies of a trip share, both as they arrive and as they are stored.
 _METER_RUN = ("vendor_id", "meter_on", "meter_off")
 
+# A task reads few deliveries, so it can keep a file open for each day of their own months. Only the
+# late trips, which are scattered over all other days, have to be gathered by a shuffle.
+_ON_TIME = "(trunc(date(meter_on), 'month') <=> trunc(file_month, 'month'))"
+
 
 def _merge_best_copies(copies: DataFrame, table: StoredTable) -> set[int]:
     """Append a batch's new trips, and rewrite a day only if a better copy displaces one of its trips.
 
-    Returns all days of the batch, whether or not they changed.
+    The copies need their ``file_month``. Returns all days of the batch, whether or not they changed.
     """
     days = table.periods_of(copies)
     stored = table.read_periods(days)
@@ -47,8 +51,9 @@ def _merge_best_copies(copies: DataFrame, table: StoredTable) -> set[int]:
         holders = table.read_periods(contested_days).join(contested, "trip_id", "left_semi")
         contest = with_columns(holders, is_new="false").unionByName(with_columns(challengers, is_new="true"))
         table.upsert(best_copies(contest).where("is_new"), ["trip_id"])
-    unseen = table.arranged(arrived.where("held IS NULL").drop("held"))
-    table.append(as_trips(table.arranged(single), table.layout).unionByName(unseen), rebalance=False)
+    on_time, late = (as_trips(single.where(side), table.layout) for side in (_ON_TIME, f"NOT {_ON_TIME}"))
+    scattered = late.unionByName(arrived.where("held IS NULL").drop("held"))
+    table.append(on_time.unionByName(table.arranged(scattered)), rebalance=False)
     return days
 
 
@@ -60,7 +65,7 @@ class CleanTrips(StreamingJob):
     period = DAY
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
-        return valid_copies(raw_stream, self.layout)
+        return valid_copies(raw_stream, self.layout, carry=["file_month"])
 
     def store(self, batch: DataFrame) -> None:
         _merge_best_copies(batch, self.result)
@@ -80,7 +85,7 @@ class _DerivedFromTrips(StreamingJob):
         self._trips = StoredTable(spark, f"{folder}/trips", STAGED_TRIPS, "meter_on", DAY)
 
     def transform(self, raw_stream: DataFrame) -> DataFrame:
-        return valid_copies(raw_stream, self._trips.layout)
+        return valid_copies(raw_stream, self._trips.layout, carry=["file_month"])
 
 
 class ReversalFlags(_DerivedFromTrips):
