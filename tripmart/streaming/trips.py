@@ -8,17 +8,17 @@ merge depends neither on order nor on repeats.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions.expressions import named, with_columns
+from tripmart.functions.expressions import all_present, named, with_columns
 from tripmart.functions.keys import fingerprint
 from tripmart.functions.numbers import MONEY_SUM
-from tripmart.operators.cleaning import as_trips, best_copies, valid_copies
+from tripmart.operators.cleaning import COPY_COLUMNS, as_trips, best_copies, valid_copies
 from tripmart.operators.fact import lookup_pickup_zone
 from tripmart.operators.flags import flag_reversals, sift_reversals
 from tripmart.operators.joins import broadcast_if_few, never_broadcast
 from tripmart.operators.marts import trip_totals
 from tripmart.operators.sieve import Sieve
 from tripmart.operators.zones import enrich_zones
-from tripmart.schemas import CLEANED_TRIPS, RIDE, STAGED_TRIPS, Lookups
+from tripmart.schemas import CLEANED_TRIPS, RIDE, ROUTE, STAGED_TRIPS, Lookups
 from tripmart.sources.scratch import materialize
 from tripmart.sources.stored import DAY, StoredTable
 from tripmart.streaming.job import StreamingJob
@@ -115,6 +115,12 @@ class DailyTotals(_DerivedFromTrips):
         super().__init__(spark, folder)
         self._zones = enrich_zones(lookups["zone_lookup"])
 
+    def transform(self, raw_stream: DataFrame) -> DataFrame:
+        # Copies with both zones agree in all that is summed. Without their ranks they take less room,
+        # and a better one rewrites no day.
+        ranks = {name: f"if({all_present(ROUTE)}, NULL, {name})" for name in COPY_COLUMNS}
+        return with_columns(super().transform(raw_stream), **ranks)
+
     def store(self, batch: DataFrame) -> None:
         days = _merge_best_copies(batch, self._trips)
         trips = lookup_pickup_zone(self._trips.read_periods(days), self._zones)
